@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast after an explicit check; bigger sides are
+# shuffled (and left to adaptive execution).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
+
+    The check stops counting as soon as the bound is passed, so it never scans
+    more than ``max_rows + 1`` rows of the (already reduced) input.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -1,0 +1,86 @@
+"""Shared pieces of the plain-SQL (DuckDB dialect) statements that restate each analysis.
+
+Each analysis module keeps a ``*_SQL`` constant beside its DataFrame code that
+computes the same result from the *raw* tables with ordinary SQL; the tests
+run both and compare.  The SQL is deliberately naive (single-node windows,
+no pre-aggregation): it states what is computed, not how Spark computes it.
+"""
+
+from __future__ import annotations
+
+# Cleaning of the raw tables, and the line revenue, as common table expressions.
+CLEAN_CTES = """WITH
+c_orders AS (
+  SELECT id, order_id, customer_id, order_status, order_date, required_date,
+         CASE WHEN lower(strip_accents(shipped_date)) = 'null' THEN NULL
+              ELSE CAST(strptime(shipped_date, '%Y-%m-%d') AS DATE) END AS shipped_date,
+         store_id, staff_id
+  FROM store_orders),
+c_items AS (
+  SELECT id, order_id, item_id, product_id, quantity, list_price, discount,
+         CAST(quantity AS DECIMAL(10,0)) * list_price * (1 - CAST(discount AS DECIMAL(6,4))) AS rev
+  FROM order_items),
+c_customers AS (
+  SELECT id, customer_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name,
+         CASE WHEN lower(strip_accents(phone)) = 'null' THEN NULL ELSE phone END AS phone,
+         email, trim(street, ' ') AS street, trim(city, ' ') AS city, state, zip_code
+  FROM customers),
+c_products AS (
+  SELECT id, product_id, trim(product_name, ' ') AS product_name, brand_id, category_id,
+         model_year, list_price
+  FROM products),
+c_staffs AS (
+  SELECT id, staff_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name,
+         email, phone, active, store_id,
+         CASE WHEN lower(strip_accents(manager_id)) = 'null' THEN NULL
+              ELSE CAST(manager_id AS BIGINT) END AS manager_id
+  FROM staffs),
+c_stores AS (
+  SELECT id, store_id, store_name, phone, email, trim(street, ' ') AS street,
+         trim(city, ' ') AS city, state, zip_code
+  FROM stores),
+c_status AS (
+  SELECT * FROM (VALUES (1, 'Pending'), (2, 'Processing'), (3, 'Rejected'), (4, 'Completed'))
+  AS t(status_id, status_name)),
+c_anchor AS (SELECT max(order_date) AS anchor FROM c_orders),
+""" + ",\n".join(
+    f"""{name} AS (
+  SELECT spelling, min(spelling) OVER (PARTITION BY lower(strip_accents(spelling))) AS label
+  FROM (SELECT DISTINCT {column} AS spelling FROM {table} WHERE {column} IS NOT NULL))"""
+    for name, table, column in (
+        ("lab_category", "categories", "category_name"),
+        ("lab_brand", "brands", "brand_name"),
+        ("lab_product", "c_products", "product_name"),
+        ("lab_store", "stores", "store_name"),
+        ("lab_store_state", "stores", "state"),
+        ("lab_state", "customers", "state"),
+        ("lab_staff_first", "c_staffs", "first_name"),
+        ("lab_staff_last", "c_staffs", "last_name"),
+    )
+)
+
+
+def scaled(expr: str) -> str:
+    """An exact decimal with at most eight places as a HUGEINT count of 1e-8 units."""
+    return f"CAST(CAST({expr} AS DECIMAL(38,8)) * CAST(100000000 AS DECIMAL(9,0)) AS HUGEINT)"
+
+
+def ratio2(num: str, den: str, factor: int = 1) -> str:
+    """``round(factor × num ÷ den, 2)`` half away from zero, exactly, as a DOUBLE."""
+    n = f"({factor} * {scaled(num)})"
+    m = scaled(den)
+    return (
+        f"(CASE WHEN {m} = 0 OR {m} IS NULL OR {n} IS NULL THEN NULL "
+        f"ELSE (CASE WHEN ({n} < 0) <> ({m} < 0) THEN -1 ELSE 1 END) * "
+        f"CAST((200 * abs({n}) + abs({m})) // (2 * abs({m})) AS DOUBLE) / 100 END)"
+    )
+
+
+def round2(expr: str) -> str:
+    return f"CAST(ROUND({expr}, 2) AS DOUBLE)"
+
+
+DISCOUNT_BAND = """CASE WHEN discount = 0 THEN 'No Discount'
+       WHEN discount <= 0.10 THEN 'Low (1-10%)'
+       WHEN discount <= 0.20 THEN 'Medium (11-20%)'
+       ELSE 'High (20%+)' END"""
