@@ -9,7 +9,7 @@ no pre-aggregation): it states what is computed, not how Spark computes it.
 from __future__ import annotations
 
 # Cleaning of the raw tables, and the line revenue, as common table expressions.
-CLEAN_CTES = """WITH
+CLEAN_CTES = """WITH RECURSIVE
 c_orders AS (
   SELECT id, order_id, customer_id, order_status, order_date, required_date,
          CASE WHEN lower(strip_accents(shipped_date)) = 'null' THEN NULL
