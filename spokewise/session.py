@@ -2,7 +2,7 @@
 
 Both locations come from the session so that a cluster can point them at a
 shared file system.  ``spark.checkpoint.dir`` names the checkpoint folder;
-``spokewise.output.root`` (default: a ``spokewise`` folder under
+``spark.spokewise.output.root`` (default: a ``spokewise`` folder under
 ``spark.sql.warehouse.dir``) names where jobs store their tables.
 """
 
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_ROOT_CONF = "spokewise.output.root"
+OUTPUT_ROOT_CONF = "spark.spokewise.output.root"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
