@@ -1,0 +1,97 @@
+"""Each analysis equals its plain-SQL restatement (run in DuckDB) over the shared test tables."""
+
+import os
+
+import duckdb
+import pytest
+
+from spokewise.operators import cleaning, hierarchy, quality
+from spokewise.operators.cleaning import clean_tables
+from spokewise.plans import customers, facts, operations, products, sales
+from spokewise.sources.tables import load_raw
+
+TABLES = ["brands", "categories", "stores", "staffs", "products", "stocks", "customers", "store_orders", "order_items"]
+
+CASES = [
+    (sales.monthly_revenue_trend, sales.MONTHLY_REVENUE_TREND_SQL),
+    (sales.category_performance, sales.CATEGORY_PERFORMANCE_SQL),
+    (sales.discount_effectiveness, sales.DISCOUNT_EFFECTIVENESS_SQL),
+    (sales.discount_by_category, sales.DISCOUNT_BY_CATEGORY_SQL),
+    (sales.monthly_category_revenue, sales.MONTHLY_CATEGORY_REVENUE_SQL),
+    (products.product_velocity, products.PRODUCT_VELOCITY_SQL),
+    (products.top_bottom_products, products.TOP_BOTTOM_PRODUCTS_SQL),
+    (products.recent_product_demand, products.RECENT_PRODUCT_DEMAND_SQL),
+    (products.product_name_collisions, products.PRODUCT_NAME_COLLISIONS_SQL),
+    (products.name_label_groups, products.NAME_LABEL_GROUPS_SQL),
+    (customers.customer_rfm, customers.CUSTOMER_RFM_SQL),
+    (customers.customer_segment_counts, customers.CUSTOMER_SEGMENT_COUNTS_SQL),
+    (customers.customer_order_counts, customers.CUSTOMER_ORDER_COUNTS_SQL),
+    (customers.customer_retention_summary, customers.CUSTOMER_RETENTION_SUMMARY_SQL),
+    (customers.revenue_by_state, customers.REVENUE_BY_STATE_SQL),
+    (customers.repeat_rate_by_state, customers.REPEAT_RATE_BY_STATE_SQL),
+    (customers.cohort_retention, customers.COHORT_RETENTION_SQL),
+    (operations.store_staff_performance, operations.STORE_STAFF_PERFORMANCE_SQL),
+    (operations.order_fulfillment, operations.ORDER_FULFILLMENT_SQL),
+    (operations.fulfillment_by_month, operations.FULFILLMENT_BY_MONTH_SQL),
+    (operations.fulfillment_by_store, operations.FULFILLMENT_BY_STORE_SQL),
+    (operations.order_status_funnel, operations.ORDER_STATUS_FUNNEL_SQL),
+    (operations.stock_risk, operations.STOCK_RISK_SQL),
+    (operations.store_monthly_revenue, operations.STORE_MONTHLY_REVENUE_SQL),
+    (operations.daily_store_revenue, operations.DAILY_STORE_REVENUE_SQL),
+    (facts.net_line_revenue, facts.NET_LINE_REVENUE_SQL),
+    (facts.order_revenue, facts.ORDER_REVENUE_SQL),
+    (facts.order_line_facts, facts.ORDER_LINE_FACTS_SQL),
+    (facts.category_brand_rollup, facts.CATEGORY_BRAND_ROLLUP_SQL),
+    (facts.revenue_reconciliation, facts.REVENUE_RECONCILIATION_SQL),
+    (hierarchy.staff_management_chain, hierarchy.STAFF_MANAGEMENT_CHAIN_SQL),
+    (hierarchy.staff_direct_reports, hierarchy.STAFF_DIRECT_REPORTS_SQL),
+    (hierarchy.team_revenue_rollup, hierarchy.TEAM_REVENUE_ROLLUP_SQL),
+]
+
+RAW_CASES = [
+    (quality.key_violations, quality.KEY_VIOLATIONS_SQL),
+    (quality.orphan_references, quality.ORPHAN_REFERENCES_SQL),
+    (quality.quarantined_lines, quality.QUARANTINED_LINES_SQL),
+    (lambda raw: quality.add_surrogate_key(raw.order_items), quality.ADD_SURROGATE_KEY_SQL),
+    (lambda raw: cleaning.clean_customers(raw.customers), cleaning.CLEAN_CUSTOMERS_SQL),
+    (lambda raw: cleaning.clean_staffs(raw.staffs), cleaning.CLEAN_STAFFS_SQL),
+    (lambda raw: cleaning.clean_store_orders(raw.store_orders), cleaning.CLEAN_STORE_ORDERS_SQL),
+    (lambda raw: cleaning.trim_columns(raw.customers, cleaning.TRIMMED_COLUMNS["customers"]), cleaning.TRIM_COLUMNS_SQL),
+    (lambda raw: cleaning.nullify_sentinel(raw.customers, ["phone"]), cleaning.NULLIFY_SENTINEL_SQL),
+    (lambda raw: cleaning.retype_manager_id(raw.staffs), cleaning.RETYPE_MANAGER_ID_SQL),
+]
+
+
+def _norm(rows):
+    out = []
+    for r in rows:
+        out.append(tuple(round(v, 6) if isinstance(v, float) else (tuple(v) if isinstance(v, list) else v) for v in r))
+    return sorted(out, key=repr)
+
+
+def _duck(root):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.sql(f"create view {t} as select * from '{root}/{t}.parquet'")
+    return con
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, spark, data_dir):
+    root = os.path.join(data_dir, request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {request.param} tables")
+    raw = load_raw(spark, root)
+    return raw, clean_tables(raw), _duck(root)
+
+
+@pytest.mark.parametrize("analysis,statement", CASES, ids=[c[0].__name__ for c in CASES])
+def test_analysis_matches_sql(dataset, analysis, statement):
+    _, clean, con = dataset
+    assert _norm(analysis(clean).collect()) == _norm(con.sql(statement).fetchall())
+
+
+@pytest.mark.parametrize("job,statement", RAW_CASES, ids=[str(i) for i in range(len(RAW_CASES))])
+def test_raw_job_matches_sql(dataset, job, statement):
+    raw, _, con = dataset
+    assert _norm(job(raw).collect()) == _norm(con.sql(statement).fetchall())
