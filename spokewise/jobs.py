@@ -391,3 +391,70 @@ def streaming_revenue_by_state(spark, root):
 
 def streaming_stock_risk(spark, root):
     return _current(spark, root, "stock_risk", ORDERS_AND_LINES, operations.stock_risk)
+
+
+# --- plain-SQL restatements of the storing jobs' results (DuckDB dialect) ---------------------
+
+def _counts_sql(parts: dict[str, str], name_column: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {name_column}, count(*) AS row_count FROM ({statement}) q"
+        for name, statement in parts.items()
+    )
+
+
+LOAD_RAW_TABLES_SQL = _counts_sql({n: f"SELECT * FROM {n}" for n in CLEAN_SCHEMAS if n != "order_status_lookup"}, "table_name")
+
+CLEAN_TABLES_SQL = _counts_sql(
+    {**{n: f"SELECT * FROM {n}" for n in CLEAN_SCHEMAS if n != "order_status_lookup"},
+     "order_status_lookup": "SELECT * FROM (VALUES (1), (2), (3), (4)) t(x)"},
+    "table_name",
+)
+
+
+def _analysis_statements() -> dict[str, str]:
+    from spokewise.plans import customers as c, operations as o, products as p, sales as s
+
+    return {
+        "monthly_revenue_trend": s.MONTHLY_REVENUE_TREND_SQL,
+        "category_performance": s.CATEGORY_PERFORMANCE_SQL,
+        "product_velocity": p.PRODUCT_VELOCITY_SQL,
+        "customer_rfm": c.CUSTOMER_RFM_SQL,
+        "customer_retention_summary": c.CUSTOMER_RETENTION_SUMMARY_SQL,
+        "discount_effectiveness": s.DISCOUNT_EFFECTIVENESS_SQL,
+        "store_staff_performance": o.STORE_STAFF_PERFORMANCE_SQL,
+        "order_fulfillment": o.ORDER_FULFILLMENT_SQL,
+        "order_status_funnel": o.ORDER_STATUS_FUNNEL_SQL,
+        "stock_risk": o.STOCK_RISK_SQL,
+        "top_bottom_products": p.TOP_BOTTOM_PRODUCTS_SQL,
+        "revenue_by_state": c.REVENUE_BY_STATE_SQL,
+    }
+
+
+REFRESH_ANALYTICS_SQL = _counts_sql(_analysis_statements(), "analysis_name")
+REGISTER_VIEWS_SQL = _counts_sql({"vw_" + k: v for k, v in _analysis_statements().items()}, "view_name")
+
+WRITE_MONTHLY_LINE_FACTS_SQL = (
+    "SELECT strftime(order_date, '%Y-%m-01') AS month_start, count(*) AS row_count FROM ("
+    + facts.ORDER_LINE_FACTS_SQL
+    + ") q GROUP BY 1"
+)
+
+
+def _latest_per_key_sql(clean_cte: str, key: str, columns: list[str]) -> str:
+    from spokewise.plans.reference_sql import CLEAN_CTES
+
+    return CLEAN_CTES + f"""
+SELECT {', '.join(columns)}
+FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY id DESC) AS rn
+      FROM {clean_cte} WHERE {key} IS NOT NULL) q
+WHERE rn = 1"""
+
+
+MERGE_CUSTOMERS_BY_KEY_SQL = _latest_per_key_sql(
+    "c_customers", "customer_id",
+    ["customer_id"] + [c for c in CLEAN_SCHEMAS["customers"].fieldNames() if c != "customer_id"],
+)
+MERGE_ORDERS_BY_KEY_SQL = _latest_per_key_sql(
+    "c_orders", "order_id",
+    ["order_id"] + [c for c in CLEAN_SCHEMAS["store_orders"].fieldNames() if c != "order_id"],
+)

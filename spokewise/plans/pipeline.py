@@ -99,7 +99,7 @@ def store_monthly_line_facts(t: Tables, path: str) -> DataFrame:
     spark = t.store_orders.sparkSession
     facts = order_line_facts(t).withColumn("month_start", month_start("order_date"))
     overwrite_partitions(facts, path, ["month_start"])
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(facts.schema).parquet(path)  # keeps month_start as text
     return stored.groupBy("month_start").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
 
 
