@@ -10,7 +10,7 @@ changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.session import checkpoint_dir
@@ -21,9 +21,14 @@ DEFAULT_BUCKETS = 64
 
 
 def latest_per_key(df: DataFrame, key: str, version: str = "id") -> DataFrame:
-    """One row per key: the row with the largest ``version``."""
-    w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    """One row per key: the row with the largest ``version``.
+
+    A ``max_by`` aggregation with map-side combining, so a key with very many
+    versions is reduced inside each map task instead of sorted in one task.
+    """
+    others = [c for c in df.columns if c != key]
+    latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("__row"))
+    return latest.select(key, *[F.col("__row")[c].alias(c) for c in others]).select(*df.columns)
 
 
 def merge_batch(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.cleaning import retype_manager_id
@@ -23,16 +23,18 @@ def key_violations(raw: Tables) -> DataFrame:
     parts = []
     for name, keys in BUSINESS_KEYS.items():
         df = getattr(raw, name)
+        # Group on the typed key (nulls group together, as their empty text would);
+        # the text is built only for the violating keys.
+        g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+        has_null = F.lit(False)
+        for k in keys:
+            has_null = has_null | F.col(k).isNull()
         text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
-        has_null = F.greatest(*[F.col(k).isNull().cast("int") for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull().cast("int")
-        g = df.groupBy(text.alias("key_text")).agg(
-            F.max(has_null).alias("has_null"), F.count(F.lit(1)).alias("row_count")
-        )
         parts.append(
-            g.where((F.col("has_null") == 1) | (F.col("row_count") > 1)).select(
+            g.where(has_null | (F.col("row_count") > 1)).select(
                 F.lit(name).alias("table_name"),
-                "key_text",
-                F.when(F.col("has_null") == 1, "null key").otherwise("repeated key").alias("violation"),
+                text.alias("key_text"),
+                F.when(has_null, "null key").otherwise("repeated key").alias("violation"),
                 F.col("row_count").cast("long"),
             )
         )
@@ -115,16 +117,24 @@ def classify_order_lines(raw: Tables) -> DataFrame:
 
     Rules in order: null key; unknown order; unknown product; repeated line
     (another row of the same order and item has a smaller id); bad value.
-    The repeat check is a window per (order, item), which reuses the
-    partitioning of the join on ``order_id``.
+    The repeat check compares each line with the smallest id of its (order,
+    item) key, found by an aggregation rather than a window so that a heavily
+    repeated key is not sorted in one task.
     """
     items = raw.order_items
     orders = raw.store_orders.select(F.col("order_id").alias("__o")).where(F.col("__o").isNotNull()).distinct()
     products = raw.products.select(F.col("product_id").alias("__p")).where(F.col("__p").isNotNull()).distinct()
+    # Smallest id per complete (order, item) key: a hash aggregation with map-side
+    # combining, so a key repeated on many rows costs one row per map task.
+    firsts = (
+        items.where(F.col("order_id").isNotNull() & F.col("item_id").isNotNull())
+        .groupBy(F.col("order_id").alias("__fo"), F.col("item_id").alias("__fi"))
+        .agg(F.min("id").alias("__first"))
+    )
     joined = (
         items.join(orders, items["order_id"] == orders["__o"], "left")
         .join(products, F.col("product_id") == products["__p"], "left")
-        .withColumn("__first", F.min("id").over(Window.partitionBy("order_id", "item_id")))
+        .join(firsts, (F.col("order_id") == F.col("__fo")) & (F.col("item_id") == F.col("__fi")), "left")
     )
     q, p, d = F.col("quantity"), F.col("list_price"), F.col("discount")
     bad_value = (

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.session import checkpoint_dir
 
 _LOCAL_BITS = 33
@@ -109,5 +110,5 @@ def with_dense_rank(df: DataFrame, value: str, name: str, descending: bool = Tru
     ranked, _ = with_global_position(
         distinct, [v.desc_nulls_last() if descending else v.asc_nulls_last()], "__pos"
     )
-    ranked = ranked.select("__v", (F.col("__pos") + 1).cast("int").alias(name))
+    ranked = broadcast_if_small(ranked.select("__v", (F.col("__pos") + 1).cast("int").alias(name)))
     return df.join(ranked, df[value].eqNullSafe(ranked["__v"])).drop("__v")
