@@ -19,7 +19,7 @@ from spokewise.session import output_root
 from spokewise.sources.dump import ingest_dump_table
 from spokewise.sources.sinks import replace_table as _replace_table
 from spokewise.sources.tables import load_raw, read_table, table_path
-from spokewise.streaming import incremental
+from spokewise.streaming import incremental, views
 
 
 def raw_tables(spark: SparkSession, root: str) -> Tables:
@@ -372,17 +372,34 @@ def streaming_customer_retention(spark, root):
     return _current(spark, root, "customer_retention", ("store_orders",), customers.customer_retention_summary)
 
 
+def _view(spark, root, name, view):
+    data, ck = _stream_dirs(spark, root, name)
+    return views.maintain(spark, root, clean(spark, root), view, data, ck)
+
+
+def _revenue_or_null():
+    return F.when(F.col("nn") > 0, F.col("rev")).cast("double")
+
+
 def streaming_category_performance(spark, root):
-    return _current(spark, root, "category_performance", ORDERS_AND_LINES, sales.category_performance)
+    g = _view(spark, root, "category_performance", views.CATEGORY)
+    net = F.when(F.col("nn") > 0, F.col("rev"))
+    return g.select(
+        "category_name",
+        F.col("present").cast("long").alias("orders_count"),
+        F.when(F.col("units_nn") > 0, F.col("units")).cast("long").alias("units_sold"),
+        net.alias("net"),
+    ).transform(sales.rank_and_share)
 
 
 def streaming_daily_store_revenue(spark, root):
-    return _current(spark, root, "daily_store_revenue", ORDERS_AND_LINES, operations.daily_store_revenue)
+    g = _view(spark, root, "daily_store_revenue", views.DAILY_STORE)
+    return g.select("store_id", "order_day", _revenue_or_null().alias("net_revenue"), F.col("present").cast("long").alias("orders"))
 
 
 def streaming_monthly_revenue(spark, root):
-    df = _current(spark, root, "monthly_revenue", ORDERS_AND_LINES, sales.monthly_revenue_trend)
-    return df.select("month_start", "net_revenue", "total_orders")
+    g = _view(spark, root, "monthly_revenue", views.MONTHLY)
+    return g.select("month_start", _revenue_or_null().alias("net_revenue"), F.col("present").cast("long").alias("total_orders"))
 
 
 def streaming_revenue_by_state(spark, root):

@@ -85,6 +85,11 @@ def category_performance(t: Tables) -> DataFrame:
         F.sum("quantity").alias("units_sold"),
         F.sum(REVENUE).alias("net"),
     )
+    return rank_and_share(g)
+
+
+def rank_and_share(g: DataFrame) -> DataFrame:
+    """Revenue rank and share of total over per-category rows ``category_name, orders_count, units_sold, net``."""
     everything = Window.partitionBy()
     return g.select(
         "category_name",
