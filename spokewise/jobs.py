@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spokewise.operators import cleaning, hierarchy, quality
 from spokewise.operators.merge import merge_batch, read_keyed
 from spokewise.plans import approx, catalog, customers, facts, operations, pipeline, products, sales
+from spokewise.functions.money import exact_ratio, round2
 from spokewise.schemas import CLEAN_SCHEMAS, Tables
 from spokewise.session import output_root
 from spokewise.sources.dump import ingest_dump_table
@@ -369,7 +370,14 @@ ORDERS_AND_LINES = ("store_orders", "order_items")
 
 
 def streaming_customer_retention(spark, root):
-    return _current(spark, root, "customer_retention", ("store_orders",), customers.customer_retention_summary)
+    data, ck = _stream_dirs(spark, root, "customer_retention")
+    counts = views.maintain_retention(spark, root, data, ck)
+    return counts.select(
+        F.col("total").alias("total_customers"),
+        F.when(F.col("total") > 0, F.col("one_time")).alias("one_time_customers"),
+        F.when(F.col("total") > 0, F.col("repeat")).alias("repeat_customers"),
+        round2(exact_ratio(F.when(F.col("total") > 0, F.col("repeat")), "total", 100)).alias("retention_rate_pct"),
+    )
 
 
 def _view(spark, root, name, view):
@@ -403,7 +411,21 @@ def streaming_monthly_revenue(spark, root):
 
 
 def streaming_revenue_by_state(spark, root):
-    return _current(spark, root, "revenue_by_state", ORDERS_AND_LINES, customers.revenue_by_state)
+    g = _view(spark, root, "revenue_by_state", views.STATE_CUSTOMER)
+    per_state = g.groupBy("state").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("present").alias("orders"),
+        F.sum("rev").alias("rev"),
+        F.sum("nn").alias("nn"),
+    )
+    net = F.when(F.col("nn") > 0, F.col("rev"))
+    return per_state.orderBy(net.desc_nulls_last()).select(
+        "state",
+        F.col("customers").cast("long"),
+        F.col("orders").cast("long"),
+        round2(net).alias("net_revenue"),
+        round2(exact_ratio(net, "customers")).alias("revenue_per_customer"),
+    )
 
 
 def streaming_stock_risk(spark, root):

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from spokewise.functions.dates import month_start
 from spokewise.functions.text import relabel
@@ -42,12 +42,23 @@ BUCKET = "order_bucket"
 
 @dataclass(frozen=True)
 class OrderLineView:
-    """What to group by: columns derived from order rows and/or from lines."""
+    """What to group by: columns derived from order rows and/or from lines.
 
-    order_groups: Callable[[DataFrame], Sequence[Column]]
-    line_groups: Callable[[DataFrame, Tables], DataFrame] | None = None  # adds group columns to lines
+    ``order_groups`` maps order rows (and the fixed tables) to ``order_id``
+    plus the order-side group columns named ``order_group_names``; a row per
+    joined combination, so joins to fixed tables multiply as in the batch
+    analyses.  ``line_groups`` adds line-side group columns to the lines.
+    """
+
+    order_groups: Callable[[DataFrame, Tables], DataFrame]
+    order_group_names: Sequence[str] = ()
+    line_groups: Callable[[DataFrame, Tables], DataFrame] | None = None
     line_group_names: Sequence[str] = ()
 
+    @property
+    def groups(self) -> list[str]:
+        return list(self.order_group_names) + list(self.line_group_names)
+
 
 def _bucket(col: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
@@ -65,9 +76,8 @@ def _store(df: DataFrame, path: str) -> None:
 
 def contributions(view: OrderLineView, orders: DataFrame, lines: DataFrame, fixed: Tables) -> DataFrame:
     """Per (order, group): revenue, non-null revenue lines, units, line rows and presence."""
-    order_cols = view.order_groups(orders)
-    og = orders.where(F.col("order_id").isNotNull()).select("order_id", *order_cols)
-    og_names = [c for c in og.columns if c != "order_id"]
+    og = view.order_groups(orders.where(F.col("order_id").isNotNull()), fixed)
+    og_names = list(view.order_group_names)
     rows = og.groupBy("order_id", *og_names).agg(F.count(F.lit(1)).alias("k"))
     ls = with_line_revenue(lines.where(F.col("order_id").isNotNull()))
     if view.line_groups is not None:
@@ -149,7 +159,7 @@ def maintain(
             delta = delta.drop("order_id")
         else:
             delta = None
-        groups = _group_columns(view, spark, fixed)
+        groups = view.groups
         previous = _latest(spark, results_path, below=batch_id)
         parts = [p for p in (previous, delta) if p is not None]
         if not parts:
@@ -177,12 +187,6 @@ def maintain(
     return _latest(spark, results_path)
 
 
-def _group_columns(view: OrderLineView, spark: SparkSession, fixed: Tables) -> list[str]:
-    sample = spark.createDataFrame([], CLEAN_SCHEMAS["store_orders"])
-    names = [sample.select(c).columns[0] for c in view.order_groups(sample)]
-    return names + list(view.line_group_names)
-
-
 def _latest(spark: SparkSession, results_path: str, below: int | None = None) -> DataFrame | None:
     try:
         stored = spark.read.parquet(results_path)
@@ -205,8 +209,81 @@ def _category_of_line(lines: DataFrame, fixed: Tables) -> DataFrame:
     return lines.join(dims, "product_id")
 
 
-MONTHLY = OrderLineView(order_groups=lambda o: [month_start("order_date").alias("month_start")])
-DAILY_STORE = OrderLineView(order_groups=lambda o: [F.col("store_id"), F.to_date("order_date").alias("order_day")])
+def _state_and_customer(orders: DataFrame, fixed: Tables) -> DataFrame:
+    states = relabel(fixed.customers.select("customer_id", "state"), "state")
+    return orders.select("order_id", "customer_id").join(states, "customer_id")
+
+
+MONTHLY = OrderLineView(
+    order_groups=lambda o, _: o.select("order_id", month_start("order_date").alias("month_start")),
+    order_group_names=("month_start",),
+)
+DAILY_STORE = OrderLineView(
+    order_groups=lambda o, _: o.select("order_id", "store_id", F.to_date("order_date").alias("order_day")),
+    order_group_names=("store_id", "order_day"),
+)
 CATEGORY = OrderLineView(
-    order_groups=lambda o: [], line_groups=_category_of_line, line_group_names=("category_name",)
+    order_groups=lambda o, _: o.select("order_id"),
+    line_groups=_category_of_line,
+    line_group_names=("category_name",),
 )
+# Per (state, customer): distinct buyers per state are the groups with a joined order.
+STATE_CUSTOMER = OrderLineView(order_groups=_state_and_customer, order_group_names=("state", "customer_id"))
+
+
+def maintain_retention(spark: SparkSession, root: str, work: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Keep the repeat-purchase summary current as order rows arrive.
+
+    Order rows are stored by customer bucket and batch; a batch recounts the
+    distinct orders of the customers it touches, before and after the
+    batch, and adds the change in one-time and repeat customers to the
+    previous summary.  A repeated order row never makes a repeat customer.
+    """
+    state_path, results_path = f"{work}/orders_by_customer", f"{work}/results"
+    schema = StructType(
+        [StructField("customer_id", LongType()), StructField("order_id", LongType()),
+         StructField(BUCKET, IntegerType()), StructField("batch_id", LongType())]
+    )
+    orders = clean_store_orders(table_stream(spark, root, "store_orders"))
+    measures = ("total", "one_time", "repeat")
+
+    def classes(rows: DataFrame) -> DataFrame:
+        per = rows.groupBy("customer_id").agg(F.count_distinct("order_id").alias("n"))
+        return per.select(
+            F.lit(1).cast("long").alias("total"),
+            (F.col("n") == 1).cast("long").alias("one_time"),
+            (F.col("n") > 1).cast("long").alias("repeat"),
+        )
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("customer_id", "order_id").withColumn(BUCKET, _bucket("customer_id", buckets))
+        _store(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), state_path)
+        touched = rows.select("customer_id", BUCKET).distinct()
+        touched_buckets = sorted(r[BUCKET] for r in touched.select(BUCKET).distinct().collect())
+        parts = []
+        previous = _latest(spark, results_path, below=batch_id)
+        if previous is not None:
+            parts.append(previous.select(*measures))
+        if touched_buckets:
+            ids = broadcast_if_small(touched.select(F.col("customer_id").alias("__c")))
+            stored = spark.read.schema(schema).parquet(state_path).where(F.col(BUCKET).isin(touched_buckets))
+            stored = stored.join(ids, stored["customer_id"].eqNullSafe(ids["__c"]), "leftsemi")
+            parts.append(classes(stored))
+            before = classes(stored.where(F.col("batch_id") < batch_id))
+            parts.append(before.select(*[(-F.col(m)).alias(m) for m in measures]))
+        if not parts:
+            return
+        combined = parts[0]
+        for p in parts[1:]:
+            combined = combined.unionByName(p)
+        summary = combined.agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in measures])
+        summary.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("version").parquet(results_path)
+
+    q = orders.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    latest = _latest(spark, results_path)
+    if latest is None:
+        return spark.createDataFrame([(0, 0, 0)], "total long, one_time long, repeat long")
+    return latest
