@@ -8,6 +8,8 @@ stored.  Every job reads the whole input.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from spokewise.sources.tables import load_raw, read_table, table_path
 from spokewise.streaming import incremental, views
 
 
+log = logging.getLogger("spokewise")
+
+
 def raw_tables(spark: SparkSession, root: str) -> Tables:
     return load_raw(spark, root)
 
@@ -296,7 +301,8 @@ def orphan_references(spark, root):
 
 
 def quarantine_bad_lines(spark, root):
-    rejected, _counts = pipeline.store_quarantine(raw_tables(spark, root), _out(spark, root))
+    rejected, counts = pipeline.store_quarantine(raw_tables(spark, root), _out(spark, root))
+    log.info("order lines accepted: %d, quarantined: %d", counts["accepted"], counts["quarantined"])
     return rejected
 
 
@@ -309,8 +315,10 @@ def add_surrogate_key(spark, root):
 def _merge_whole_table(spark, root, table: str, key: str, cleaner) -> DataFrame:
     target = f"{_out(spark, root)}/keyed/{table}_by_{key}"
     rows = cleaner(getattr(raw_tables(spark, root), table))
-    merge_batch(rows, target, key)
-    merge_batch(rows, target, key)  # a re-applied batch changes nothing
+    for attempt in ("first", "repeated"):  # a re-applied batch changes nothing
+        report = merge_batch(rows, target, key)
+        log.info("%s merge into %s: %d rows merged, %d skipped for a null %s",
+                 attempt, table, report["merged"], report["skipped"], key)
     return read_keyed(spark, target)
 
 

@@ -9,14 +9,14 @@ repeats:
 * **Running counts over one stream** (order status, discount bands) are
   native streaming aggregations; the state store holds one row per group and
   each micro-batch replaces the small result table.
-* **Sums over orders and lines by month, store-day or category** are
-  maintained incrementally from per-order contributions
-  (:mod:`spokewise.streaming.views`): a batch costs what it touches.
-* **Other results over several arriving tables** (revenue by state,
-  retention, stock risk) land each micro-batch's rows in state tables under
-  the batch id (rewriting that batch's folder on a retry, so a batch is
-  never counted twice), then recompute the result from the state with the
-  same batch code the analyses use.
+* **Sums over orders and lines** (by month, store-day, category or state)
+  and the retention summary are maintained incrementally from per-order or
+  per-customer contributions (:mod:`spokewise.streaming.views`): a batch
+  reads only what it touches.
+* **Stock risk**, whose 90-day window moves with the latest order, lands
+  each micro-batch's rows in state tables under the batch id (rewriting
+  that batch's folder on a retry, so a batch is never counted twice), then
+  recomputes the result from the state with the batch analysis.
 
 In every case a line counts once its order has arrived, whichever comes
 first, and nothing is dropped for lateness.
