@@ -33,17 +33,39 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+# Stored tables already checked in this process: (path, declared schema, file version).
+_CHECKED: set[tuple[str, str, tuple[int, int]]] = set()
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Modification time and length of the file or folder at ``path``, as the Hadoop file system reports them."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        status = fs.getFileStatus(hadoop_path)
+        return int(status.getModificationTime()), int(status.getLen())
+    except Exception:
+        return None
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType, name: str, validate: bool = True
 ) -> DataFrame:
     """Scan Parquet at ``path`` under ``schema``, never inferring it.
 
     Validation reads only the file footers (the stored schema), so it costs no
-    data scan; the scan itself then uses the declared schema, which lets
-    Catalyst prune columns and push filters into the Parquet reader.
+    data scan, and it is remembered per path and file version for the
+    life of the process; the scan itself then uses the declared schema, which
+    lets Catalyst prune columns and push filters into the Parquet reader.
     """
     if validate:
-        check_schema(spark.read.parquet(path).schema, schema, name)
+        version = _file_version(spark, path)
+        key = (path, schema.json(), version) if version is not None else None
+        if key is None or key not in _CHECKED:
+            check_schema(spark.read.parquet(path).schema, schema, name)
+            if key is not None:
+                _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
