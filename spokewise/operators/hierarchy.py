@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.money import round2
 from spokewise.plans import reference_sql as sql
-from spokewise.plans.measures import REVENUE, revenue_per_order
+from spokewise.plans.measures import REVENUE, order_totals
 from spokewise.schemas import Tables
 from spokewise.session import checkpoint_dir
 
@@ -145,7 +145,7 @@ FROM direct d"""
 def team_revenue_rollup(t: Tables) -> DataFrame:
     """Own sales revenue and whole-team revenue (everyone reaching the person) per staff id."""
     edges = managers(t.staffs)
-    per_order = revenue_per_order(t.order_items).select("order_id", REVENUE)
+    per_order = order_totals(t).select("order_id", REVENUE)
     own = (
         t.store_orders.select("order_id", "staff_id")
         .join(per_order, "order_id")

@@ -32,6 +32,13 @@ def revenue_per_order(items: DataFrame, keep_null_order: bool = False) -> DataFr
     )
 
 
+def order_totals(t) -> DataFrame:
+    """Per-order line sums of a table bundle: the stored ones when present, else computed."""
+    if t.order_totals is not None:
+        return t.order_totals
+    return revenue_per_order(t.order_items)
+
+
 def discount_band(discount: str | Column = "discount") -> Column:
     """Discount band by first match; a null discount falls through to High."""
     d = F.col(discount) if isinstance(discount, str) else discount

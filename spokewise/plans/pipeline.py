@@ -15,6 +15,7 @@ from spokewise.functions.dates import month_start
 from spokewise.operators import cleaning
 from spokewise.plans.catalog import ANALYSES
 from spokewise.plans.facts import order_line_facts
+from spokewise.plans.measures import revenue_per_order
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, Tables
 from spokewise.sources.dump import dumped_tables, ingest_dump_table
 from spokewise.sources.sinks import overwrite_partitions, stored_counts, write_table
@@ -77,12 +78,18 @@ def refresh_analytics(spark: SparkSession, root: str, out_root: str) -> DataFram
     """Load, clean and store the tables, then compute and store all twelve analyses.
 
     Analyses read the stored clean tables, so each starts from Parquet with
-    statistics and pruning.  Returns the rows stored per analysis.
+    statistics and pruning, and share one stored table of per-order line
+    sums.  Returns the rows stored per analysis.
     """
     store_raw_tables(spark, root, out_root)
     raw = read_stored(spark, out_root, "raw", RAW_SCHEMAS)
     store_clean_tables(raw, out_root)
     clean = read_stored(spark, out_root, "clean", CLEAN_SCHEMAS)
+    # Lines summed per order once, stored, and shared by every analysis that
+    # needs only order totals, instead of re-aggregating the lines for each.
+    totals_path = table_dir(out_root, "derived", "order_totals")
+    write_table(revenue_per_order(clean.order_items), totals_path)
+    clean = clean.with_tables(order_totals=spark.read.parquet(totals_path))
     paths = {}
     for name, analysis in ANALYSES.items():
         paths[name] = table_dir(out_root, "analytics", name)

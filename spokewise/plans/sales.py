@@ -9,7 +9,7 @@ from spokewise.functions.dates import month_start
 from spokewise.functions.money import as_double, exact_ratio, mean_of, round2, RATIO_OPERAND
 from spokewise.functions.text import relabel
 from spokewise.plans import reference_sql as sql
-from spokewise.plans.measures import REVENUE, discount_band, revenue_per_order, with_line_revenue
+from spokewise.plans.measures import REVENUE, discount_band, order_totals, with_line_revenue
 from spokewise.schemas import Tables
 
 
@@ -22,7 +22,7 @@ def monthly_revenue_trend(t: Tables) -> DataFrame:
     joined lines have no row, so growth skips gaps.  The window runs over one
     row per month, a set bounded by the calendar.
     """
-    per_order = revenue_per_order(t.order_items)
+    per_order = order_totals(t)
     monthly = (
         t.store_orders.select("order_id", month_start("order_date").alias("month_start"))
         .join(per_order.select("order_id", REVENUE), "order_id")

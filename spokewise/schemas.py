@@ -160,6 +160,9 @@ class Tables:
     store_orders: DataFrame
     order_items: DataFrame
     order_status_lookup: DataFrame | None = None
+    # Optional precomputed per-order line sums (order_id, lines, units, revenue),
+    # shared by the analyses that need only an order's total.
+    order_totals: DataFrame | None = None
 
     def items(self) -> list[tuple[str, DataFrame]]:
         return [

@@ -111,3 +111,11 @@ def test_results_do_not_depend_on_partitioning(spark, copied_root):
         assert _sorted(jobs.customer_rfm(spark, copied_root)) == before
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_refresh_stores_what_the_analyses_return(spark, copied_root, tmp_path):
+    out = str(tmp_path / "out")
+    pipeline.refresh_analytics(spark, copied_root, out)
+    for name in ("monthly_revenue_trend", "customer_rfm", "store_staff_performance", "revenue_by_state"):
+        stored = spark.read.parquet(pipeline.table_dir(out, "analytics", name))
+        assert _sorted(stored) == _sorted(getattr(jobs, name)(spark, copied_root))
