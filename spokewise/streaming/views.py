@@ -134,7 +134,7 @@ def maintain(
             stored = spark.createDataFrame([], schema)
         return stored.where(F.col(BUCKET).isin(touched_buckets))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new_orders = clean_store_orders(
             batch.where(F.col("__table") == "store_orders").select(*RAW_SCHEMAS["store_orders"].fieldNames())
         )
@@ -177,6 +177,14 @@ def maintain(
             results_path
         )
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read three times (orders, lines, touched ids): keep it for the batch only.
+        batch.persist()
+        try:
+            apply_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     q = (
         arriving.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
