@@ -75,15 +75,16 @@ def store_clean_table(raw: Tables, name: str, out_root: str) -> DataFrame:
 
 
 def refresh_analytics(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Load, clean and store the tables, then compute and store all twelve analyses.
+    """Clean and store the tables, then compute and store all twelve analyses.
+
+    The raw tables are read where they are (copying them first would only
+    double the input I/O); cleaning is validated before anything is written.
 
     Analyses read the stored clean tables, so each starts from Parquet with
     statistics and pruning, and share one stored table of per-order line
     sums.  Returns the rows stored per analysis.
     """
-    store_raw_tables(spark, root, out_root)
-    raw = read_stored(spark, out_root, "raw", RAW_SCHEMAS)
-    store_clean_tables(raw, out_root)
+    store_clean_tables(load_raw(spark, root), out_root)
     clean = read_stored(spark, out_root, "clean", CLEAN_SCHEMAS)
     # Lines summed per order once, stored, and shared by every analysis that
     # needs only order totals, instead of re-aggregating the lines for each.
