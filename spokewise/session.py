@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "spark.spokewise.output.root"
+# Version of the stored layout (tables, stream state and checkpoints); a new
+# layout gets a new folder instead of reading state it does not understand.
+LAYOUT_VERSION = "layout-1"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -44,7 +47,7 @@ def output_root(spark: SparkSession, source_root: str | None = None) -> str:
         return base
     tag = source_root.rstrip("/").rsplit("/", 1)[-1] or "root"
     digest = hashlib.sha1(source_root.encode("utf-8")).hexdigest()[:10]
-    return f"{base}/{tag}-{digest}"
+    return f"{base}/{LAYOUT_VERSION}/{tag}-{digest}"
 
 
 def run_token() -> str:
