@@ -137,6 +137,14 @@ def daily_store_revenue(spark, root):
     return operations.daily_store_revenue(clean(spark, root))
 
 
+def staff_cross_store_orders(spark, root):
+    return operations.staff_cross_store_orders(clean(spark, root))
+
+
+def stock_coverage_days(spark, root):
+    return operations.stock_coverage_days(clean(spark, root))
+
+
 def recent_product_demand(spark, root):
     return products.recent_product_demand(clean(spark, root))
 

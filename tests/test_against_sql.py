@@ -38,6 +38,8 @@ CASES = [
     (operations.stock_risk, operations.STOCK_RISK_SQL),
     (operations.store_monthly_revenue, operations.STORE_MONTHLY_REVENUE_SQL),
     (operations.daily_store_revenue, operations.DAILY_STORE_REVENUE_SQL),
+    (operations.staff_cross_store_orders, operations.STAFF_CROSS_STORE_ORDERS_SQL),
+    (operations.stock_coverage_days, operations.STOCK_COVERAGE_DAYS_SQL),
     (facts.net_line_revenue, facts.NET_LINE_REVENUE_SQL),
     (facts.order_revenue, facts.ORDER_REVENUE_SQL),
     (facts.order_line_facts, facts.ORDER_LINE_FACTS_SQL),
