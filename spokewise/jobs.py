@@ -185,6 +185,10 @@ def team_revenue_rollup(spark, root):
     return hierarchy.team_revenue_rollup(clean(spark, root))
 
 
+def manager_team_fulfillment(spark, root):
+    return hierarchy.manager_team_fulfillment(clean(spark, root))
+
+
 # --- approximate analyses ---------------------------------------------------------------------
 
 def approx_customer_rfm_scores(spark, root):

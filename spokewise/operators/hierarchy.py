@@ -178,3 +178,63 @@ SELECT pe.staff_id, count(*) AS team_size, CAST(ROUND(any_value(pe.own), 2) AS D
 FROM people pe JOIN members mb ON mb.manager_id = pe.staff_id
 JOIN people pm ON pm.staff_id = mb.report_id
 GROUP BY pe.staff_id"""
+
+
+def manager_team_fulfillment(t: Tables) -> DataFrame:
+    """On-time, late and unshipped orders of each staff member's whole team, and the late share.
+
+    The team is the person plus everyone reaching them up the hierarchy (as
+    in the team revenue roll-up); orders are the fulfillment rows (known
+    store and status) taken by a team member.  ``late_pct`` is 100 × late ÷
+    shipped, rounded; null when nothing shipped.
+    """
+    from spokewise.functions.money import exact_ratio
+    from spokewise.plans.measures import fulfillment_status
+
+    edges = managers(t.staffs)
+    lookup = F.broadcast(t.order_status_lookup)  # four rows
+    status = fulfillment_status(F.col("shipped_date"), F.col("required_date"))
+    per_staff = (
+        t.store_orders.join(t.stores.select("store_id"), "store_id")
+        .join(lookup, F.col("order_status") == F.col("status_id"))
+        .groupBy(F.col("staff_id").alias("report_id"))
+        .agg(
+            F.count_if(status == "On Time").alias("on_time"),
+            F.count_if(status == "Late").alias("late"),
+            F.count_if(status == "Not Shipped").alias("not_shipped"),
+        )
+    )
+    members = reporting_pairs(t.staffs).unionByName(
+        edges.select(F.col("staff_id").alias("manager_id"), F.col("staff_id").alias("report_id"))
+    )
+    team = members.join(per_staff, "report_id", "left").groupBy("manager_id").agg(
+        F.count(F.lit(1)).alias("team_size"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("on_time", "late", "not_shipped")],
+    )
+    return team.select(
+        F.col("manager_id").alias("staff_id"),
+        F.col("team_size").cast("long"),
+        "on_time",
+        "late",
+        "not_shipped",
+        round2(exact_ratio("late", F.col("on_time") + F.col("late"), 100)).alias("late_pct"),
+    )
+
+
+MANAGER_TEAM_FULFILLMENT_SQL = sql.CLEAN_CTES + "," + WALK_SQL + f""",
+members AS (SELECT DISTINCT p.manager_id, l.staff_id AS report_id
+            FROM longest l, unnest(l.path) AS p(manager_id)),
+ful AS (
+  SELECT o.staff_id,
+         CASE WHEN o.shipped_date IS NULL THEN 'Not Shipped'
+              WHEN CAST(o.shipped_date AS TIMESTAMP) > o.required_date THEN 'Late' ELSE 'On Time' END AS st
+  FROM c_orders o JOIN c_stores s ON s.store_id = o.store_id JOIN c_status x ON x.status_id = o.order_status),
+g AS (
+  SELECT m.manager_id AS staff_id, count(DISTINCT m.report_id) AS team_size,
+         count(f.st) FILTER (WHERE f.st = 'On Time') AS on_time,
+         count(f.st) FILTER (WHERE f.st = 'Late') AS late,
+         count(f.st) FILTER (WHERE f.st = 'Not Shipped') AS not_shipped
+  FROM members m LEFT JOIN ful f ON f.staff_id = m.report_id
+  GROUP BY 1)
+SELECT staff_id, team_size, on_time, late, not_shipped, {sql.ratio2('late', 'on_time + late', 100)} AS late_pct
+FROM g"""

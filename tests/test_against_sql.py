@@ -48,6 +48,7 @@ CASES = [
     (hierarchy.staff_management_chain, hierarchy.STAFF_MANAGEMENT_CHAIN_SQL),
     (hierarchy.staff_direct_reports, hierarchy.STAFF_DIRECT_REPORTS_SQL),
     (hierarchy.team_revenue_rollup, hierarchy.TEAM_REVENUE_ROLLUP_SQL),
+    (hierarchy.manager_team_fulfillment, hierarchy.MANAGER_TEAM_FULFILLMENT_SQL),
 ]
 
 RAW_CASES = [
