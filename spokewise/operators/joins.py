@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 # shuffled (and left to adaptive execution).
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Size decisions already made in this process, by session and plan: a plan
+# that reads the same files the same way is not counted twice.
+_DECISIONS: dict[tuple[int, int, int], bool] = {}
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
 
     The check stops counting as soon as the bound is passed, so it never scans
-    more than ``max_rows + 1`` rows of the (already reduced) input.
+    more than ``max_rows + 1`` rows of the (already reduced) input.  The
+    decision is remembered per session and semantically equal plan.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _DECISIONS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _DECISIONS[key] = small
+    return F.broadcast(df) if small else df
