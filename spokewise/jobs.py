@@ -8,6 +8,7 @@ stored.  Every job reads the whole input.
 
 from __future__ import annotations
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -381,14 +382,6 @@ def streaming_discount_effectiveness(spark, root):
     return incremental.running_discount_bands(spark, root, data, ck)
 
 
-def _current(spark, root, name, arriving, compute):
-    data, ck = _stream_dirs(spark, root, name)
-    return incremental.keep_current(spark, root, arriving, clean(spark, root), compute, data, ck)
-
-
-ORDERS_AND_LINES = ("store_orders", "order_items")
-
-
 def streaming_customer_retention(spark, root):
     data, ck = _stream_dirs(spark, root, "customer_retention")
     counts = views.maintain_retention(spark, root, data, ck)
@@ -448,8 +441,33 @@ def streaming_revenue_by_state(spark, root):
     )
 
 
-def streaming_stock_risk(spark, root):
-    return _current(spark, root, "stock_risk", ORDERS_AND_LINES, operations.stock_risk)
+def streaming_stock_risk(spark, root, days: int = 90):
+    """Stock risk kept current: units per order time and product are maintained by order day,
+    and the trailing window (anchored at the latest order seen so far) reads only its days."""
+    data, ck = _stream_dirs(spark, root, "stock_risk")
+    anchors = f"{data}/anchors"
+
+    def track_anchor(new_orders, batch_id):
+        new_orders.agg(F.max("order_date").alias("anchor")).write.mode("overwrite").parquet(
+            f"{anchors}/batch_id={batch_id}"
+        )
+
+    fixed = clean(spark, root)
+    g = views.maintain(spark, root, fixed, views.PRODUCT_DEMAND, data, ck, on_new_orders=track_anchor)
+    latest = spark.read.parquet(anchors).agg(F.max("anchor")).first()[0]  # one value
+    column = f"units_sold_last_{days}_days"
+    if latest is None:
+        demand = spark.createDataFrame([], f"product_id bigint, {column} bigint")
+    else:
+        start = latest - datetime.timedelta(days=days)
+        first_day = (start.date() - datetime.date(1970, 1, 1)).days
+        demand = (
+            g.where(F.col(views.RESULT_PART) >= views.demand_part_of_day(first_day))  # prunes to the window
+            .where(F.col("order_date") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
+            .groupBy("product_id")
+            .agg(F.sum(F.when(F.col("units_nn") > 0, F.col("units"))).cast("long").alias(column))
+        )
+    return operations.stock_risk_from_demand(fixed, demand, days)
 
 
 # --- plain-SQL restatements of the storing jobs' results (DuckDB dialect) ---------------------

@@ -9,14 +9,11 @@ repeats:
 * **Running counts over one stream** (order status, discount bands) are
   native streaming aggregations; the state store holds one row per group and
   each micro-batch replaces the small result table.
-* **Sums over orders and lines** (by month, store-day, category or state)
-  and the retention summary are maintained incrementally from per-order or
-  per-customer contributions (:mod:`spokewise.streaming.views`): a batch
-  reads only what it touches.
-* **Stock risk**, whose 90-day window moves with the latest order, lands
-  each micro-batch's rows in state tables under the batch id (rewriting
-  that batch's folder on a retry, so a batch is never counted twice), then
-  recomputes the result from the state with the batch analysis.
+* **Sums over orders and lines** (by month, store-day, category, state, or
+  order time and product for stock risk) and the retention summary are
+  maintained incrementally from per-order or per-customer contributions
+  (:mod:`spokewise.streaming.views`): a batch reads and rewrites only what
+  it touches, and a retried batch rewrites the same files.
 
 In every case a line counts once its order has arrived, whichever comes
 first, and nothing is dropped for lateness.
@@ -24,14 +21,12 @@ first, and nothing is dropped for lateness.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators.cleaning import clean_store_orders, status_lookup
 from spokewise.plans.measures import REVENUE, discount_band, fulfillment_status, with_line_revenue
-from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, Tables
+from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from spokewise.sources.dump import dumped_tables, ingest_dump_table
 from spokewise.sources.sinks import write_table
 from spokewise.streaming.sources import table_stream
@@ -121,44 +116,6 @@ def running_discount_bands(spark: SparkSession, root: str, target: str, checkpoi
     )
 
 
-def keep_current(
-    spark: SparkSession,
-    root: str,
-    arriving: Sequence[str],
-    fixed: Tables,
-    compute: Callable[[Tables], DataFrame],
-    work: str,
-    checkpoint: str,
-) -> DataFrame:
-    """Keep ``compute(tables)`` current while the ``arriving`` tables stream in.
-
-    Each micro-batch's rows of every arriving table are cleaned and written
-    under ``<work>/<table>/batch_id=<id>`` (a retried batch rewrites its own
-    folder), then the result is recomputed from everything stored so far and
-    replaces ``<work>/result``.  The returned result is read from storage.
-    """
-    streams = [table_stream(spark, root, n).withColumn("__table", F.lit(n)) for n in arriving]
-    union = streams[0]
-    for s in streams[1:]:
-        union = union.unionByName(s, allowMissingColumns=True)
-
-    def state_tables() -> Tables:
-        got = {
-            n: spark.read.schema(CLEAN_SCHEMAS[n]).parquet(f"{work}/{n}").select(*CLEAN_SCHEMAS[n].fieldNames())
-            for n in arriving
-        }
-        return fixed.with_tables(**got)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        for n in arriving:
-            rows = batch.where(F.col("__table") == n).select(*RAW_SCHEMAS[n].fieldNames())
-            write_table(CLEANERS_ON_ARRIVAL.get(n, lambda d: d)(rows), f"{work}/{n}/batch_id={batch_id}")
-        write_table(compute(state_tables()), f"{work}/result")
-
-    _run_available(union.writeStream.foreachBatch(on_batch), checkpoint)
-    return spark.read.parquet(f"{work}/result")
-
-
 def _reference_sql():
     from spokewise.plans.reference_sql import CLEAN_CTES
 

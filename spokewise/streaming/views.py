@@ -12,11 +12,12 @@ State is immutable and addressed by batch: arriving rows are stored under
 ``order_bucket=<hash of order_id>/batch_id=<id>``.  For batch ``N`` the
 touched orders' contributions are computed twice from the stored rows —
 with batches ``< N`` and with batches ``≤ N`` — reading only the touched
-buckets; their difference is added to result version ``N − 1`` to give
-version ``N``.  Every step is a function of stored, immutable inputs, so a
-retried batch rewrites exactly the same files: no loss and no double
-counting after a stop.  The per-batch cost follows the touched orders and
-the (small) result, not the history.
+buckets.  Their difference falls into a few result partitions; each of
+those gets version ``N``, its latest earlier version plus the change, and
+readers take every partition's latest version.  Every step is a function of
+stored, immutable inputs, so a retried batch rewrites exactly the same
+files: no loss and no double counting after a stop.  The per-batch cost
+follows the touched orders and result partitions, not the history.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from spokewise.streaming.sources import table_stream
 
 DEFAULT_BUCKETS = 64
 BUCKET = "order_bucket"
+RESULT_PART = "result_part"
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,8 @@ class OrderLineView:
     order_group_names: Sequence[str] = ()
     line_groups: Callable[[DataFrame, Tables], DataFrame] | None = None
     line_group_names: Sequence[str] = ()
+    # Integer partition of a result row (default: a hash bucket of its groups).
+    result_partition: Callable[[], Column] | None = None
 
     @property
     def groups(self) -> list[str]:
@@ -116,8 +120,18 @@ def maintain(
     work: str,
     checkpoint: str,
     buckets: int = DEFAULT_BUCKETS,
+    on_new_orders: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
-    """Keep the view's group sums current while orders and lines arrive; returns the latest version."""
+    """Keep the view's group sums current while orders and lines arrive; returns the latest result.
+
+    The result keeps its ``result_part`` column, so readers can prune by it.
+
+    Results are stored under ``result_part=<p>/version=<batch>``: a batch
+    writes a new version of only the result partitions its changes fall in,
+    each from that partition's previous version plus the change, and a
+    reader takes each partition's latest version.  ``on_new_orders`` sees
+    every batch's clean order rows (for side tables such as the anchor).
+    """
     orders_path, lines_path, results_path = f"{work}/orders", f"{work}/order_items", f"{work}/results"
     streams = [
         table_stream(spark, root, n).withColumn("__table", F.lit(n)) for n in ("store_orders", "order_items")
@@ -139,6 +153,8 @@ def maintain(
             batch.where(F.col("__table") == "store_orders").select(*RAW_SCHEMAS["store_orders"].fieldNames())
         )
         new_lines = batch.where(F.col("__table") == "order_items").select(*RAW_SCHEMAS["order_items"].fieldNames())
+        if on_new_orders is not None:
+            on_new_orders(new_orders, batch_id)
         for df, path in ((new_orders, orders_path), (new_lines, lines_path)):
             _store(df.withColumn(BUCKET, _bucket("order_id", buckets)).withColumn("batch_id", F.lit(batch_id).cast("long")), path)
 
@@ -159,23 +175,30 @@ def maintain(
             delta = delta.drop("order_id")
         else:
             delta = None
-        groups = view.groups
-        previous = _latest(spark, results_path, below=batch_id)
-        parts = [p for p in (previous, delta) if p is not None]
-        if not parts:
+        if delta is None:
             return
-        combined = parts[0].select(*groups, *MEASURES)
-        for p in parts[1:]:
-            combined = combined.unionByName(p.select(*groups, *MEASURES))
-        result = (
-            combined.groupBy(*groups)
-            .agg(*[F.sum(m).alias(m) for m in MEASURES])
-            .where(F.col("present") > 0)
-            .withColumn("version", F.lit(batch_id).cast("long"))
-        )
-        result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(
-            results_path
+        groups = view.groups
+        part = view.result_partition() if view.result_partition else (
+            F.pmod(F.xxhash64(*[F.col(g) for g in groups]), F.lit(buckets)).cast("int")
         )
+        delta = delta.withColumn(RESULT_PART, part).persist()
+        try:
+            touched_parts = [r[0] for r in delta.select(RESULT_PART).distinct().collect()]
+            combined = delta.select(RESULT_PART, *groups, *MEASURES)
+            previous = _latest_parts(spark, results_path, below=batch_id, parts=touched_parts)
+            if previous is not None:
+                combined = combined.unionByName(previous.select(RESULT_PART, *groups, *MEASURES))
+            result = (
+                combined.groupBy(RESULT_PART, *groups)
+                .agg(*[F.sum(m).alias(m) for m in MEASURES])
+                .where(F.col("present") > 0)
+                .withColumn("version", F.lit(batch_id).cast("long"))
+            )
+            result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                RESULT_PART, "version"
+            ).parquet(results_path)
+        finally:
+            delta.unpersist()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch is read three times (orders, lines, touched ids): keep it for the batch only.
@@ -192,7 +215,52 @@ def maintain(
         .start()
     )
     q.awaitTermination()
-    return _latest(spark, results_path)
+    latest = _latest_parts(spark, results_path)
+    if latest is None:
+        empty = spark.createDataFrame([], _empty_result_schema(spark, fixed, view))
+        return empty.withColumn(RESULT_PART, F.lit(None).cast("int"))
+    return latest
+
+
+def _empty_result_schema(spark: SparkSession, fixed: Tables, view: OrderLineView) -> StructType:
+    orders = spark.createDataFrame([], CLEAN_SCHEMAS["store_orders"])
+    lines = spark.createDataFrame([], CLEAN_SCHEMAS["order_items"])
+    return contributions(view, orders, lines, fixed).drop("order_id").schema
+
+
+def _part_key(part: Column, version: Column) -> Column:
+    return F.concat(F.coalesce(part.cast("string"), F.lit("null")), F.lit(":"), version.cast("string"))
+
+
+def _latest_parts(
+    spark: SparkSession, results_path: str, below: int | None = None, parts: list | None = None
+) -> DataFrame | None:
+    """Each result partition at its latest version (before ``below``), optionally only ``parts``.
+
+    The version index is read from the partition folders; the chosen
+    (partition, version) pairs are then selected by a filter on partition
+    columns only, which prunes the scan to those folders.
+    """
+    try:
+        stored = spark.read.parquet(results_path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    index = stored.select(RESULT_PART, "version").distinct()
+    if below is not None:
+        index = index.where(F.col("version") < below)
+    if parts is not None:
+        if not parts:
+            return None
+        index = index.where(F.col(RESULT_PART).isin([p for p in parts if p is not None]) | (
+            F.col(RESULT_PART).isNull() if None in parts else F.lit(False)
+        ))
+    latest = index.groupBy(RESULT_PART).agg(F.max("version").alias("v")).collect()
+    if not latest:
+        return None
+    keys = [f"{'null' if r[RESULT_PART] is None else r[RESULT_PART]}:{r['v']}" for r in latest]
+    return stored.where(_part_key(F.col(RESULT_PART), F.col("version")).isin(keys)).drop("version")
 
 
 def _latest(spark: SparkSession, results_path: str, below: int | None = None) -> DataFrame | None:
@@ -237,6 +305,23 @@ CATEGORY = OrderLineView(
 )
 # Per (state, customer): distinct buyers per state are the groups with a joined order.
 STATE_CUSTOMER = OrderLineView(order_groups=_state_and_customer, order_group_names=("state", "customer_id"))
+DAYS_PER_DEMAND_PART = 7
+
+
+def demand_part_of_day(day_number: Column | int):
+    """Result partition (a week number) of a day counted from 1970-01-01."""
+    if isinstance(day_number, int):
+        return day_number // DAYS_PER_DEMAND_PART
+    return F.floor(day_number / DAYS_PER_DEMAND_PART).cast("int")
+
+
+# Units per order time and product, stored by order week so a trailing window reads only its weeks.
+PRODUCT_DEMAND = OrderLineView(
+    order_groups=lambda o, _: o.select("order_id", "order_date"),
+    order_group_names=("order_date",),
+    line_group_names=("product_id",),
+    result_partition=lambda: demand_part_of_day(F.datediff(F.col("order_date"), F.lit("1970-01-01").cast("date"))),
+)
 
 
 def maintain_retention(spark: SparkSession, root: str, work: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

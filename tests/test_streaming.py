@@ -32,6 +32,7 @@ def test_streams_resume_without_loss_or_repeats(spark, sf001, tmp_path):
     jobs.streaming_customer_retention(spark, root).collect()
     jobs.streaming_category_performance(spark, root).collect()
     jobs.streaming_daily_store_revenue(spark, root).collect()
+    jobs.streaming_stock_risk(spark, root).collect()
     jobs.streaming_order_status_counts(spark, root).collect()
     jobs.incremental_order_ingest(spark, root).count()
     orders.where(F.col("id") > cut_o).write.mode("append").parquet(f"{root}/store_orders.parquet")
@@ -45,6 +46,7 @@ def test_streams_resume_without_loss_or_repeats(spark, sf001, tmp_path):
         assert _rows(jobs.streaming_customer_retention(spark, root)) == _rows(customers.customer_retention_summary(full))
         assert _rows(jobs.streaming_daily_store_revenue(spark, root)) == _rows(operations.daily_store_revenue(full))
         assert _rows(jobs.streaming_revenue_by_state(spark, root)) == _rows(customers.revenue_by_state(full))
+        assert _rows(jobs.streaming_stock_risk(spark, root)) == _rows(operations.stock_risk(full))
         assert _rows(jobs.incremental_order_ingest(spark, root)) == _rows(full.store_orders)
         status = {r["order_status"]: r["order_count"] for r in jobs.streaming_order_status_counts(spark, root).collect()}
         assert sum(status.values()) == orders.count()
