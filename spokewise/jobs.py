@@ -146,6 +146,18 @@ def stock_coverage_days(spark, root):
     return operations.stock_coverage_days(clean(spark, root))
 
 
+def inactive_staff_orders(spark, root):
+    return operations.inactive_staff_orders(clean(spark, root))
+
+
+def price_deviation_lines(spark, root):
+    return products.price_deviation_lines(clean(spark, root))
+
+
+def customer_profile_conflicts(spark, root):
+    return quality.customer_profile_conflicts(clean(spark, root).customers)
+
+
 def recent_product_demand(spark, root):
     return products.recent_product_demand(clean(spark, root))
 

@@ -184,3 +184,50 @@ ADD_SURROGATE_KEY_SQL = sql.CLEAN_CTES + """
 SELECT row_number() OVER (ORDER BY order_id ASC NULLS FIRST, item_id ASC NULLS FIRST, id ASC NULLS FIRST) AS row_id,
        id, order_id, item_id, product_id, quantity, list_price, discount
 FROM order_items"""
+
+
+# Contact and address columns of a customer that every row of one customer id should agree on.
+PROFILE_FIELDS = ("first_name", "last_name", "phone", "email", "street", "city", "state", "zip_code")
+
+
+def customer_profile_conflicts(customers: DataFrame) -> DataFrame:
+    """Customer ids stored on several rows whose contact or address values disagree.
+
+    Read over the clean customers (trimmed text, placeholder phones as
+    nulls), values compare exactly; a null beside a value is a conflict.
+    Returns ``customer_id, rows, conflicting_fields, field_count`` with the
+    fields in :data:`PROFILE_FIELDS` order.  A field disagrees when its
+    smallest and largest values differ or when it is null on some rows only,
+    so the check is one hash aggregation of minima, maxima and counts with
+    map-side combining: no values are collected, and a customer id repeated
+    on very many rows costs one row per map task.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for f in PROFILE_FIELDS:
+        aggs += [F.min(f).alias(f"__min_{f}"), F.max(f).alias(f"__max_{f}"), F.count(f).alias(f"__n_{f}")]
+    g = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*aggs)
+    rows = F.col("rows")
+    flagged = []
+    for f in PROFILE_FIELDS:
+        n = F.col(f"__n_{f}")
+        differs = (F.col(f"__min_{f}") != F.col(f"__max_{f}")) | ((n > 0) & (n < rows))
+        flagged.append(F.when(differs, F.lit(f)))
+    fields = F.array_compact(F.array(*flagged))
+    return (
+        g.where(rows > 1)
+        .select("customer_id", rows.cast("long").alias("rows"), fields.alias("conflicting_fields"))
+        .where(F.size("conflicting_fields") > 0)
+        .withColumn("field_count", F.size("conflicting_fields"))
+    )
+
+
+CUSTOMER_PROFILE_CONFLICTS_SQL = sql.CLEAN_CTES + """,
+g AS (
+  SELECT customer_id, count(*) AS rows,
+         list_filter([""" + ",\n                      ".join(
+    f"CASE WHEN count(DISTINCT {f}) > 1 OR (count({f}) > 0 AND count({f}) < count(*)) THEN '{f}' END"
+    for f in PROFILE_FIELDS
+) + """], lambda x: x IS NOT NULL) AS conflicting_fields
+  FROM c_customers WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, rows, conflicting_fields, CAST(len(conflicting_fields) AS INTEGER) AS field_count
+FROM g WHERE rows > 1 AND len(conflicting_fields) > 0"""

@@ -12,6 +12,11 @@ from spokewise.sources.tables import load_raw
 
 TABLES = ["brands", "categories", "stores", "staffs", "products", "stocks", "customers", "store_orders", "order_items"]
 
+
+def customer_profile_conflicts(t):
+    return quality.customer_profile_conflicts(t.customers)
+
+
 CASES = [
     (sales.monthly_revenue_trend, sales.MONTHLY_REVENUE_TREND_SQL),
     (sales.category_performance, sales.CATEGORY_PERFORMANCE_SQL),
@@ -40,6 +45,9 @@ CASES = [
     (operations.daily_store_revenue, operations.DAILY_STORE_REVENUE_SQL),
     (operations.staff_cross_store_orders, operations.STAFF_CROSS_STORE_ORDERS_SQL),
     (operations.stock_coverage_days, operations.STOCK_COVERAGE_DAYS_SQL),
+    (operations.inactive_staff_orders, operations.INACTIVE_STAFF_ORDERS_SQL),
+    (products.price_deviation_lines, products.PRICE_DEVIATION_LINES_SQL),
+    (customer_profile_conflicts, quality.CUSTOMER_PROFILE_CONFLICTS_SQL),
     (facts.net_line_revenue, facts.NET_LINE_REVENUE_SQL),
     (facts.order_revenue, facts.ORDER_REVENUE_SQL),
     (facts.order_line_facts, facts.ORDER_LINE_FACTS_SQL),

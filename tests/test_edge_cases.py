@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from spokewise.operators import cleaning
+from spokewise.operators import cleaning, quality
 from spokewise.plans import customers, operations, products, sales
 from spokewise.plans.measures import discount_band, with_line_revenue
 from tests.conftest import make_clean, make_tables
@@ -191,3 +191,67 @@ def test_strict_retyping(spark):
     raw = make_tables(spark, staffs=[(1, "A", "B", None, None, 1, 1, "oops")])
     with pytest.raises(Exception):
         cleaning.clean_staffs(raw.staffs).collect()
+
+
+def test_price_deviation_counts_each_line_once(spark):
+    # Made-up catalogue: product 1 stored twice (100 and 90), product 2 once at 50.
+    prods = [(1, "p1", 1, 1, 2020, D("100")), (1, "p1", 1, 1, 2020, D("90")), (2, "p2", 1, 1, 2020, D("50"))]
+    # Order 1 is stored twice (January and March rows); order 9 has no order row.
+    orders = [order(1, date=T(2020, 3, 2)), order(1, date=T(2020, 1, 2))]
+    lines = [
+        line(1, 1, 1, price="100"),  # a catalogue price
+        line(1, 2, 1, price="90"),  # the other catalogue price
+        line(1, 3, 1, price="95.005"),  # another price, with sub-cent digits
+        line(1, 4, 1, price=None),  # no price
+        line(1, 5, 2, price="50"),
+        line(9, 1, 2, price="55"),  # unknown order: month unknown
+        line(1, 6, 7, price="1"),  # unknown product: not compared
+    ]
+    t = make_clean(spark, **{**BASE, "products": prods}, store_orders=orders, order_items=lines)
+    got = {(r["product_id"], r["month_start"]): r for r in products.price_deviation_lines(t).collect()}
+    assert sorted(got, key=repr) == sorted([(1, "2020-01-01"), (2, None)], key=repr)
+    p1 = got[(1, "2020-01-01")]
+    assert (p1["lines"], p1["deviating_lines"], p1["other_price_lines"], p1["null_price_lines"], p1["sub_cent_lines"]) == (4, 2, 1, 1, 1)
+    assert (p1["deviating_pct"], p1["min_other_price"], p1["max_other_price"]) == (50.0, 95.005, 95.005)
+    p2 = got[(2, None)]
+    assert (p2["lines"], p2["deviating_lines"], p2["min_other_price"]) == (1, 1, 55.0)
+
+
+def test_profile_conflicts_compare_clean_values_and_nulls(spark):
+    # Made-up customers: id 1 moved city, id 2 differs only by trailing spaces (equal once trimmed),
+    # id 3 has a phone on one row and a placeholder on the other, id 4 is stored once.
+    custs = [
+        (1, "Ada", "Byron", "NULL", None, "1 St", "Oldtown", "NY", 1),
+        (1, "Ada", "Byron", "NULL", None, "1 St", "Newtown", "NY", 1),
+        (2, "Bo", "Chan", "NULL", None, "2 St ", "Town ", "TX", 2),
+        (2, "Bo", "Chan", "NULL", None, "2 St", "Town", "TX", 2),
+        (3, "Cy", "Dunn", "(555) 000-0000", None, "3 St", "Town", "CA", 3),
+        (3, "Cy", "Dunn", "NULL", None, "3 St", "Town", "CA", 4),
+        (3, "Cy", "Dunn", "NULL", None, "3 St", "Town", "CA", 4),
+        (4, "Di", "Eze", "NULL", None, "4 St", "Town", "CA", 5),
+        (None, "No", "Key", "NULL", None, "x", "y", "CA", 6),
+        (None, "No", "Key", "NULL", None, "z", "y", "CA", 6),
+    ]
+    t = make_clean(spark, **{**BASE, "customers": custs})
+    got = {r["customer_id"]: (r["rows"], list(r["conflicting_fields"]), r["field_count"])
+           for r in quality.customer_profile_conflicts(t.customers).collect()}
+    assert got == {1: (2, ["city"], 1), 3: (3, ["phone", "zip_code"], 2)}
+
+
+def test_inactive_staff_orders_per_order_store(spark):
+    # Made-up staff: 1 active; 2 inactive; 3 stored twice, inactive on one row.
+    staffs = [
+        (1, "Ann", "Lee", None, None, 1, 1, "NULL"),
+        (2, "Ben", "Ng", None, None, 0, 1, "1"),
+        (3, "Cat", "Oh", None, None, 1, 2, "1"),
+        (3, "Cat", "Oh", None, None, 0, 2, "1"),
+    ]
+    orders = [
+        order(1, store=1, staff=1), order(2, store=1, staff=2), order(3, store=2, staff=2),
+        order(4, store=2, staff=3), order(5, store=2, staff=None), order(6, store=1, staff=2),
+    ]
+    lines = [line(1, price="100"), line(2, price="30"), line(2, 2, price="20"), line(3, price="40"),
+             line(4, price="60"), line(5, price="100")]  # order 6 has no lines and drops
+    t = make_clean(spark, **{**BASE, "staffs": staffs}, store_orders=orders, order_items=lines)
+    got = {r["store_id"]: tuple(r)[1:] for r in operations.inactive_staff_orders(t).collect()}
+    assert got == {1: (2, 1, 1, 150.0, 50.0, 33.33), 2: (3, 2, 2, 200.0, 100.0, 50.0)}
