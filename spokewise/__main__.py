@@ -12,6 +12,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from spokewise import jobs
+from spokewise.session import apply_scale_settings
 
 
 def job_names() -> list[str]:
@@ -29,8 +30,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="folder holding <table>.parquet for each raw table")
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument(
+        "--keep-settings",
+        action="store_true",
+        help="do not size shuffles and scan splits from the input (see spokewise.session.scale_settings)",
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"spokewise-{args.job}").getOrCreate()
+    if not args.keep_settings:
+        apply_scale_settings(spark, args.root)
     result = getattr(jobs, args.job)(spark, args.root)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -5,7 +5,8 @@ row's position in one total order.  Spark's window functions without
 ``partitionBy`` move all rows into one task; these helpers compute positions
 in parallel instead:
 
-1. range-partition the rows on the full sort key and sort each partition,
+1. range-partition the rows on the full sort key (as many ranges as the
+   session's shuffle sizing gives) and sort each partition,
 2. number rows within their partition (``monotonically_increasing_id``),
 3. store that numbering reliably (``checkpoint``) so range bounds, which
    Spark samples, can never differ between two evaluations,
@@ -43,10 +44,12 @@ def with_global_position(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count the range shuffle takes the session's shuffle
+    # sizing, and adaptive execution may merge neighbouring ranges, which keeps
+    # partition ids in key order.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("__rid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )

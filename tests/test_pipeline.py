@@ -9,6 +9,8 @@ from spokewise import jobs
 from spokewise.operators import cleaning
 from spokewise.plans import facts, pipeline
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
+from spokewise.__main__ import main
+from spokewise.session import apply_scale_settings, scale_settings
 from spokewise.sources.tables import SchemaMismatch, load_raw
 
 
@@ -119,3 +121,26 @@ def test_refresh_stores_what_the_analyses_return(spark, copied_root, tmp_path):
     for name in ("monthly_revenue_trend", "customer_rfm", "store_staff_performance", "revenue_by_state"):
         stored = spark.read.parquet(pipeline.table_dir(out, "analytics", name))
         assert _sorted(stored) == _sorted(getattr(jobs, name)(spark, copied_root))
+
+
+def test_scale_settings_size_shuffles_from_the_input():
+    small = scale_settings(10 << 20)
+    assert small["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "200"
+    assert scale_settings(3000 << 30)["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "3000"
+    huge = scale_settings(100 << 40)
+    assert huge["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "20000"
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_scale_settings_keep_what_the_session_was_built_with(spark, sf001):
+    session = spark.newSession()
+    applied = apply_scale_settings(session, sf001)
+    # The test session was built with spark.sql.shuffle.partitions only; every sizing key applies.
+    assert applied["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "200"
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "256m"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") != "256m"
+
+
+def test_command_line_runs_a_job(spark, sf001, capsys):
+    main(["order_status_funnel", sf001, "--keep-settings", "--show", "3"])
+    assert "status_name" in capsys.readouterr().out
