@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 # shuffled (and left to adaptive execution).
 MAX_BROADCAST_ROWS = 1_000_000
 
-# Size decisions already made in this process, by session and plan: a plan
-# that reads the same files the same way is not counted twice.
-_DECISIONS: dict[tuple[int, int, int], bool] = {}
+# Size decisions already made in this process, by session, plan and input
+# files: a plan that reads the same files the same way is not counted twice,
+# while rewritten or added files (stored tables get new file names) count anew.
+_DECISIONS: dict[tuple[int, int, int, int], bool] = {}
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -19,9 +20,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
     The check stops counting as soon as the bound is passed, so it never scans
     more than ``max_rows + 1`` rows of the (already reduced) input.  The
-    decision is remembered per session and semantically equal plan.
+    decision is remembered per session, semantically equal plan and set of
+    input files.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    files = hash(tuple(sorted(df.inputFiles())))
+    key = (id(df.sparkSession), df.semanticHash(), files, max_rows)
     small = _DECISIONS.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
