@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.cleaning import retype_manager_id
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.ranking import with_row_number
 from spokewise.plans import reference_sql as sql
 from spokewise.schemas import BUSINESS_KEYS, Tables
@@ -198,14 +199,21 @@ def customer_profile_conflicts(customers: DataFrame) -> DataFrame:
     Returns ``customer_id, rows, conflicting_fields, field_count`` with the
     fields in :data:`PROFILE_FIELDS` order.  A field disagrees when its
     smallest and largest values differ or when it is null on some rows only,
-    so the check is one hash aggregation of minima, maxima and counts with
-    map-side combining: no values are collected, and a customer id repeated
-    on very many rows costs one row per map task.
+    so the check aggregates minima, maxima and counts with map-side
+    combining: no values are collected, and a customer id repeated on very
+    many rows costs one row per map task.  Text minima need a sort-based
+    aggregation, so the ids stored more than once are found first by a hash
+    aggregation on the id alone, and only their rows are compared.
     """
+    keyed = customers.where(F.col("customer_id").isNotNull())
+    repeated = broadcast_if_small(
+        keyed.groupBy(F.col("customer_id").alias("__id")).count().where(F.col("count") > 1).select("__id")
+    )
+    candidates = keyed.join(repeated, keyed["customer_id"] == repeated["__id"], "left_semi")
     aggs = [F.count(F.lit(1)).alias("rows")]
     for f in PROFILE_FIELDS:
         aggs += [F.min(f).alias(f"__min_{f}"), F.max(f).alias(f"__max_{f}"), F.count(f).alias(f"__n_{f}")]
-    g = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*aggs)
+    g = candidates.groupBy("customer_id").agg(*aggs)
     rows = F.col("rows")
     flagged = []
     for f in PROFILE_FIELDS:
