@@ -158,6 +158,10 @@ def customer_profile_conflicts(spark, root):
     return quality.customer_profile_conflicts(clean(spark, root).customers)
 
 
+def first_purchase_category_retention(spark, root):
+    return customers.first_purchase_category_retention(clean(spark, root))
+
+
 def recent_product_demand(spark, root):
     return products.recent_product_demand(clean(spark, root))
 

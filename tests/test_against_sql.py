@@ -35,6 +35,7 @@ CASES = [
     (customers.revenue_by_state, customers.REVENUE_BY_STATE_SQL),
     (customers.repeat_rate_by_state, customers.REPEAT_RATE_BY_STATE_SQL),
     (customers.cohort_retention, customers.COHORT_RETENTION_SQL),
+    (customers.first_purchase_category_retention, customers.FIRST_PURCHASE_CATEGORY_RETENTION_SQL),
     (operations.store_staff_performance, operations.STORE_STAFF_PERFORMANCE_SQL),
     (operations.order_fulfillment, operations.ORDER_FULFILLMENT_SQL),
     (operations.fulfillment_by_month, operations.FULFILLMENT_BY_MONTH_SQL),

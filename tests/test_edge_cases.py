@@ -255,3 +255,21 @@ def test_inactive_staff_orders_per_order_store(spark):
     t = make_clean(spark, **{**BASE, "staffs": staffs}, store_orders=orders, order_items=lines)
     got = {r["store_id"]: tuple(r)[1:] for r in operations.inactive_staff_orders(t).collect()}
     assert got == {1: (2, 1, 1, 150.0, 50.0, 33.33), 2: (3, 2, 2, 200.0, 100.0, 50.0)}
+
+
+def test_first_purchase_categories_take_every_first_order(spark):
+    # Made-up catalogue: products 1 and 2 in Road, 3 in Kids.
+    cats = [(1, "Road"), (2, "Kids")]
+    prods = [(1, "p1", 1, 1, 2020, D("1")), (2, "p2", 1, 1, 2020, D("1")), (3, "p3", 1, 2, 2020, D("1"))]
+    first = T(2020, 1, 1)
+    orders = [
+        order(1, cid=1, date=first), order(2, cid=1, date=first), order(3, cid=1, date=T(2020, 2, 1)),  # tied first orders
+        order(4, cid=2, date=first),  # one order spanning two categories
+        order(5, cid=3, date=first), order(6, cid=3, date=T(2020, 3, 1)),  # first order has no lines
+        order(7, cid=None, date=first), order(8, cid=None, date=T(2020, 2, 1)),  # no customer id
+    ]
+    lines = [line(1, 1, 1), line(2, 1, 3), line(3, 1, 3), line(4, 1, 1), line(4, 2, 2), line(4, 3, 3),
+             line(6, 1, 1), line(7, 1, 1)]
+    t = make_clean(spark, **{**BASE, "categories": cats, "products": prods}, store_orders=orders, order_items=lines)
+    got = {r["category_name"]: tuple(r)[1:] for r in customers.first_purchase_category_retention(t).collect()}
+    assert got == {"Road": (2, 1, 50.0), "Kids": (2, 1, 50.0)}
