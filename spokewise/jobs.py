@@ -162,6 +162,10 @@ def first_purchase_category_retention(spark, root):
     return customers.first_purchase_category_retention(clean(spark, root))
 
 
+def store_category_turnover(spark, root):
+    return operations.store_category_turnover(clean(spark, root))
+
+
 def recent_product_demand(spark, root):
     return products.recent_product_demand(clean(spark, root))
 

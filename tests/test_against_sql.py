@@ -46,6 +46,7 @@ CASES = [
     (operations.daily_store_revenue, operations.DAILY_STORE_REVENUE_SQL),
     (operations.staff_cross_store_orders, operations.STAFF_CROSS_STORE_ORDERS_SQL),
     (operations.stock_coverage_days, operations.STOCK_COVERAGE_DAYS_SQL),
+    (operations.store_category_turnover, operations.STORE_CATEGORY_TURNOVER_SQL),
     (operations.inactive_staff_orders, operations.INACTIVE_STAFF_ORDERS_SQL),
     (products.price_deviation_lines, products.PRICE_DEVIATION_LINES_SQL),
     (customer_profile_conflicts, quality.CUSTOMER_PROFILE_CONFLICTS_SQL),

@@ -273,3 +273,17 @@ def test_first_purchase_categories_take_every_first_order(spark):
     t = make_clean(spark, **{**BASE, "categories": cats, "products": prods}, store_orders=orders, order_items=lines)
     got = {r["category_name"]: tuple(r)[1:] for r in customers.first_purchase_category_retention(t).collect()}
     assert got == {"Road": (2, 1, 50.0), "Kids": (2, 1, 50.0)}
+
+
+def test_store_category_turnover_keeps_both_sides(spark):
+    # Made-up catalogue: product 1 in Road, 2 in Kids, 3 with an unknown category.
+    cats = [(1, "Road"), (2, "Kids")]
+    prods = [(1, "p1", 1, 1, 2020, D("1")), (2, "p2", 1, 2, 2020, D("1")), (3, "p3", 1, 9, 2020, D("1"))]
+    stocks = [(1, 1, 10), (1, 1, 10), (1, 2, 5), (2, 3, 7)]  # store 1 holds product 1 on two rows
+    orders = [order(1, store=1, date=T(2020, 6, 1)), order(2, store=2, date=T(2020, 6, 1)),
+              order(3, store=1, date=T(2020, 1, 1))]  # order 3 falls outside the 90 days
+    lines = [line(1, 1, 1, qty=5), line(2, 1, 1, qty=3), line(3, 1, 2, qty=4), line(2, 2, 3, qty=2)]
+    t = make_clean(spark, **{**BASE, "categories": cats, "products": prods, "stocks": stocks},
+                   store_orders=orders, order_items=lines)
+    got = {(r["store_id"], r["category_name"]): tuple(r)[2:] for r in operations.store_category_turnover(t).collect()}
+    assert got == {(1, "Road"): (20, 5, 0.25), (1, "Kids"): (5, 0, 0.0), (2, "Road"): (0, 3, None)}
