@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators import cleaning, hierarchy, quality
 from spokewise.operators.merge import merge_batch, read_keyed
-from spokewise.plans import approx, catalog, customers, facts, operations, pipeline, products, sales
+from spokewise.plans import approx, catalog, customers, facts, operations, pipeline, products, reference_sql, sales
 from spokewise.functions.money import exact_ratio, round2
 from spokewise.schemas import CLEAN_SCHEMAS, Tables
 from spokewise.session import output_root
@@ -24,6 +24,7 @@ from spokewise.sources.dump import ingest_dump_table
 from spokewise.sources.sinks import replace_table as _replace_table
 from spokewise.sources.tables import load_raw, read_table, table_path
 from spokewise.streaming import incremental, views
+from spokewise.streaming.sources import dump_schema
 
 
 log = logging.getLogger("spokewise")
@@ -306,9 +307,7 @@ def write_monthly_line_facts(spark, root):
 
 
 def _dump_lines(spark, root):
-    from spokewise.streaming.sources import _dump_schema
-
-    return read_table(spark, table_path(root, "dump_lines"), _dump_schema(), "dump_lines")
+    return read_table(spark, table_path(root, "dump_lines"), dump_schema(), "dump_lines")
 
 
 def ingest_dump_customers(spark, root):
@@ -509,21 +508,19 @@ CLEAN_TABLES_SQL = _counts_sql(
 
 
 def _analysis_statements() -> dict[str, str]:
-    from spokewise.plans import customers as c, operations as o, products as p, sales as s
-
     return {
-        "monthly_revenue_trend": s.MONTHLY_REVENUE_TREND_SQL,
-        "category_performance": s.CATEGORY_PERFORMANCE_SQL,
-        "product_velocity": p.PRODUCT_VELOCITY_SQL,
-        "customer_rfm": c.CUSTOMER_RFM_SQL,
-        "customer_retention_summary": c.CUSTOMER_RETENTION_SUMMARY_SQL,
-        "discount_effectiveness": s.DISCOUNT_EFFECTIVENESS_SQL,
-        "store_staff_performance": o.STORE_STAFF_PERFORMANCE_SQL,
-        "order_fulfillment": o.ORDER_FULFILLMENT_SQL,
-        "order_status_funnel": o.ORDER_STATUS_FUNNEL_SQL,
-        "stock_risk": o.STOCK_RISK_SQL,
-        "top_bottom_products": p.TOP_BOTTOM_PRODUCTS_SQL,
-        "revenue_by_state": c.REVENUE_BY_STATE_SQL,
+        "monthly_revenue_trend": sales.MONTHLY_REVENUE_TREND_SQL,
+        "category_performance": sales.CATEGORY_PERFORMANCE_SQL,
+        "product_velocity": products.PRODUCT_VELOCITY_SQL,
+        "customer_rfm": customers.CUSTOMER_RFM_SQL,
+        "customer_retention_summary": customers.CUSTOMER_RETENTION_SUMMARY_SQL,
+        "discount_effectiveness": sales.DISCOUNT_EFFECTIVENESS_SQL,
+        "store_staff_performance": operations.STORE_STAFF_PERFORMANCE_SQL,
+        "order_fulfillment": operations.ORDER_FULFILLMENT_SQL,
+        "order_status_funnel": operations.ORDER_STATUS_FUNNEL_SQL,
+        "stock_risk": operations.STOCK_RISK_SQL,
+        "top_bottom_products": products.TOP_BOTTOM_PRODUCTS_SQL,
+        "revenue_by_state": customers.REVENUE_BY_STATE_SQL,
     }
 
 
@@ -538,9 +535,7 @@ WRITE_MONTHLY_LINE_FACTS_SQL = (
 
 
 def _latest_per_key_sql(clean_cte: str, key: str, columns: list[str]) -> str:
-    from spokewise.plans.reference_sql import CLEAN_CTES
-
-    return CLEAN_CTES + f"""
+    return reference_sql.CLEAN_CTES + f"""
 SELECT {', '.join(columns)}
 FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY id DESC) AS rn
       FROM {clean_cte} WHERE {key} IS NOT NULL) q

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from spokewise.functions.text import CASE_ACCENT_INSENSITIVE
+from spokewise.plans import reference_sql as sql
 from spokewise.schemas import ORDER_STATUSES, STATUS_LOOKUP_SCHEMA, Tables
 
 SENTINEL = "NULL"
@@ -181,19 +182,14 @@ def assert_cleanable(raw: Tables) -> None:
             raise MalformedValue(f"{bad} malformed values; nothing was written")
 
 
-def _reference_sql():
-    from spokewise.plans.reference_sql import CLEAN_CTES
-
-    return CLEAN_CTES
-
 
 _CUSTOMER_COLUMNS = "id, customer_id, {first}, {last}, {phone}, email, {street}, {city}, state, zip_code"
 
-CLEAN_CUSTOMERS_SQL = _reference_sql() + "\nSELECT * FROM c_customers"
-CLEAN_STAFFS_SQL = _reference_sql() + "\nSELECT * FROM c_staffs"
-CLEAN_STORE_ORDERS_SQL = _reference_sql() + "\nSELECT * FROM c_orders"
-CLEAN_PRODUCTS_SQL = _reference_sql() + "\nSELECT * FROM c_products"
-CLEAN_STORES_SQL = _reference_sql() + "\nSELECT * FROM c_stores"
+CLEAN_CUSTOMERS_SQL = sql.CLEAN_CTES + "\nSELECT * FROM c_customers"
+CLEAN_STAFFS_SQL = sql.CLEAN_CTES + "\nSELECT * FROM c_staffs"
+CLEAN_STORE_ORDERS_SQL = sql.CLEAN_CTES + "\nSELECT * FROM c_orders"
+CLEAN_PRODUCTS_SQL = sql.CLEAN_CTES + "\nSELECT * FROM c_products"
+CLEAN_STORES_SQL = sql.CLEAN_CTES + "\nSELECT * FROM c_stores"
 TRIM_COLUMNS_SQL = "SELECT " + _CUSTOMER_COLUMNS.format(
     first="trim(first_name, ' ') AS first_name",
     last="trim(last_name, ' ') AS last_name",

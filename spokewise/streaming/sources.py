@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from spokewise.schemas import RAW_SCHEMAS
 
@@ -13,7 +14,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     The schema is fixed, never inferred; a glob with an explicit base path
     accepts both a single file and a folder that new files land in.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS.get(name) or _dump_schema()).option(
+    reader = spark.readStream.schema(RAW_SCHEMAS.get(name) or dump_schema()).option(
         "basePath", root.rstrip("/")
     )
     if max_files_per_trigger:
@@ -21,9 +22,8 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
-def _dump_schema():
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
+def dump_schema() -> StructType:
+    """Schema of the dump text table: one row per line of a dump file."""
     return StructType(
         [
             StructField("id", LongType()),
