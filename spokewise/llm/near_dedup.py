@@ -203,7 +203,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    components = connected_components(linked.unionByName(_confirm(second, sets, percent)))
+    components = connected_components(linked.unionByName(stored(_confirm(second, sets, percent), "more-links")))
 
     same = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     same = same.join(components, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
