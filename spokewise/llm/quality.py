@@ -93,7 +93,8 @@ class QualityModel:
     def __init__(self, views: list[np.ndarray], labels: np.ndarray):
         """``views``: a feature matrix each; ``labels``: 1, 0, or -1 for unlabelled rows."""
         known = np.flatnonzero(labels >= 0)
-        aside, learned = known[::4], np.setdiff1d(known, known[::4])
+        aside = np.concatenate([known[labels[known] == x][::4] for x in (0, 1)])
+        learned = np.setdiff1d(known, aside)
         unlabelled = np.flatnonzero(labels < 0)
         named: list[dict[int, int]] = [{}, {}]  # what each view is taught by the other
         for turn in range(ROUNDS + 1):

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from spokewise.llm.arrow_words import NOT_BLANK, cut_words, text_buffer
+from spokewise.llm.arrow_words import NOT_BLANK, cut_words
 
 #: Words whose ids an encoder remembers before it starts afresh; about 40 bytes each.
 REMEMBERED = 1_500_000
