@@ -1,11 +1,10 @@
 """Exact money arithmetic.
 
 Revenue is ``quantity × list_price × (1 − discount)`` on the order line, kept
-as an exact decimal with eight places.  The operands are narrowed before the
-multiplication so that the product fits ``decimal(37,8)`` and its sums fit
-``decimal(38,8)`` without Spark's precision-loss rounding; values beyond the
-narrowed ranges (a quantity of ten digits, a discount of 100 or more) raise
-under ANSI mode instead of silently losing digits.
+as an exact decimal with eight places.  Operands of ordinary size are narrowed
+so that Spark's decimal product needs no rounding; a line with a larger
+quantity or discount is multiplied in whole units of 1e-8 instead, so every
+result below 10^30 is exact.  Ratios are rounded once, by integer division.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from pyspark.sql.types import DecimalType
 QUANTITY = DecimalType(10, 0)
 PRICE = DecimalType(18, 4)
 DISCOUNT = DecimalType(6, 4)
-# Operand type for exact ratios: a quotient of two decimal(30,8) values keeps
-# at least eight places, so rounding it to two places rounds only once.
+REVENUE = DecimalType(38, 8)
+UNITS = DecimalType(22, 0)
 RATIO_OPERAND = DecimalType(30, 8)
 
 
@@ -32,23 +31,25 @@ def net_line_revenue(
     discount: str | Column = "discount",
 ) -> Column:
     """Exact net revenue of an order line; null when any input is null."""
-    return (
-        _col(quantity).cast(QUANTITY)
-        * _col(list_price).cast(PRICE)
-        * (F.lit(1) - _col(discount).cast(DISCOUNT))
-    )
+    q, p, d = _col(quantity), _col(list_price).cast(PRICE), _col(discount)
+    narrow = q.cast(QUANTITY) * p * (F.lit(1) - d.cast(DISCOUNT))
+    units = q.cast(DecimalType(19, 0)) * (p * 10_000).cast(UNITS) * ((F.lit(1) - d.cast(PRICE)) * 10_000).cast(UNITS)
+    wide = F.concat(units.cast("string"), F.lit("E-8"))
+    ordinary = q.between(-9_999_999_999, 9_999_999_999) & d.between(-99, 99)
+    return F.when(ordinary, narrow.cast(REVENUE)).otherwise(wide.cast(REVENUE))
 
 
-def exact_ratio(numerator: str | Column, denominator: str | Column, factor: int = 1) -> Column:
-    """``factor × numerator ÷ denominator`` as an exact decimal; null on a zero or null divisor.
+def rounded_ratio(numerator: str | Column, denominator: str | Column, factor: int = 1) -> Column:
+    """``factor × numerator ÷ denominator``, rounded once to two places, half away from zero.
 
-    The factor is applied before dividing so that a percentage is not rounded
-    twice.
+    Null on a zero or null divisor.  The hundredths are found by integer
+    division of twice the scaled numerator plus the divisor.
     """
-    num = _col(numerator).cast(RATIO_OPERAND)
-    if factor != 1:
-        num = (num * F.lit(factor)).cast(RATIO_OPERAND)
-    return F.try_divide(num, _col(denominator).cast(RATIO_OPERAND))
+    num, den = _col(numerator).cast(RATIO_OPERAND), _col(denominator).cast(RATIO_OPERAND)
+    sign = F.signum(num).cast("int") * F.signum(den).cast("int")
+    twice = F.abs(num) * F.lit(200 * factor) + F.abs(den)
+    hundredths = F.call_function("div", twice, F.nullif(F.abs(den) * 2, F.lit(0)))
+    return (hundredths * sign).cast(DecimalType(20, 0)) * F.lit("0.01").cast(DecimalType(2, 2))
 
 
 def round2(c: str | Column) -> Column:
@@ -63,4 +64,4 @@ def as_double(c: str | Column) -> Column:
 def mean_of(values: str | Column) -> Column:
     """Exact mean of the non-null values of an integer column (null when there are none)."""
     v = _col(values)
-    return exact_ratio(F.sum(v), F.count(v))
+    return rounded_ratio(F.sum(v), F.count(v))

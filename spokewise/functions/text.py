@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from spokewise.operators.joins import broadcast_if_small
 
 CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
 
@@ -44,7 +43,7 @@ def relabel(df: DataFrame, column: str, labels: DataFrame | None = None, source:
     """
     if labels is None:
         labels = spelling_labels(source if source is not None else df, column)
-    m = broadcast_if_small(
+    m = (
         labels.select(F.col("spelling").alias("__spelling"), F.col("label").alias("__label"))
     )
     joined = df.join(m, df[column] == m["__spelling"], "left")

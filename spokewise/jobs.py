@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from spokewise.operators import cleaning, hierarchy, quality
 from spokewise.operators.merge import merge_batch, read_keyed
-from spokewise.plans import approx, catalog, customers, facts, operations, pipeline, products, reference_sql, sales
-from spokewise.functions.money import exact_ratio, round2
+from spokewise.plans import approx, catalog, customers, facts, operations, pipeline, products, sales
+from spokewise.functions.money import rounded_ratio, round2
 from spokewise.schemas import CLEAN_SCHEMAS, Tables
 from spokewise.session import output_root
 from spokewise.sources.dump import ingest_dump_table
@@ -351,7 +351,7 @@ def _merge_whole_table(spark, root, table: str, key: str, cleaner) -> DataFrame:
         report = merge_batch(rows, target, key)
         log.info("%s merge into %s: %d rows merged, %d skipped for a null %s",
                  attempt, table, report["merged"], report["skipped"], key)
-    return read_keyed(spark, target)
+    return read_keyed(spark, target, key)
 
 
 def merge_customers_by_key(spark, root):
@@ -408,7 +408,7 @@ def streaming_customer_retention(spark, root):
         F.col("total").alias("total_customers"),
         F.when(F.col("total") > 0, F.col("one_time")).alias("one_time_customers"),
         F.when(F.col("total") > 0, F.col("repeat")).alias("repeat_customers"),
-        round2(exact_ratio(F.when(F.col("total") > 0, F.col("repeat")), "total", 100)).alias("retention_rate_pct"),
+        round2(rounded_ratio(F.when(F.col("total") > 0, F.col("repeat")), "total", 100)).alias("retention_rate_pct"),
     )
 
 
@@ -443,10 +443,10 @@ def streaming_monthly_revenue(spark, root):
 
 
 def streaming_revenue_by_state(spark, root):
-    g = _view(spark, root, "revenue_by_state", views.STATE_CUSTOMER)
+    g = _view(spark, root, "revenue_by_state", views.STATE_ORDER)
     per_state = g.groupBy("state").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.sum("present").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("order_key").alias("orders"),
         F.sum("rev").alias("rev"),
         F.sum("nn").alias("nn"),
     )
@@ -456,7 +456,7 @@ def streaming_revenue_by_state(spark, root):
         F.col("customers").cast("long"),
         F.col("orders").cast("long"),
         round2(net).alias("net_revenue"),
-        round2(exact_ratio(net, "customers")).alias("revenue_per_customer"),
+        round2(rounded_ratio(net, "customers")).alias("revenue_per_customer"),
     )
 
 
@@ -487,66 +487,3 @@ def streaming_stock_risk(spark, root, days: int = 90):
             .agg(F.sum(F.when(F.col("units_nn") > 0, F.col("units"))).cast("long").alias(column))
         )
     return operations.stock_risk_from_demand(fixed, demand, days)
-
-
-# --- plain-SQL restatements of the storing jobs' results (DuckDB dialect) ---------------------
-
-def _counts_sql(parts: dict[str, str], name_column: str) -> str:
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS {name_column}, count(*) AS row_count FROM ({statement}) q"
-        for name, statement in parts.items()
-    )
-
-
-LOAD_RAW_TABLES_SQL = _counts_sql({n: f"SELECT * FROM {n}" for n in CLEAN_SCHEMAS if n != "order_status_lookup"}, "table_name")
-
-CLEAN_TABLES_SQL = _counts_sql(
-    {**{n: f"SELECT * FROM {n}" for n in CLEAN_SCHEMAS if n != "order_status_lookup"},
-     "order_status_lookup": "SELECT * FROM (VALUES (1), (2), (3), (4)) t(x)"},
-    "table_name",
-)
-
-
-def _analysis_statements() -> dict[str, str]:
-    return {
-        "monthly_revenue_trend": sales.MONTHLY_REVENUE_TREND_SQL,
-        "category_performance": sales.CATEGORY_PERFORMANCE_SQL,
-        "product_velocity": products.PRODUCT_VELOCITY_SQL,
-        "customer_rfm": customers.CUSTOMER_RFM_SQL,
-        "customer_retention_summary": customers.CUSTOMER_RETENTION_SUMMARY_SQL,
-        "discount_effectiveness": sales.DISCOUNT_EFFECTIVENESS_SQL,
-        "store_staff_performance": operations.STORE_STAFF_PERFORMANCE_SQL,
-        "order_fulfillment": operations.ORDER_FULFILLMENT_SQL,
-        "order_status_funnel": operations.ORDER_STATUS_FUNNEL_SQL,
-        "stock_risk": operations.STOCK_RISK_SQL,
-        "top_bottom_products": products.TOP_BOTTOM_PRODUCTS_SQL,
-        "revenue_by_state": customers.REVENUE_BY_STATE_SQL,
-    }
-
-
-REFRESH_ANALYTICS_SQL = _counts_sql(_analysis_statements(), "analysis_name")
-REGISTER_VIEWS_SQL = _counts_sql({"vw_" + k: v for k, v in _analysis_statements().items()}, "view_name")
-
-WRITE_MONTHLY_LINE_FACTS_SQL = (
-    "SELECT strftime(order_date, '%Y-%m-01') AS month_start, count(*) AS row_count FROM ("
-    + facts.ORDER_LINE_FACTS_SQL
-    + ") q GROUP BY 1"
-)
-
-
-def _latest_per_key_sql(clean_cte: str, key: str, columns: list[str]) -> str:
-    return reference_sql.CLEAN_CTES + f"""
-SELECT {', '.join(columns)}
-FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY id DESC) AS rn
-      FROM {clean_cte} WHERE {key} IS NOT NULL) q
-WHERE rn = 1"""
-
-
-MERGE_CUSTOMERS_BY_KEY_SQL = _latest_per_key_sql(
-    "c_customers", "customer_id",
-    ["customer_id"] + [c for c in CLEAN_SCHEMAS["customers"].fieldNames() if c != "customer_id"],
-)
-MERGE_ORDERS_BY_KEY_SQL = _latest_per_key_sql(
-    "c_orders", "order_id",
-    ["order_id"] + [c for c in CLEAN_SCHEMAS["store_orders"].fieldNames() if c != "order_id"],
-)

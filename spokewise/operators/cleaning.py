@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from spokewise.functions.text import CASE_ACCENT_INSENSITIVE
-from spokewise.plans import reference_sql as sql
 from spokewise.schemas import ORDER_STATUSES, STATUS_LOOKUP_SCHEMA, Tables
 
 SENTINEL = "NULL"
@@ -180,31 +179,3 @@ def assert_cleanable(raw: Tables) -> None:
         bad = part.first()["bad"]
         if bad:
             raise MalformedValue(f"{bad} malformed values; nothing was written")
-
-
-
-_CUSTOMER_COLUMNS = "id, customer_id, {first}, {last}, {phone}, email, {street}, {city}, state, zip_code"
-
-CLEAN_CUSTOMERS_SQL = sql.CLEAN_CTES + "\nSELECT * FROM c_customers"
-CLEAN_STAFFS_SQL = sql.CLEAN_CTES + "\nSELECT * FROM c_staffs"
-CLEAN_STORE_ORDERS_SQL = sql.CLEAN_CTES + "\nSELECT * FROM c_orders"
-CLEAN_PRODUCTS_SQL = sql.CLEAN_CTES + "\nSELECT * FROM c_products"
-CLEAN_STORES_SQL = sql.CLEAN_CTES + "\nSELECT * FROM c_stores"
-TRIM_COLUMNS_SQL = "SELECT " + _CUSTOMER_COLUMNS.format(
-    first="trim(first_name, ' ') AS first_name",
-    last="trim(last_name, ' ') AS last_name",
-    phone="phone",
-    street="trim(street, ' ') AS street",
-    city="trim(city, ' ') AS city",
-) + " FROM customers"
-NULLIFY_SENTINEL_SQL = "SELECT " + _CUSTOMER_COLUMNS.format(
-    first="first_name",
-    last="last_name",
-    phone="CASE WHEN lower(strip_accents(phone)) = 'null' THEN NULL ELSE phone END AS phone",
-    street="street",
-    city="city",
-) + " FROM customers"
-RETYPE_MANAGER_ID_SQL = """SELECT id, staff_id, first_name, last_name, email, phone, active, store_id,
-       CASE WHEN lower(strip_accents(manager_id)) = 'null' THEN NULL ELSE CAST(manager_id AS BIGINT) END AS manager_id
-FROM staffs"""
-RETYPE_SHIPPED_DATE_SQL = CLEAN_STORE_ORDERS_SQL

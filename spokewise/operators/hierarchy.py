@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.money import exact_ratio, round2
-from spokewise.plans import reference_sql as sql
+from spokewise.functions.money import rounded_ratio, round2
 from spokewise.plans.measures import REVENUE, fulfillment_status, order_totals
 from spokewise.schemas import Tables
 from spokewise.session import checkpoint_dir
@@ -84,27 +83,6 @@ def staff_management_chain(t: Tables) -> DataFrame:
     )
 
 
-WALK_SQL = """
-mgr AS (SELECT staff_id, min(manager_id) AS manager_id FROM c_staffs WHERE staff_id IS NOT NULL GROUP BY 1),
-walk(staff_id, path, nxt) AS (
-  SELECT staff_id, [staff_id], manager_id FROM mgr
-  UNION ALL
-  SELECT w.staff_id, list_append(w.path, m.staff_id), m.manager_id
-  FROM walk w JOIN mgr m ON m.staff_id = w.nxt
-  WHERE NOT list_contains(w.path, m.staff_id)),
-longest AS (
-  SELECT staff_id, path, nxt
-  FROM (SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY len(path) DESC) AS rn FROM walk)
-  WHERE rn = 1)"""
-
-STAFF_MANAGEMENT_CHAIN_SQL = sql.CLEAN_CTES + "," + WALK_SQL + """
-SELECT l.staff_id, CAST(len(l.path) - 1 AS INTEGER) AS depth, l.path[-1] AS top_id,
-       array_to_string(l.path, '>') AS chain,
-       (l.nxt IS NOT NULL AND m.staff_id IS NULL) AS broken_link,
-       (l.nxt IS NOT NULL AND m.staff_id IS NOT NULL) AS in_cycle
-FROM longest l LEFT JOIN mgr m ON m.staff_id = l.nxt"""
-
-
 def reporting_pairs(staffs: DataFrame) -> DataFrame:
     """``(manager_id, report_id)`` for every staff id reaching a manager by walking up (self excluded)."""
     walks = management_walks(staffs)
@@ -131,17 +109,6 @@ def staff_direct_reports(t: Tables) -> DataFrame:
     )
 
 
-STAFF_DIRECT_REPORTS_SQL = sql.CLEAN_CTES + "," + WALK_SQL + """,
-pairs AS (SELECT DISTINCT p.manager_id, l.staff_id AS report_id
-          FROM longest l, unnest(l.path[2:]) AS p(manager_id)),
-direct AS (SELECT m.manager_id, count(DISTINCT m.staff_id) AS direct_reports
-           FROM mgr m JOIN mgr s ON s.staff_id = m.manager_id
-           WHERE m.manager_id <> m.staff_id GROUP BY 1)
-SELECT d.manager_id AS staff_id, d.direct_reports,
-       CAST(coalesce((SELECT count(*) FROM pairs p WHERE p.manager_id = d.manager_id), 0) AS BIGINT) AS all_reports
-FROM direct d"""
-
-
 def team_revenue_rollup(t: Tables) -> DataFrame:
     """Own sales revenue and whole-team revenue (everyone reaching the person) per staff id."""
     edges = managers(t.staffs)
@@ -168,18 +135,6 @@ def team_revenue_rollup(t: Tables) -> DataFrame:
     )
 
 
-TEAM_REVENUE_ROLLUP_SQL = sql.CLEAN_CTES + "," + WALK_SQL + """,
-own AS (SELECT o.staff_id, sum(i.rev) AS own FROM c_orders o JOIN c_items i ON i.order_id = o.order_id GROUP BY 1),
-people AS (SELECT m.staff_id, coalesce(own.own, 0) AS own FROM mgr m LEFT JOIN own USING (staff_id)),
-members AS (SELECT DISTINCT p.manager_id, l.staff_id AS report_id
-            FROM longest l, unnest(l.path) AS p(manager_id))
-SELECT pe.staff_id, count(*) AS team_size, CAST(ROUND(any_value(pe.own), 2) AS DOUBLE) AS own_revenue,
-       CAST(ROUND(sum(pm.own), 2) AS DOUBLE) AS team_revenue
-FROM people pe JOIN members mb ON mb.manager_id = pe.staff_id
-JOIN people pm ON pm.staff_id = mb.report_id
-GROUP BY pe.staff_id"""
-
-
 def manager_team_fulfillment(t: Tables) -> DataFrame:
     """On-time, late and unshipped orders of each staff member's whole team, and the late share.
 
@@ -214,24 +169,5 @@ def manager_team_fulfillment(t: Tables) -> DataFrame:
         "on_time",
         "late",
         "not_shipped",
-        round2(exact_ratio("late", F.col("on_time") + F.col("late"), 100)).alias("late_pct"),
+        round2(rounded_ratio("late", F.col("on_time") + F.col("late"), 100)).alias("late_pct"),
     )
-
-
-MANAGER_TEAM_FULFILLMENT_SQL = sql.CLEAN_CTES + "," + WALK_SQL + f""",
-members AS (SELECT DISTINCT p.manager_id, l.staff_id AS report_id
-            FROM longest l, unnest(l.path) AS p(manager_id)),
-ful AS (
-  SELECT o.staff_id,
-         CASE WHEN o.shipped_date IS NULL THEN 'Not Shipped'
-              WHEN CAST(o.shipped_date AS TIMESTAMP) > o.required_date THEN 'Late' ELSE 'On Time' END AS st
-  FROM c_orders o JOIN c_stores s ON s.store_id = o.store_id JOIN c_status x ON x.status_id = o.order_status),
-g AS (
-  SELECT m.manager_id AS staff_id, count(DISTINCT m.report_id) AS team_size,
-         count(f.st) FILTER (WHERE f.st = 'On Time') AS on_time,
-         count(f.st) FILTER (WHERE f.st = 'Late') AS late,
-         count(f.st) FILTER (WHERE f.st = 'Not Shipped') AS not_shipped
-  FROM members m LEFT JOIN ful f ON f.staff_id = m.report_id
-  GROUP BY 1)
-SELECT staff_id, team_size, on_time, late, not_shipped, {sql.ratio2('late', 'on_time + late', 100)} AS late_pct
-FROM g"""

@@ -1,23 +1,17 @@
 """Upserts into a keyed table: the row with the largest ``id`` wins for each key.
 
-The keyed table is stored in hash buckets of its key.  Merging a batch
-rewrites only the buckets the batch touches (dynamic partition overwrite),
-so the cost of a batch follows the batch, not the whole table.  The merge is
-idempotent and independent of batch order and split, because "largest id
-wins" is associative and commutative; re-applying a batch after a stop
-changes nothing.
+A batch is reduced to one row per key and appended; stored rows are never
+rewritten, so a batch costs what it holds, however large the table is, and a
+stop while writing loses nothing: files of a failed append stay invisible.
+Readers pick the newest row of each key.  That choice doesn't depend on the
+order or the split of batches, and a batch applied again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.session import checkpoint_dir
-from spokewise.sources.sinks import overwrite_partitions
-
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
 
 
 def latest_per_key(df: DataFrame, key: str, version: str = "id") -> DataFrame:
@@ -31,39 +25,24 @@ def latest_per_key(df: DataFrame, key: str, version: str = "id") -> DataFrame:
     return latest.select(key, *[F.col("__row")[c].alias(c) for c in others]).select(*df.columns)
 
 
-def merge_batch(
-    batch: DataFrame,
-    target: str,
-    key: str,
-    version: str = "id",
-    buckets: int = DEFAULT_BUCKETS,
-) -> dict[str, int]:
+def merge_batch(batch: DataFrame, target: str, key: str, version: str = "id") -> dict[str, int]:
     """Upsert ``batch`` into the keyed table at ``target``; returns merged and skipped row counts.
 
-    Rows with a null key are skipped (and counted).  Only the touched
-    buckets are read back, merged and rewritten; the merged buckets are
-    checkpointed first so the target is never overwritten while it is read.
+    Rows with a null key are skipped (and counted).
     """
-    spark = batch.sparkSession
-    checkpoint_dir(spark)
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    skipped = batch.where(F.col(key).isNull()).count()
-    incoming = batch.where(F.col(key).isNotNull()).withColumn(BUCKET, bucket)
-    touched = sorted(r[BUCKET] for r in incoming.select(BUCKET).distinct().collect())
-    if not touched:
-        return {"merged": 0, "skipped": skipped}
-    try:
-        existing = spark.read.schema(incoming.schema).parquet(target).where(F.col(BUCKET).isin(touched))
-        combined = existing.unionByName(incoming)
-    except Exception as err:  # the keyed table does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        combined = incoming
-    merged = latest_per_key(combined, key, version).checkpoint(eager=True)
-    overwrite_partitions(merged, target, [BUCKET])
-    return {"merged": incoming.count(), "skipped": skipped}
+    counts = batch.agg(F.count(key).alias("merged"), F.count_if(F.col(key).isNull()).alias("skipped")).first()
+    latest_per_key(batch.where(F.col(key).isNotNull()), key, version).write.mode("append").parquet(target)
+    return counts.asDict()
+
+
+def read_keyed(spark: SparkSession, target: str, key: str, version: str = "id") -> DataFrame:
+    """The keyed table: the newest stored row of each key."""
+    return latest_per_key(spark.read.parquet(target), key, version)
 
 
-def read_keyed(spark, target: str) -> DataFrame:
-    """The keyed table without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
+def compact(spark: SparkSession, source: str, target: str, key: str, version: str = "id") -> None:
+    """Write the keyed table at ``source`` to the new folder ``target`` with one row per key.
+
+    Point readers and later batches at ``target`` once this returns; ``source`` stays as it is.
+    """
+    read_keyed(spark, source, key, version).write.parquet(target)

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.cleaning import retype_manager_id
-from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.ranking import with_row_number
-from spokewise.plans import reference_sql as sql
 from spokewise.schemas import BUSINESS_KEYS, Tables
 
 
@@ -45,17 +43,6 @@ def key_violations(raw: Tables) -> DataFrame:
     return out
 
 
-KEY_VIOLATIONS_SQL = sql.CLEAN_CTES + "\n" + "\nUNION ALL\n".join(
-    f"""SELECT '{name}' AS table_name, key_text,
-       CASE WHEN max(has_null) = 1 THEN 'null key' ELSE 'repeated key' END AS violation,
-       count(*) AS row_count
-FROM (SELECT concat_ws('|', {', '.join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys)}) AS key_text,
-             CASE WHEN {' OR '.join(f'{k} IS NULL' for k in keys)} THEN 1 ELSE 0 END AS has_null
-      FROM {name}) k
-GROUP BY key_text HAVING max(has_null) = 1 OR count(*) > 1"""
-    for name, keys in BUSINESS_KEYS.items()
-)
-
 # Every relation the analyses join on: (child table, child column, parent table, parent column).
 RELATIONS: tuple[tuple[str, str, str, str], ...] = (
     ("order_items", "order_id", "store_orders", "order_id"),
@@ -101,15 +88,6 @@ def orphan_references(raw: Tables) -> DataFrame:
     return out
 
 
-ORPHAN_REFERENCES_SQL = sql.CLEAN_CTES + "\n" + "\nUNION ALL\n".join(
-    f"""SELECT '{child}.{column}' AS relation, count(*) AS checked_rows,
-       count(*) FILTER (WHERE ch.{column} IS NULL) AS null_rows,
-       count(*) FILTER (WHERE ch.{column} IS NOT NULL AND NOT EXISTS
-         (SELECT 1 FROM {'c_staffs' if parent == 'staffs' else parent} pa WHERE pa.{parent_column} = ch.{column})) AS orphan_rows
-FROM {'c_staffs' if child == 'staffs' else child} ch"""
-    for child, column, parent, parent_column in RELATIONS
-)
-
 QUARANTINE_REASONS = ("null key", "unknown order", "unknown product", "repeated line", "bad value")
 
 
@@ -156,20 +134,6 @@ def quarantined_lines(raw: Tables) -> DataFrame:
     return classify_order_lines(raw).where(F.col("reason").isNotNull()).select("id", "order_id", "item_id", "reason")
 
 
-QUARANTINED_LINES_SQL = sql.CLEAN_CTES + """,
-cl AS (
-  SELECT i.*,
-    CASE WHEN i.order_id IS NULL OR i.item_id IS NULL OR i.product_id IS NULL THEN 'null key'
-         WHEN NOT EXISTS (SELECT 1 FROM store_orders o WHERE o.order_id = i.order_id) THEN 'unknown order'
-         WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id) THEN 'unknown product'
-         WHEN i.id > min(i.id) OVER (PARTITION BY i.order_id, i.item_id) THEN 'repeated line'
-         WHEN i.quantity IS NULL OR i.list_price IS NULL OR i.discount IS NULL OR i.quantity < 1
-              OR i.list_price < 0 OR i.discount < 0 OR i.discount > 1 THEN 'bad value'
-    END AS reason
-  FROM order_items i)
-SELECT id, order_id, item_id, reason FROM cl WHERE reason IS NOT NULL"""
-
-
 def add_surrogate_key(order_items: DataFrame) -> DataFrame:
     """Every line with a dense ``row_id`` from 1 in (order_id, item_id, id) order, nulls first.
 
@@ -181,12 +145,6 @@ def add_surrogate_key(order_items: DataFrame) -> DataFrame:
     return numbered.select("row_id", *order_items.columns)
 
 
-ADD_SURROGATE_KEY_SQL = sql.CLEAN_CTES + """
-SELECT row_number() OVER (ORDER BY order_id ASC NULLS FIRST, item_id ASC NULLS FIRST, id ASC NULLS FIRST) AS row_id,
-       id, order_id, item_id, product_id, quantity, list_price, discount
-FROM order_items"""
-
-
 # Contact and address columns of a customer that every row of one customer id should agree on.
 PROFILE_FIELDS = ("first_name", "last_name", "phone", "email", "street", "city", "state", "zip_code")
 
@@ -206,7 +164,7 @@ def customer_profile_conflicts(customers: DataFrame) -> DataFrame:
     aggregation on the id alone, and only their rows are compared.
     """
     keyed = customers.where(F.col("customer_id").isNotNull())
-    repeated = broadcast_if_small(
+    repeated = (
         keyed.groupBy(F.col("customer_id").alias("__id")).count().where(F.col("count") > 1).select("__id")
     )
     candidates = keyed.join(repeated, keyed["customer_id"] == repeated["__id"], "left_semi")
@@ -227,15 +185,3 @@ def customer_profile_conflicts(customers: DataFrame) -> DataFrame:
         .where(F.size("conflicting_fields") > 0)
         .withColumn("field_count", F.size("conflicting_fields"))
     )
-
-
-CUSTOMER_PROFILE_CONFLICTS_SQL = sql.CLEAN_CTES + """,
-g AS (
-  SELECT customer_id, count(*) AS rows,
-         list_filter([""" + ",\n                      ".join(
-    f"CASE WHEN count(DISTINCT {f}) > 1 OR (count({f}) > 0 AND count({f}) < count(*)) THEN '{f}' END"
-    for f in PROFILE_FIELDS
-) + """], lambda x: x IS NOT NULL) AS conflicting_fields
-  FROM c_customers WHERE customer_id IS NOT NULL GROUP BY customer_id)
-SELECT customer_id, rows, conflicting_fields, CAST(len(conflicting_fields) AS INTEGER) AS field_count
-FROM g WHERE rows > 1 AND len(conflicting_fields) > 0"""

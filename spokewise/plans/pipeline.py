@@ -19,7 +19,7 @@ from spokewise.plans.facts import order_line_facts
 from spokewise.plans.measures import revenue_per_order
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, Tables
 from spokewise.sources.dump import dumped_tables, ingest_dump_table
-from spokewise.sources.sinks import overwrite_partitions, stored_counts, write_table
+from spokewise.sources.sinks import replace_table, stored_counts, write_table
 from spokewise.sources.tables import load_raw
 
 CLEANERS = {
@@ -100,14 +100,16 @@ def refresh_analytics(spark: SparkSession, root: str, out_root: str) -> DataFram
 
 
 def store_monthly_line_facts(t: Tables, path: str) -> DataFrame:
-    """Store the order-line fact split by order month, replacing only the months written.
+    """Store the order-line fact split by order month, replacing the whole table.
 
-    Month-bounded reads then prune to their partitions, and a monthly reload
-    rewrites one partition.  Returns the rows stored per month.
+    Month-bounded reads then prune to their partitions.  No month keeps rows
+    of an order that has since moved to another one.  Rows are dealt by month
+    before they are written, large months to several tasks, so a month has few
+    files.  Returns the rows stored per month.
     """
     spark = t.store_orders.sparkSession
     facts = order_line_facts(t).withColumn("month_start", month_start("order_date"))
-    overwrite_partitions(facts, path, ["month_start"])
+    write_table(facts.hint("rebalance", "month_start"), path, ["month_start"])
     stored = spark.read.schema(facts.schema).parquet(path)  # keeps month_start as text
     return stored.groupBy("month_start").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
 
@@ -129,6 +131,7 @@ def store_quarantine(raw: Tables, out_root: str) -> tuple[DataFrame, dict[str, i
     """Store accepted and quarantined order lines; returns the quarantined rows and both counts."""
     spark = raw.store_orders.sparkSession
     classified = classify_order_lines(raw)
+    classified = replace_table(classified, table_dir(out_root, "quality", "classified_order_items"))
     accepted_path = table_dir(out_root, "quality", "accepted_order_items")
     rejected_path = table_dir(out_root, "quality", "quarantined_order_items")
     write_table(classified.where(F.col("reason").isNull()).drop("reason"), accepted_path)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import month_start
-from spokewise.functions.money import as_double, exact_ratio, mean_of, round2, RATIO_OPERAND
+from spokewise.functions.money import as_double, rounded_ratio, mean_of, round2, RATIO_OPERAND
 from spokewise.functions.text import relabel
-from spokewise.plans import reference_sql as sql
 from spokewise.plans.measures import REVENUE, discount_band, order_totals, with_line_revenue
 from spokewise.schemas import Tables
 
@@ -34,31 +33,16 @@ def monthly_revenue_trend(t: Tables) -> DataFrame:
         "month_start",
         as_double("net").alias("net_revenue"),
         F.col("total_orders").cast("long"),
-        round2(exact_ratio("net", "total_orders")).alias("avg_order_value"),
+        round2(rounded_ratio("net", "total_orders")).alias("avg_order_value"),
         as_double("prev").alias("prev_month_revenue"),
         round2(
-            exact_ratio(
+            rounded_ratio(
                 F.col("net").cast(RATIO_OPERAND) - F.col("prev").cast(RATIO_OPERAND), "prev", 100
             )
         ).alias("mom_growth_pct"),
     )
 
 
-MONTHLY_REVENUE_TREND_SQL = sql.CLEAN_CTES + f""",
-monthly AS (
-  SELECT strftime(o.order_date, '%Y-%m-01') AS month_start, sum(i.rev) AS net,
-         count(DISTINCT o.order_id) AS total_orders
-  FROM c_orders o JOIN c_items i ON i.order_id = o.order_id
-  GROUP BY 1),
-lagged AS (
-  SELECT *, lag(net) OVER (ORDER BY month_start ASC NULLS FIRST) AS prev FROM monthly)
-SELECT month_start, CAST(net AS DOUBLE) AS net_revenue, CAST(total_orders AS BIGINT) AS total_orders,
-       {sql.ratio2('net', 'total_orders')} AS avg_order_value,
-       CAST(prev AS DOUBLE) AS prev_month_revenue,
-       {sql.ratio2('net - prev', 'prev', 100)} AS mom_growth_pct
-FROM lagged"""
-
-
 def _product_categories(t: Tables) -> DataFrame:
     """``product_id → category_name`` (category names merged by label); inner join."""
     categories = relabel(t.categories.select("category_id", "category_name"), "category_name")
@@ -97,32 +81,10 @@ def rank_and_share(g: DataFrame) -> DataFrame:
         F.col("units_sold").cast("long"),
         round2("net").alias("net_revenue"),
         F.rank().over(Window.orderBy(F.col("net").desc_nulls_last())).alias("revenue_rank"),
-        round2(exact_ratio("net", F.sum("net").over(everything), 100)).alias("pct_of_total_revenue"),
+        round2(rounded_ratio("net", F.sum("net").over(everything), 100)).alias("pct_of_total_revenue"),
     )
 
 
-CATEGORY_LINES_SQL = """
-cat_lines AS (
-  SELECT i.*, o.order_date, lc.label AS category_name
-  FROM c_items i JOIN c_orders o ON o.order_id = i.order_id
-  JOIN c_products p ON p.product_id = i.product_id
-  JOIN categories c ON c.category_id = p.category_id
-  LEFT JOIN lab_category lc ON lc.spelling = c.category_name)"""
-
-CATEGORY_PERFORMANCE_SQL = sql.CLEAN_CTES + "," + CATEGORY_LINES_SQL + f""",
-g AS (
-  SELECT category_name, count(DISTINCT order_id) AS orders_count, sum(quantity) AS units_sold,
-         sum(rev) AS net
-  FROM cat_lines GROUP BY 1),
-w AS (SELECT *, sum(net) OVER () AS total,
-             rank() OVER (ORDER BY net DESC NULLS LAST) AS revenue_rank FROM g)
-SELECT category_name, CAST(orders_count AS BIGINT) AS orders_count,
-       CAST(units_sold AS BIGINT) AS units_sold, {sql.round2('net')} AS net_revenue,
-       CAST(revenue_rank AS INTEGER) AS revenue_rank,
-       {sql.ratio2('net', 'total', 100)} AS pct_of_total_revenue
-FROM w"""
-
-
 def _band_measures(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("line_items"),
@@ -141,28 +103,12 @@ def discount_effectiveness(t: Tables) -> DataFrame:
     return _band_measures(lines, "discount_band").orderBy("discount_band")
 
 
-DISCOUNT_EFFECTIVENESS_SQL = sql.CLEAN_CTES + f"""
-SELECT {sql.DISCOUNT_BAND} AS discount_band, count(*) AS line_items,
-       CAST(sum(quantity) AS BIGINT) AS total_units_sold,
-       {sql.ratio2('sum(quantity)', 'count(quantity)')} AS avg_units_per_order_line,
-       {sql.round2('sum(rev)')} AS net_revenue
-FROM c_items GROUP BY 1"""
-
-
 def discount_by_category(t: Tables) -> DataFrame:
     """Discount-band measures split by category, over the category analysis' joins."""
     lines = category_lines(t).withColumn("discount_band", discount_band())
     return _band_measures(lines, "category_name", "discount_band")
 
 
-DISCOUNT_BY_CATEGORY_SQL = sql.CLEAN_CTES + "," + CATEGORY_LINES_SQL + f"""
-SELECT category_name, {sql.DISCOUNT_BAND} AS discount_band, count(*) AS line_items,
-       CAST(sum(quantity) AS BIGINT) AS total_units_sold,
-       {sql.ratio2('sum(quantity)', 'count(quantity)')} AS avg_units_per_order_line,
-       {sql.round2('sum(rev)')} AS net_revenue
-FROM cat_lines GROUP BY 1, 2"""
-
-
 def monthly_category_revenue(t: Tables) -> DataFrame:
     """Orders, units and revenue per order month and category name."""
     lines = category_lines(t).withColumn("month_start", month_start("order_date"))
@@ -171,11 +117,3 @@ def monthly_category_revenue(t: Tables) -> DataFrame:
         F.sum("quantity").cast("long").alias("units"),
         round2(F.sum(REVENUE)).alias("net_revenue"),
     )
-
-
-MONTHLY_CATEGORY_REVENUE_SQL = sql.CLEAN_CTES + "," + CATEGORY_LINES_SQL + f"""
-SELECT strftime(order_date, '%Y-%m-01') AS month_start, category_name,
-       count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
-       {sql.round2('sum(rev)')} AS net_revenue
-FROM cat_lines
-GROUP BY 1, 2"""

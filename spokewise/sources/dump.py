@@ -25,8 +25,9 @@ from spokewise.schemas import RAW_SCHEMAS
 INSERT_PATTERN = r"^INSERT INTO `([^`]+)` VALUES "
 # One value tuple: parentheses around quoted strings (with escapes) or plain characters.
 TUPLE_PATTERN = r"\((?:'(?:[^'\\]|\\.)*+'|[^'()])*+\)"
-# One field of a tuple's inside: a quoted string or a bare token, after the start or a comma.
-FIELD_PATTERN = r"(?:^|,)('(?:[^'\\]|\\.)*+'|[^,']*+)"
+# One field of a tuple's inside, up to the next comma or the end: a quoted string, blanks around it
+# allowed, or a bare token.
+FIELD_PATTERN = r"(?:^|,)\s*+('(?:[^'\\]|\\.)*+'|[^,']*+)\s*+(?=,|$)"
 # A backslash escape: the escaped character stands for itself (\' \" \\).
 ESCAPE_PATTERN = r"(?s)\\(.)"
 
@@ -36,20 +37,25 @@ def insert_tuples(lines: DataFrame, table: str | None = None) -> DataFrame:
     stmt = lines.where(F.col("line").rlike(INSERT_PATTERN))
     if table is not None:
         stmt = stmt.where(F.col("line").startswith(f"INSERT INTO `{table}` VALUES "))
-    tuples = stmt.select(
+    rest = F.regexp_replace(F.regexp_replace("line", INSERT_PATTERN, ""), TUPLE_PATTERN, "")
+    whole = F.when(rest.rlike(r"^[\s,]*;?\s*$"), F.col("line")).otherwise(
+        F.raise_error(F.concat(F.lit("text between or after value tuples: "), F.substring(rest, 1, 80)))
+    )
+    tuples = stmt.withColumn("line", whole).select(
         F.regexp_extract("line", INSERT_PATTERN, 1).alias("table_name"),
         F.explode(F.regexp_extract_all("line", F.lit(TUPLE_PATTERN), 0)).alias("tuple"),
     )
     inner = F.expr("substring(tuple, 2, length(tuple) - 2)")
-    return tuples.select(
-        "table_name", F.regexp_extract_all(inner, F.lit(FIELD_PATTERN), 1).alias("fields")
-    )
+    left = F.regexp_replace(inner, FIELD_PATTERN, "")
+    checked = F.when(left == "", inner).otherwise(F.raise_error(F.concat(F.lit("unreadable fields: "), F.substring(left, 1, 80))))
+    fields = F.regexp_extract_all(checked, F.lit(FIELD_PATTERN), 1)
+    return tuples.select("table_name", F.transform(fields, lambda x: F.when(x.startswith("'"), x).otherwise(F.trim(x))).alias("fields"))
 
 
 def field_value(field: Column, dtype) -> Column:
     """Type one field text: bare NULL is null, quoted text is unescaped, numbers are cast."""
     quoted = field.startswith("'")
-    unquoted = F.regexp_replace(F.substring(field, 2, 1_000_000_000), r"'$", "")
+    unquoted = F.regexp_replace(F.substr(field, F.lit(2)), r"'$", "")
     unescaped = F.regexp_replace(unquoted, ESCAPE_PATTERN, "$1")
     if isinstance(dtype, StringType):
         return F.when(quoted, unescaped).when(field == "NULL", F.lit(None)).otherwise(field)

@@ -30,16 +30,6 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Iterable[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions of the table stay."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def stored_counts(spark: SparkSession, paths: dict[str, str], name_column: str = "table_name") -> DataFrame:
     """Rows stored under each named path, as a small table (one count job per table)."""
     rows = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]

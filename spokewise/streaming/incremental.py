@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators.cleaning import clean_store_orders, status_lookup
-from spokewise.plans import reference_sql as sql
 from spokewise.plans.measures import REVENUE, discount_band, fulfillment_status, with_line_revenue
 from spokewise.plans.pipeline import CLEANERS
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
@@ -72,7 +71,7 @@ def late_shipment_alerts(spark: SparkSession, root: str, stores: DataFrame, targ
     """Emit each order row as soon as it is known to be late; alerts are appended exactly once."""
     orders = clean_store_orders(table_stream(spark, root, "store_orders"))
     alerts = (
-        orders.join(F.broadcast(stores.select("store_id", "store_name")), "store_id")
+        orders.join(stores.select("store_id", "store_name"), "store_id")
         .join(F.broadcast(status_lookup(spark)), F.col("order_status") == F.col("status_id"))
         .where(fulfillment_status(F.col("shipped_date"), F.col("required_date")) == "Late")
         .select(
@@ -114,30 +113,3 @@ def running_discount_bands(spark: SparkSession, root: str, target: str, checkpoi
     return spark.read.parquet(target).select(
         "discount_band", "line_items", F.col("total_units_sold").cast("long"), round2(REVENUE).alias("net_revenue")
     )
-
-
-
-ORDER_STATUS_COUNTS_SQL = sql.CLEAN_CTES + """
-SELECT o.order_status, st.status_name, count(*) AS order_count
-FROM store_orders o LEFT JOIN c_status st ON st.status_id = o.order_status
-GROUP BY 1, 2"""
-
-DISCOUNT_BANDS_SQL = sql.CLEAN_CTES + """
-SELECT CASE WHEN discount = 0 THEN 'No Discount' WHEN discount <= 0.10 THEN 'Low (1-10%)'
-            WHEN discount <= 0.20 THEN 'Medium (11-20%)' ELSE 'High (20%+)' END AS discount_band,
-       count(*) AS line_items, CAST(sum(quantity) AS BIGINT) AS total_units_sold,
-       CAST(ROUND(sum(rev), 2) AS DOUBLE) AS net_revenue
-FROM c_items GROUP BY 1"""
-
-LATE_SHIPMENT_ALERTS_SQL = sql.CLEAN_CTES + """
-SELECT s.store_name, o.order_id, st.status_name, o.required_date, o.shipped_date,
-       CAST(date_diff('day', CAST(o.required_date AS DATE), o.shipped_date) AS INTEGER) AS days_late
-FROM c_orders o JOIN c_stores s ON s.store_id = o.store_id JOIN c_status st ON st.status_id = o.order_status
-WHERE o.shipped_date IS NOT NULL AND CAST(o.shipped_date AS TIMESTAMP) > o.required_date"""
-
-MONTHLY_REVENUE_SQL = sql.CLEAN_CTES + """
-SELECT strftime(o.order_date, '%Y-%m-01') AS month_start, CAST(sum(i.rev) AS DOUBLE) AS net_revenue,
-       count(DISTINCT o.order_id) AS total_orders
-FROM c_orders o JOIN c_items i ON i.order_id = o.order_id GROUP BY 1"""
-
-CLEAN_LINES_SQL = "SELECT * FROM order_items"

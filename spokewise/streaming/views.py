@@ -32,7 +32,6 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from spokewise.functions.dates import month_start
 from spokewise.functions.text import relabel
 from spokewise.operators.cleaning import clean_store_orders
-from spokewise.operators.joins import broadcast_if_small
 from spokewise.plans.measures import REVENUE, with_line_revenue
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, Tables
 from spokewise.streaming.sources import table_stream
@@ -163,7 +162,7 @@ def maintain(
             .withColumn(BUCKET, _bucket("order_id", buckets))
         )
         touched_buckets = sorted(r[BUCKET] for r in touched.select(BUCKET).distinct().collect())
-        touched_ids = broadcast_if_small(touched.select("order_id"))
+        touched_ids = touched.select("order_id")
         if touched_buckets:
             o = read_state(orders_path, "store_orders", touched_buckets).join(touched_ids, "order_id", "leftsemi")
             l = read_state(lines_path, "order_items", touched_buckets).join(touched_ids, "order_id", "leftsemi")
@@ -281,13 +280,14 @@ def _latest(spark: SparkSession, results_path: str, below: int | None = None) ->
 
 def _category_of_line(lines: DataFrame, fixed: Tables) -> DataFrame:
     categories = relabel(fixed.categories.select("category_id", "category_name"), "category_name")
-    dims = broadcast_if_small(fixed.products.select("product_id", "category_id").join(categories, "category_id"))
+    dims = fixed.products.select("product_id", "category_id").join(categories, "category_id")
     return lines.join(dims, "product_id")
 
 
 def _state_and_customer(orders: DataFrame, fixed: Tables) -> DataFrame:
     states = relabel(fixed.customers.select("customer_id", "state"), "state")
-    return orders.select("order_id", "customer_id").join(states, "customer_id")
+    orders = orders.select("order_id", F.col("order_id").alias("order_key"), "customer_id")
+    return orders.join(states, "customer_id")
 
 
 MONTHLY = OrderLineView(
@@ -303,8 +303,8 @@ CATEGORY = OrderLineView(
     line_groups=_category_of_line,
     line_group_names=("category_name",),
 )
-# Per (state, customer): distinct buyers per state are the groups with a joined order.
-STATE_CUSTOMER = OrderLineView(order_groups=_state_and_customer, order_group_names=("state", "customer_id"))
+# Per (state, customer, order), so that a state's buyers and orders can both be counted once.
+STATE_ORDER = OrderLineView(order_groups=_state_and_customer, order_group_names=("state", "customer_id", "order_key"))
 DAYS_PER_DEMAND_PART = 7
 
 
@@ -358,7 +358,7 @@ def maintain_retention(spark: SparkSession, root: str, work: str, checkpoint: st
         if previous is not None:
             parts.append(previous.select(*measures))
         if touched_buckets:
-            ids = broadcast_if_small(touched.select(F.col("customer_id").alias("__c")))
+            ids = touched.select(F.col("customer_id").alias("__c"))
             stored = spark.read.schema(schema).parquet(state_path).where(F.col(BUCKET).isin(touched_buckets))
             stored = stored.join(ids, stored["customer_id"].eqNullSafe(ids["__c"]), "leftsemi")
             parts.append(classes(stored))

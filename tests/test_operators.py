@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.hierarchy import staff_management_chain, staff_direct_reports
 from spokewise.operators.merge import merge_batch, read_keyed
-from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.ranking import with_dense_rank, with_ntile, with_row_number
 from spokewise.plans import customers, products
 from spokewise.sources.dump import ingest_dump_table
@@ -69,8 +68,8 @@ def test_merge_is_order_and_split_independent(spark, tmp_path):
         target = str(tmp_path / f"keyed{trial}")
         batches = [[rows[i] for i in order[:3]], [rows[i] for i in order[3:]]]
         for b in batches + batches[:1]:  # the first batch is applied twice
-            report = merge_batch(spark.createDataFrame(b, schema), target, "customer_id", buckets=4)
-        got = {tuple(r) for r in read_keyed(spark, target).select("id", "customer_id", "city").collect()}
+            report = merge_batch(spark.createDataFrame(b, schema), target, "customer_id")
+        got = {tuple(r) for r in read_keyed(spark, target, "customer_id").select("id", "customer_id", "city").collect()}
         assert got == expected
         assert report["skipped"] in (0, 1)
 
@@ -105,15 +104,3 @@ def test_plans_stay_in_the_jvm_and_parallel(clean_sf001):
 def test_revenue_join_moves_one_row_per_order(clean_sf001):
     plan = _plan(customers.revenue_by_state(clean_sf001))
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
-
-
-def _hinted(df):
-    return "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
-
-
-def test_broadcast_decision_is_taken_again_when_the_files_change(spark, tmp_path):
-    path = str(tmp_path / "side")
-    spark.range(5).write.parquet(path)
-    assert _hinted(broadcast_if_small(spark.read.parquet(path), max_rows=10))
-    spark.range(50).write.mode("overwrite").parquet(path)
-    assert not _hinted(broadcast_if_small(spark.read.parquet(path), max_rows=10))

@@ -76,16 +76,17 @@ def test_reruns_end_in_the_same_state(spark, copied_root):
     assert _sorted(jobs.replace_table(spark, copied_root)) == a == _sorted(load_raw(spark, copied_root).order_items)
 
 
-def test_monthly_facts_replace_only_rewritten_months(spark, copied_root, tmp_path):
+def test_monthly_facts_keep_no_month_that_an_order_has_left(spark, copied_root, tmp_path):
     t = cleaning.clean_tables(load_raw(spark, copied_root))
     path = str(tmp_path / "facts")
     full = {r["month_start"]: r["row_count"] for r in pipeline.store_monthly_line_facts(t, path).collect()}
-    one_month = sorted(m for m in full if m)[0]
-    only = t.with_tables(store_orders=t.store_orders.where(F.date_format("order_date", "yyyy-MM-01") == one_month))
-    again = {r["month_start"]: r["row_count"] for r in pipeline.store_monthly_line_facts(only, path).collect()}
-    assert again == full
-    stored = spark.read.schema(facts.order_line_facts(t).schema).parquet(path)
-    assert stored.count() == facts.order_line_facts(t).count()
+    first, second = sorted(m for m in full if m)[:2]
+    date = F.col("order_date")
+    later = F.when(F.date_format(date, "yyyy-MM-01") == first, date + F.expr("INTERVAL 1 MONTH")).otherwise(date)
+    moved = t.with_tables(store_orders=t.store_orders.withColumn("order_date", later))
+    again = {r["month_start"]: r["row_count"] for r in pipeline.store_monthly_line_facts(moved, path).collect()}
+    assert first not in again and again[second] == full[first] + full[second]
+    assert sum(again.values()) == facts.order_line_facts(t).count()
 
 
 def test_legacy_dump_loads_clean_tables(spark, copied_root):
