@@ -32,14 +32,23 @@ COUNTER_BITS = 20
 SHARD_COLUMNS = "part int, shard int, n_ids long, doc_ids array<long>, payload binary"
 
 
-def frequent_pairs(pairs: np.ndarray) -> np.ndarray:
-    """The most frequent values, most frequent first, found by hashed counters and then counted exactly."""
+def ranked_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent values, most frequent first; where they occur; and which of them is there.
+
+    Hashed counters leave out most rare values, and the rest is counted exactly.
+    """
     slot = (mix(pairs) >> np.uint64(64 - COUNTER_BITS)).astype(np.int32)
     counts = np.bincount(slot, minlength=1 << COUNTER_BITS)
-    least = max(LEAST_COUNT, np.partition(counts, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND])
-    values, exact = np.unique(pairs[(counts >= least)[slot]], return_counts=True)
+    filled = counts[counts >= LEAST_COUNT]
+    least = np.partition(filled, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND] if len(filled) > PAIRS_PER_ROUND else LEAST_COUNT
+    often = np.flatnonzero((counts >= least)[slot])
+    values, number, exact = np.unique(pairs[often], return_inverse=True, return_counts=True)
     order = np.argsort(-exact, kind="stable")[:PAIRS_PER_ROUND]
-    return values[order][exact[order] >= LEAST_COUNT]
+    order = order[exact[order] >= LEAST_COUNT]
+    rank = np.full(len(values), len(order))
+    rank[order] = np.arange(len(order))
+    chosen = rank[number] < len(order)
+    return values[order], often[chosen], rank[number][chosen]
 
 
 def compress(ids: np.ndarray, sizes: np.ndarray) -> bytes:
@@ -54,13 +63,11 @@ def compress(ids: np.ndarray, sizes: np.ndarray) -> bytes:
             break
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         inside = np.flatnonzero(~last[:-1])
-        chosen = frequent_pairs(pairs[inside]) if len(inside) else pairs[:0]
+        chosen, where, which = ranked_pairs(pairs[inside])
         if not len(chosen):
             break
-        order = np.argsort(chosen)
-        near = np.minimum(np.searchsorted(chosen[order], pairs), len(chosen) - 1)
-        rank = np.full(len(pairs) + 2, len(chosen), dtype=np.int64)
-        rank[1:-1] = np.where((chosen[order][near] == pairs) & ~last[:-1], order[near], len(chosen))
+        rank = np.full(len(pairs) + 2, len(chosen), dtype=np.int32)
+        rank[inside[where] + 1] = which
         at = np.flatnonzero((rank[1:-1] < rank[:-2]) & (rank[1:-1] <= rank[2:]))
         used, number = np.unique(rank[1:-1][at], return_inverse=True)
         new = np.stack([chosen[used] >> np.uint64(32), chosen[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -13,6 +15,19 @@ REMEMBERED = 1_500_000
 _encoders: dict[int, TextEncoder] = {}
 
 
+def word_ends(word: str) -> int:
+    """Vocabulary words that a word of Latin letters consists of: one, or two with a comma or full stop; else 0."""
+    if max(word) > "ÿ":
+        return 0
+    return 1 if word.isalpha() else 2 if word[-1] in ",." and word[:-1].isalpha() else 0
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of runs that begin at ``starts``, one run after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer of the ``tokenizers`` library.
 
@@ -25,6 +40,10 @@ class TextEncoder:
         self.by_word = self.ids(" a  b\n") == self.ids("a") + self.ids("b")
         special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values() if x.special]
         self.between = next((x for x in special if len(self.ids(x)) == 1), None)
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        self.word_end = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        if suffix and self.by_word:
+            self.word_end[[i for x, i in self.tokenizer.get_vocab().items() if x.endswith(suffix)]] = True
         self.forget()
 
     def ids(self, text: str) -> list[int]:
@@ -41,10 +60,29 @@ class TextEncoder:
         return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(x) for x in found], dtype=np.int64)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``encode_texts``, for many short texts: they are joined by a special token and cut there again."""
+        """Like ``encode_texts``, for words without blanks, which are joined to longer texts and cut apart again.
+
+        Words of Latin letters, perhaps with a comma or full stop, are joined by blanks where the
+        vocabulary marks word ends: one of the letters, one of the sign. Others are joined by a special token.
+        """
+        ends = np.array([word_ends(x) for x in words] if self.word_end.any() else [0] * len(words), dtype=np.int64)
+        plain, rest = np.flatnonzero(ends), np.flatnonzero(ends == 0)
+        ids, _ = self.encode_texts([" ".join(words[i] for i in plain[j : j + 100]) for j in range(0, len(plain), 100)])
+        closed = np.flatnonzero(self.word_end[ids])
+        if len(closed) != ends.sum():
+            return self.encode_marked(words)
+        sizes = np.zeros(len(words), dtype=np.int64)
+        sizes[plain] = np.diff(closed[np.cumsum(ends[plain]) - 1], prepend=-1)
+        more, sizes[rest] = self.encode_marked([words[i] for i in rest])
+        at = np.zeros(len(words), dtype=np.int64)
+        at[np.append(plain, rest)] = np.cumsum(sizes[np.append(plain, rest)]) - sizes[np.append(plain, rest)]
+        return np.append(ids, more)[spread(at, sizes)], sizes
+
+    def encode_marked(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode_texts``, for words joined by a special token."""
         if self.between is None or any(self.between in x for x in words):
             return self.encode_texts(words)
-        runs = [self.between.join(words[i : i + 1000]) for i in range(0, len(words), 1000)]
+        runs = [self.between.join(words[i : i + 100]) for i in range(0, len(words), 100)]
         ids, _ = self.encode_texts([run + self.between for run in runs])
         cuts = np.flatnonzero(ids == self.ids(self.between)[0])
         return np.delete(ids, cuts), np.diff(cuts, prepend=-1) - 1
@@ -69,9 +107,7 @@ class TextEncoder:
             self.learn([words.text(i).decode() for i in first[new]], distinct[new])
         place = np.searchsorted(self.known, distinct)[number]
         counts = self.size[place]
-        ends = np.cumsum(counts)
-        take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.at[place] - ends + counts, counts)
-        return self.store[take], np.diff(np.concatenate([[0], ends])[words.first])
+        return self.store[spread(self.at[place], counts)], np.diff(np.append(0, np.cumsum(counts))[words.first])
 
 
 def encoder(tokenizer_json: str) -> TextEncoder:
