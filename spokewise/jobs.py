@@ -119,6 +119,10 @@ def monthly_category_revenue(spark, root):
     return sales.monthly_category_revenue(clean(spark, root))
 
 
+def brand_price_bands(spark, root):
+    return facts.brand_price_bands(clean(spark, root))
+
+
 def category_brand_rollup(spark, root):
     return facts.category_brand_rollup(clean(spark, root))
 

@@ -69,6 +69,14 @@ def test_rollup_counts_a_line_once_for_each_row_of_its_product(spark):
     assert ("total", None, None, 1, 2, 200.0) in got
 
 
+def test_brand_price_bands(spark):
+    # Made-up prices on both sides of a band's edge, and none.
+    products = [(i, "P", 1, 1, 2020, p if p is None else D(p)) for i, p in enumerate(["499.9900", "500.0000", None], 1)]
+    lines = [line(1, pid=1), line(1, pid=2, disc="0.5"), line(9, pid=2, qty=None), line(1, pid=3, qty=2), line(1, pid=4)]
+    got = rows(facts.brand_price_bands(make_clean(spark, **BASE | {"products": products, "order_items": lines})))
+    assert got == {("Norvale", 0, 1, 1, 100.0), ("Norvale", 500, 2, 1, 50.0), ("Norvale", None, 1, 2, 200.0)}
+
+
 def test_order_and_customer_reports(shop):
     t = shop[1]
     by_month = {r["month_start"]: r for r in operations.store_monthly_revenue(t).collect()}
