@@ -7,9 +7,9 @@ in the XOR of two bitmaps shows how many samples differ, most precisely for very
 that pass are confirmed on their full sets.
 
 Large buckets are not expanded into all pairs. Every member is compared with its bucket's smallest
-document first; members that this links need no further comparison with each other, so the second
-pass only pairs members of different groups. A group of many near copies costs little more than one
-comparison for each copy.
+document first. The links of all buckets together make groups, and members of one group need no further
+comparison, so the second pass only pairs members of different groups. A group of many near copies costs
+little more than one comparison for each copy and bucket.
 
 The bands miss a pair of similarity 0.8 with probability 1e-7, the sketches with 1e-5.
 """
@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     linked = stored(_confirm(first, sets, percent), "links")
 
-    groups = linked.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group"))
+    groups = connected_components(linked).withColumnRenamed("component", "group")
     bands = signed.where("doc_id is not null").select(F.col("doc_id").alias("node"), F.transform("bands", lambda x: F.shiftright(x, 33).cast("int")).alias("bands"))
     placed = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     main = (
@@ -203,7 +203,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    components = connected_components(linked.unionByName(stored(_confirm(second, sets, percent), "more-links")))
+    more = stored(_confirm(second, sets, percent), "more-links")
+    components = connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("group").alias("b"))))
 
     same = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     same = same.join(components, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
