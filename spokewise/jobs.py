@@ -296,7 +296,8 @@ def replace_table(spark, root):
 
 
 def register_views(spark, root):
-    names = catalog.register_views(clean(spark, root))
+    pipeline.refresh_analytics(spark, root, _out(spark, root))
+    names = catalog.register_views(spark, pipeline.layer_dir(_out(spark, root), "analytics"))
     rows = [(v, spark.table(v).count()) for v in names]
     return spark.createDataFrame(rows, "view_name string, row_count bigint")
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.plans import customers, operations, products, sales
 from spokewise.schemas import Tables
+from spokewise.sources.tables import table_path
 
 # The twelve published analyses, in their usual reading order.
 ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
@@ -28,11 +29,15 @@ ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
 VIEW_PREFIX = "vw_"
 
 
-def register_views(t: Tables) -> list[str]:
-    """Publish every analysis as a temporary view named ``vw_<analysis>``; returns the names."""
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Publish the analyses stored as ``<folder>/<analysis>.parquet`` as catalog views ``vw_<analysis>``; returns the names.
+
+    A view reads its folder whenever it is queried, so it shows what the latest refresh stored. With a
+    persistent catalog the views outlive the session.
+    """
     names = []
-    for name, analysis in ANALYSES.items():
+    for name in ANALYSES:
         view = VIEW_PREFIX + name
-        analysis(t).createOrReplaceTempView(view)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{table_path(folder, name)}`")
         names.append(view)
     return names

@@ -20,7 +20,7 @@ from spokewise.plans.measures import revenue_per_order
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, Tables
 from spokewise.sources.dump import dumped_tables, ingest_dump_table
 from spokewise.sources.sinks import replace_table, stored_counts, write_table
-from spokewise.sources.tables import load_raw
+from spokewise.sources.tables import load_raw, table_path
 
 CLEANERS = {
     "customers": cleaning.clean_customers,
@@ -31,8 +31,13 @@ CLEANERS = {
 }
 
 
+def layer_dir(out_root: str, layer: str) -> str:
+    return f"{out_root.rstrip('/')}/{layer}"
+
+
 def table_dir(out_root: str, layer: str, name: str) -> str:
-    return f"{out_root.rstrip('/')}/{layer}/{name}"
+    """Where a table of a layer is stored; a stored layer can be read like a folder of raw tables."""
+    return table_path(layer_dir(out_root, layer), name)
 
 
 def store_raw_tables(spark: SparkSession, root: str, out_root: str) -> DataFrame:

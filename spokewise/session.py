@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 OUTPUT_ROOT_CONF = "spark.spokewise.output.root"
 # Version of the stored layout (tables, stream state and checkpoints); a new
 # layout gets a new folder instead of reading state it does not understand.
-LAYOUT_VERSION = "layout-1"
+LAYOUT_VERSION = "layout-2"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder, registering it with the context.
 
-    The folder named by ``spark.checkpoint.dir`` is used as is.  Only when the
-    session names none (a bare local session) is a folder under the
-    warehouse directory chosen.
+    The folder named by ``spark.checkpoint.dir`` is used as is.  A local session
+    that names none gets a folder under the warehouse directory; on a cluster
+    that folder may not be shared, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -33,6 +33,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spokewise.schemas import RAW_SCHEMAS, Tables
+from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, Tables
 
 
 class SchemaMismatch(ValueError):
@@ -69,11 +69,19 @@ def read_table(
     return spark.read.schema(schema).parquet(path)
 
 
+def _read_raw_or_clean(spark: SparkSession, root: str, name: str, validate: bool) -> DataFrame:
+    path = table_path(root, name)
+    try:
+        return read_table(spark, path, RAW_SCHEMAS[name], name, validate)
+    except SchemaMismatch:
+        if CLEAN_SCHEMAS[name] == RAW_SCHEMAS[name]:
+            raise
+        return read_table(spark, path, CLEAN_SCHEMAS[name], name)
+
+
 def load_raw(spark: SparkSession, root: str, validate: bool = True) -> Tables:
-    """The nine raw tables stored as ``<root>/<table>.parquet``."""
-    return Tables(
-        **{
-            name: read_table(spark, table_path(root, name), schema, name, validate)
-            for name, schema in RAW_SCHEMAS.items()
-        }
-    )
+    """The nine tables stored as ``<root>/<table>.parquet``, raw or already cleaned.
+
+    Cleaned tables are only recognised when ``validate`` is set.
+    """
+    return Tables(**{name: _read_raw_or_clean(spark, root, name, validate) for name in RAW_SCHEMAS})

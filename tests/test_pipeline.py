@@ -57,7 +57,7 @@ def test_clean_tables_is_idempotent_and_keeps_every_row(spark, copied_root, tmp_
 def test_malformed_values_store_nothing(spark, copied_root, tmp_path):
     out = str(tmp_path / "out")
     pipeline.store_clean_tables(load_raw(spark, copied_root), out)
-    before = _sorted(spark.read.parquet(f"{out}/clean/store_orders"))
+    before = _sorted(spark.read.parquet(f"{out}/clean/store_orders.parquet"))
     bad_root = str(tmp_path / "bad")
     raw = load_raw(spark, copied_root)
     for name, df in raw.items():
@@ -66,7 +66,7 @@ def test_malformed_values_store_nothing(spark, copied_root, tmp_path):
         df.write.parquet(f"{bad_root}/{name}.parquet")
     with pytest.raises(cleaning.MalformedValue):
         pipeline.store_clean_tables(load_raw(spark, bad_root), out)
-    assert _sorted(spark.read.parquet(f"{out}/clean/store_orders")) == before
+    assert _sorted(spark.read.parquet(f"{out}/clean/store_orders.parquet")) == before
 
 
 def test_reruns_end_in_the_same_state(spark, copied_root):
@@ -106,6 +106,25 @@ def test_views_return_the_analyses(spark, copied_root):
     assert _sorted(spark.sql("SELECT * FROM vw_discount_effectiveness")) == _sorted(jobs.discount_effectiveness(spark, copied_root))
 
 
+def test_views_follow_the_latest_refresh(spark, copied_root, tmp_path):
+    jobs.register_views(spark, copied_root)
+    before = spark.sql("SELECT sum(order_count) FROM vw_order_status_funnel").first()[0]
+    orders = f"{copied_root}/store_orders.parquet"
+    spark.read.parquet(orders).write.parquet(str(tmp_path / "more"))
+    spark.read.parquet(str(tmp_path / "more")).write.mode("append").parquet(orders)
+    jobs.refresh_analytics(spark, copied_root)
+    assert spark.sql("SELECT sum(order_count) FROM vw_order_status_funnel").first()[0] == 2 * before
+
+
+def test_cleaning_accepts_its_own_stored_tables(spark, copied_root, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    counts = _sorted(pipeline.store_clean_tables(load_raw(spark, copied_root), first))
+    assert _sorted(pipeline.store_clean_tables(load_raw(spark, f"{first}/clean"), second)) == counts
+    for name in CLEAN_SCHEMAS:
+        again = spark.read.parquet(pipeline.table_dir(second, "clean", name))
+        assert _sorted(again) == _sorted(spark.read.parquet(pipeline.table_dir(first, "clean", name)))
+
+
 def test_results_do_not_depend_on_partitioning(spark, copied_root):
     before = _sorted(jobs.customer_rfm(spark, copied_root))
     old = spark.conf.get("spark.sql.shuffle.partitions")
