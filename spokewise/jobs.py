@@ -8,7 +8,6 @@ stored.  Every job reads the whole input.
 
 from __future__ import annotations
 
-import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -407,8 +406,7 @@ def streaming_discount_effectiveness(spark, root):
 
 
 def streaming_customer_retention(spark, root):
-    data, ck = _stream_dirs(spark, root, "customer_retention")
-    counts = views.maintain_retention(spark, root, data, ck)
+    counts = views.repeat_customers(spark, root, *_stream_dirs(spark, root, "customer_retention"))
     return counts.select(
         F.col("total").alias("total_customers"),
         F.when(F.col("total") > 0, F.col("one_time")).alias("one_time_customers"),
@@ -417,78 +415,42 @@ def streaming_customer_retention(spark, root):
     )
 
 
-def _view(spark, root, name, view):
-    data, ck = _stream_dirs(spark, root, name)
-    return views.maintain(spark, root, clean(spark, root), view, data, ck)
-
-
-def _revenue_or_null():
-    return F.when(F.col("nn") > 0, F.col("rev")).cast("double")
-
-
 def streaming_category_performance(spark, root):
-    g = _view(spark, root, "category_performance", views.CATEGORY)
-    net = F.when(F.col("nn") > 0, F.col("rev"))
-    return g.select(
+    dirs = _stream_dirs(spark, root, "category_performance")
+    return views.category_sums(spark, root, clean(spark, root), *dirs).select(
         "category_name",
-        F.col("present").cast("long").alias("orders_count"),
-        F.when(F.col("units_nn") > 0, F.col("units")).cast("long").alias("units_sold"),
-        net.alias("net"),
+        F.col("orders").alias("orders_count"),
+        F.col("units").alias("units_sold"),
+        F.col("revenue").alias("net"),
     ).transform(sales.rank_and_share)
 
 
 def streaming_daily_store_revenue(spark, root):
-    g = _view(spark, root, "daily_store_revenue", views.DAILY_STORE)
-    return g.select("store_id", "order_day", _revenue_or_null().alias("net_revenue"), F.col("present").cast("long").alias("orders"))
+    sums = views.daily_store_sums(spark, root, *_stream_dirs(spark, root, "daily_store_revenue"))
+    return sums.select("store_id", "order_day", F.col("revenue").cast("double").alias("net_revenue"), "orders")
 
 
 def streaming_monthly_revenue(spark, root):
-    g = _view(spark, root, "monthly_revenue", views.MONTHLY)
-    return g.select("month_start", _revenue_or_null().alias("net_revenue"), F.col("present").cast("long").alias("total_orders"))
+    sums = views.monthly_sums(spark, root, *_stream_dirs(spark, root, "monthly_revenue"))
+    return sums.select("month_start", F.col("revenue").cast("double").alias("net_revenue"), F.col("orders").alias("total_orders"))
 
 
 def streaming_revenue_by_state(spark, root):
-    g = _view(spark, root, "revenue_by_state", views.STATE_ORDER)
-    per_state = g.groupBy("state").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("order_key").alias("orders"),
-        F.sum("rev").alias("rev"),
-        F.sum("nn").alias("nn"),
-    )
-    net = F.when(F.col("nn") > 0, F.col("rev"))
-    return per_state.orderBy(net.desc_nulls_last()).select(
+    sums = views.state_sums(spark, root, clean(spark, root), *_stream_dirs(spark, root, "revenue_by_state"))
+    return sums.orderBy(F.col("revenue").desc_nulls_last()).select(
         "state",
-        F.col("customers").cast("long"),
-        F.col("orders").cast("long"),
-        round2(net).alias("net_revenue"),
-        round2(rounded_ratio(net, "customers")).alias("revenue_per_customer"),
+        "customers",
+        "orders",
+        round2("revenue").alias("net_revenue"),
+        round2(rounded_ratio("revenue", "customers")).alias("revenue_per_customer"),
     )
 
 
 def streaming_stock_risk(spark, root, days: int = 90):
-    """Stock risk kept current: units per order time and product are maintained by order day,
-    and the trailing window (anchored at the latest order seen so far) reads only its days."""
-    data, ck = _stream_dirs(spark, root, "stock_risk")
-    anchors = f"{data}/anchors"
-
-    def track_anchor(new_orders, batch_id):
-        new_orders.agg(F.max("order_date").alias("anchor")).write.mode("overwrite").parquet(
-            f"{anchors}/batch_id={batch_id}"
-        )
-
-    fixed = clean(spark, root)
-    g = views.maintain(spark, root, fixed, views.PRODUCT_DEMAND, data, ck, on_new_orders=track_anchor)
-    latest = spark.read.parquet(anchors).agg(F.max("anchor")).first()[0]  # one value
-    column = f"units_sold_last_{days}_days"
-    if latest is None:
-        demand = spark.createDataFrame([], f"product_id bigint, {column} bigint")
-    else:
-        start = latest - datetime.timedelta(days=days)
-        first_day = (start.date() - datetime.date(1970, 1, 1)).days
-        demand = (
-            g.where(F.col(views.RESULT_PART) >= views.demand_part_of_day(first_day))  # prunes to the window
-            .where(F.col("order_date") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
-            .groupBy("product_id")
-            .agg(F.sum(F.when(F.col("units_nn") > 0, F.col("units"))).cast("long").alias(column))
-        )
-    return operations.stock_risk_from_demand(fixed, demand, days)
+    """Stock risk with the demand of the trailing window, which ends at the latest order seen so far."""
+    demand = views.product_demand(spark, root, *_stream_dirs(spark, root, "product_demand"))
+    latest = incremental.latest_order_date(spark, root, *_stream_dirs(spark, root, "latest_order"))
+    start = F.lit(latest).cast("timestamp_ntz") - F.expr(f"INTERVAL {days} DAYS")
+    recent = demand.where(F.col("order_date") >= start).groupBy("product_id")
+    demand = recent.agg(F.sum("units").cast("long").alias(f"units_sold_last_{days}_days"))
+    return operations.stock_risk_from_demand(clean(spark, root), demand, days)

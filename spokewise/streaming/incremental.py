@@ -10,10 +10,9 @@ repeats:
   native streaming aggregations; the state store holds one row per group and
   each micro-batch replaces the small result table.
 * **Sums over orders and lines** (by month, store-day, category, state, or
-  order time and product for stock risk) and the retention summary are
-  maintained incrementally from per-order or per-customer contributions
-  (:mod:`spokewise.streaming.views`): a batch reads and rewrites only what
-  it touches, and a retried batch rewrites the same files.
+  order time and product for stock risk) come from a stream-stream join
+  (:mod:`spokewise.streaming.views`): a batch stores the sums it adds, and a
+  retried batch replaces its own.
 
 In every case a line counts once its order has arrived, whichever comes
 first, and nothing is dropped for lateness.
@@ -21,6 +20,8 @@ first, and nothing is dropped for lateness.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +31,17 @@ from spokewise.plans.pipeline import CLEANERS
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from spokewise.sources.dump import dumped_tables, ingest_dump_table
 from spokewise.sources.sinks import write_table
-from spokewise.streaming.sources import table_stream
+from spokewise.streaming.sources import run_available, table_stream
 from spokewise.functions.money import round2
 
 CLEANERS_ON_ARRIVAL = {"store_orders": clean_store_orders}
 
 
-def _run_available(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-
-
 def ingest_table(spark: SparkSession, root: str, name: str, target: str, checkpoint: str) -> DataFrame:
     """Append every arriving row of a raw table, cleaned, to ``target`` exactly once."""
     stream = table_stream(spark, root, name)
     stream = CLEANERS_ON_ARRIVAL.get(name, lambda d: d)(stream)
-    _run_available(stream.writeStream.format("parquet").option("path", target), checkpoint)
+    run_available(stream.writeStream.format("parquet").option("path", target), checkpoint)
     return spark.read.schema(CLEAN_SCHEMAS[name]).parquet(target)
 
 
@@ -56,7 +52,7 @@ def ingest_dump(spark: SparkSession, root: str, target: str, checkpoint: str) ->
             rows = CLEANERS.get(name, lambda d: d)(ingest_dump_table(batch, name))
             write_table(rows, f"{target}/{name}/batch_id={batch_id}")
 
-    _run_available(table_stream(spark, root, "dump_lines").writeStream.foreachBatch(on_batch), checkpoint)
+    run_available(table_stream(spark, root, "dump_lines").writeStream.foreachBatch(on_batch), checkpoint)
     rows = []
     for name in RAW_SCHEMAS:
         try:
@@ -83,7 +79,7 @@ def late_shipment_alerts(spark: SparkSession, root: str, stores: DataFrame, targ
             F.datediff("shipped_date", "required_date").cast("int").alias("days_late"),
         )
     )
-    _run_available(alerts.writeStream.format("parquet").option("path", target), checkpoint)
+    run_available(alerts.writeStream.format("parquet").option("path", target), checkpoint)
     return spark.read.schema(alerts.schema).parquet(target)
 
 
@@ -96,7 +92,7 @@ def running_status_counts(spark: SparkSession, root: str, target: str, checkpoin
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
     sink = counts.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, target))
-    _run_available(sink, checkpoint)
+    run_available(sink, checkpoint)
     return spark.read.parquet(target)
 
 
@@ -109,7 +105,14 @@ def running_discount_bands(spark: SparkSession, root: str, target: str, checkpoi
         F.sum(REVENUE).alias(REVENUE),
     )
     sink = sums.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, target))
-    _run_available(sink, checkpoint)
+    run_available(sink, checkpoint)
     return spark.read.parquet(target).select(
         "discount_band", "line_items", F.col("total_units_sold").cast("long"), round2(REVENUE).alias("net_revenue")
     )
+
+
+def latest_order_date(spark: SparkSession, root: str, target: str, checkpoint: str) -> datetime.datetime | None:
+    """The latest order time seen so far, over all order rows."""
+    latest = table_stream(spark, root, "store_orders").agg(F.max("order_date").alias("latest"))
+    run_available(latest.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, target)), checkpoint)
+    return spark.read.parquet(target).first()["latest"]  # one row

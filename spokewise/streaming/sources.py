@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from spokewise.schemas import RAW_SCHEMAS
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Stored bytes of each table that one micro-batch takes, so a long history is worked off in steps.
+BYTES_PER_BATCH = 64 << 30
+
+
+def table_stream(spark: SparkSession, root: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Stream the files of ``<root>/<name>.parquet`` (a file or a folder of files).
 
     The schema is fixed, never inferred; a glob with an explicit base path
-    accepts both a single file and a folder that new files land in.
+    accepts both a single file and a folder that new files land in.  A batch
+    takes files up to ``bytes_per_batch``, one at least.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS.get(name) or dump_schema()).option(
         "basePath", root.rstrip("/")
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
+    return reader.option("maxBytesPerTrigger", str(bytes_per_batch)).parquet(f"{root.rstrip('/')}/{name}.parque[t]")
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything that has arrived since the last run, then stop."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def dump_schema() -> StructType:

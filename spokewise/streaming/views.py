@@ -1,382 +1,153 @@
-"""Incrementally maintained order-line aggregates: each micro-batch costs what it touches.
-
-For results that sum line revenue into groups defined by the order row
-(month, store and day) or by the line (category), every order contributes
-to its groups independently of other orders: with ``k`` order rows in group
-``G`` and line sums ``S``, the order adds ``k × S`` to ``G`` and counts once
-among ``G``'s distinct orders if it has lines.  A micro-batch therefore only
-changes the contributions of the orders it touches (new order rows or new
-lines, whichever arrives first).
-
-State is immutable and addressed by batch: arriving rows are stored under
-``order_bucket=<hash of order_id>/batch_id=<id>``.  For batch ``N`` the
-touched orders' contributions are computed twice from the stored rows —
-with batches ``< N`` and with batches ``≤ N`` — reading only the touched
-buckets.  Their difference falls into a few result partitions; each of
-those gets version ``N``, its latest earlier version plus the change, and
-readers take every partition's latest version.  Every step is a function of
-stored, immutable inputs, so a retried batch rewrites exactly the same
-files: no loss and no double counting after a stop.  The per-batch cost
-follows the touched orders and result partitions, not the history.
+"""Results over orders and lines that stay current as files arrive.
+
+Arriving order rows and lines meet in a stream-stream join, which emits each
+matching pair once, whichever side comes first.  Its state, and the state that
+finds the first appearance of an order in a group, is kept by Spark per key, so
+a micro-batch costs what it brings, not what came before.  Every batch stores
+its sums per group under its own batch id (a retried batch replaces its own
+folder), and readers add the stored sums up.
+
+The join state keeps every order and line, since a partner may arrive at any
+time.  Use the RocksDB state store where that outgrows executor memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from spokewise.functions.dates import month_start
 from spokewise.functions.text import relabel
 from spokewise.operators.cleaning import clean_store_orders
 from spokewise.plans.measures import REVENUE, with_line_revenue
-from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, Tables
-from spokewise.streaming.sources import table_stream
+from spokewise.schemas import Tables
+from spokewise.streaming.sources import run_available, table_stream
 
-DEFAULT_BUCKETS = 64
-BUCKET = "order_bucket"
-RESULT_PART = "result_part"
+UNITS = "units"
 
 
-@dataclass(frozen=True)
-class OrderLineView:
-    """What to group by: columns derived from order rows and/or from lines.
+def arriving_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """A stream of lines joined to their orders; repeated keys multiply."""
+    orders = clean_store_orders(table_stream(spark, root, "store_orders"))
+    lines = with_line_revenue(table_stream(spark, root, "order_items"))
+    return (
+        orders.where(F.col("order_id").isNotNull())
+        .select("order_id", "customer_id", "store_id", "order_date")
+        .join(
+            lines.where(F.col("order_id").isNotNull()).select(
+                "order_id", "product_id", F.col("quantity").alias(UNITS), REVENUE
+            ),
+            "order_id",
+        )
+    )
 
-    ``order_groups`` maps order rows (and the fixed tables) to ``order_id``
-    plus the order-side group columns named ``order_group_names``; a row per
-    joined combination, so joins to fixed tables multiply as in the batch
-    analyses.  ``line_groups`` adds line-side group columns to the lines.
-    """
 
-    order_groups: Callable[[DataFrame, Tables], DataFrame]
-    order_group_names: Sequence[str] = ()
-    line_groups: Callable[[DataFrame, Tables], DataFrame] | None = None
-    line_group_names: Sequence[str] = ()
-    # Integer partition of a result row (default: a hash bucket of its groups).
-    result_partition: Callable[[], Column] | None = None
+def stored_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What all batches stored under ``path``; empty before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    @property
-    def groups(self) -> list[str]:
-        return list(self.order_group_names) + list(self.line_group_names)
 
+def keep_sums(
+    rows: DataFrame, groups: Sequence[str], distinct: Mapping[str, str], target: str, checkpoint: str
+) -> DataFrame:
+    """Process what has arrived in ``rows``; return revenue, units and distinct counts per group so far.
 
-def _bucket(col: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    ``distinct`` maps the name of a count to the column whose different values
+    it counts; a value counts in the batch that first brings it to a group.
+    """
+    spark = rows.sparkSession
+    parts = rows.select(*groups, REVENUE, UNITS, *[F.lit(0).cast("long").alias(name) for name in distinct])
+    for name, column in distinct.items():
+        first = rows.select(*groups, F.col(column).alias("value")).dropDuplicates().drop("value")
+        parts = parts.unionByName(first.withColumn(name, F.lit(1).cast("long")), allowMissingColumns=True)
 
+    def sums(df: DataFrame) -> DataFrame:
+        return df.groupBy(*groups).agg(*[F.sum(c).alias(c) for c in (REVENUE, UNITS, *distinct)])
 
-def _store(df: DataFrame, path: str) -> None:
-    """Write one batch's rows under their bucket, one file per bucket (not one per task and bucket)."""
-    (
-        df.repartition(F.col(BUCKET)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET, "batch_id")
-        .parquet(path)
-    )
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Sorted, so that readers of a range of the first group column skip files.
+        sums(batch).sortWithinPartitions(*groups).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
+    schema = sums(parts).schema
+    run_available(parts.writeStream.outputMode("append").foreachBatch(store), checkpoint)
+    return stored_batches(spark, target, schema)
 
-def contributions(view: OrderLineView, orders: DataFrame, lines: DataFrame, fixed: Tables) -> DataFrame:
-    """Per (order, group): revenue, non-null revenue lines, units, line rows and presence."""
-    og = view.order_groups(orders.where(F.col("order_id").isNotNull()), fixed)
-    og_names = list(view.order_group_names)
-    rows = og.groupBy("order_id", *og_names).agg(F.count(F.lit(1)).alias("k"))
-    ls = with_line_revenue(lines.where(F.col("order_id").isNotNull()))
-    if view.line_groups is not None:
-        ls = view.line_groups(ls, fixed)
-    lg = ls.groupBy("order_id", *view.line_group_names).agg(
-        F.sum(REVENUE).alias("rev"),
-        F.count(REVENUE).alias("nn"),
-        F.sum("quantity").alias("units"),
-        F.count(F.lit(1)).alias("n_lines"),
-    )
-    joined = rows.join(lg, "order_id")
-    k = F.col("k")
-    # decimal(27,8) × decimal(10,0) fits decimal(38,8) exactly.
-    scaled = F.coalesce(F.col("rev"), F.lit(0)).cast("decimal(27,8)") * k.cast("decimal(10,0)")
-    return joined.select(
-        "order_id",
-        *og_names,
-        *view.line_group_names,
-        scaled.cast("decimal(38,8)").alias("rev"),
-        (F.col("nn") * k).alias("nn"),
-        (F.coalesce(F.col("units"), F.lit(0)) * k).alias("units"),
-        (F.col("units").isNotNull().cast("long") * k).alias("units_nn"),
-        (F.col("n_lines") * k).alias("line_rows"),
-        F.lit(1).cast("long").alias("present"),
-    )
 
+def total(stored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add up the sums that the batches stored per group."""
+    return stored.groupBy(*groups).agg(*[F.sum(c).alias(c) for c in stored.columns if c not in groups])
 
-MEASURES = ("rev", "nn", "units", "units_nn", "line_rows", "present")
 
+def monthly_sums(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:
+    """Revenue, units and distinct orders per order month."""
+    rows = arriving_order_lines(spark, root).withColumn("month_start", month_start("order_date"))
+    groups = ["month_start"]
+    return total(keep_sums(rows, groups, {"orders": "order_id"}, target, checkpoint), groups)
 
-def maintain(
-    spark: SparkSession,
-    root: str,
-    fixed: Tables,
-    view: OrderLineView,
-    work: str,
-    checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
-    on_new_orders: Callable[[DataFrame, int], None] | None = None,
-) -> DataFrame:
-    """Keep the view's group sums current while orders and lines arrive; returns the latest result.
 
-    The result keeps its ``result_part`` column, so readers can prune by it.
+def daily_store_sums(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:
+    """Revenue, units and distinct orders per store and order day."""
+    rows = arriving_order_lines(spark, root).withColumn("order_day", F.to_date("order_date"))
+    groups = ["store_id", "order_day"]
+    return total(keep_sums(rows, groups, {"orders": "order_id"}, target, checkpoint), groups)
 
-    Results are stored under ``result_part=<p>/version=<batch>``: a batch
-    writes a new version of only the result partitions its changes fall in,
-    each from that partition's previous version plus the change, and a
-    reader takes each partition's latest version.  ``on_new_orders`` sees
-    every batch's clean order rows (for side tables such as the anchor).
-    """
-    orders_path, lines_path, results_path = f"{work}/orders", f"{work}/order_items", f"{work}/results"
-    streams = [
-        table_stream(spark, root, n).withColumn("__table", F.lit(n)) for n in ("store_orders", "order_items")
-    ]
-    arriving = streams[0].unionByName(streams[1], allowMissingColumns=True)
-
-    def read_state(path: str, name: str, touched_buckets: list[int]) -> DataFrame:
-        schema = StructType(list(CLEAN_SCHEMAS[name].fields)).add(BUCKET, IntegerType()).add("batch_id", LongType())
-        try:
-            stored = spark.read.schema(schema).parquet(path)
-        except Exception as err:  # nothing of this table has arrived yet
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            stored = spark.createDataFrame([], schema)
-        return stored.where(F.col(BUCKET).isin(touched_buckets))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new_orders = clean_store_orders(
-            batch.where(F.col("__table") == "store_orders").select(*RAW_SCHEMAS["store_orders"].fieldNames())
-        )
-        new_lines = batch.where(F.col("__table") == "order_items").select(*RAW_SCHEMAS["order_items"].fieldNames())
-        if on_new_orders is not None:
-            on_new_orders(new_orders, batch_id)
-        for df, path in ((new_orders, orders_path), (new_lines, lines_path)):
-            _store(df.withColumn(BUCKET, _bucket("order_id", buckets)).withColumn("batch_id", F.lit(batch_id).cast("long")), path)
-
-        touched = (
-            batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-            .withColumn(BUCKET, _bucket("order_id", buckets))
-        )
-        touched_buckets = sorted(r[BUCKET] for r in touched.select(BUCKET).distinct().collect())
-        touched_ids = touched.select("order_id")
-        if touched_buckets:
-            o = read_state(orders_path, "store_orders", touched_buckets).join(touched_ids, "order_id", "leftsemi")
-            l = read_state(lines_path, "order_items", touched_buckets).join(touched_ids, "order_id", "leftsemi")
-            after = contributions(view, o, l, fixed)
-            before = contributions(
-                view, o.where(F.col("batch_id") < batch_id), l.where(F.col("batch_id") < batch_id), fixed
-            )
-            delta = after.unionByName(before.select(*[(-F.col(c)).alias(c) if c in MEASURES else F.col(c) for c in before.columns]))
-            delta = delta.drop("order_id")
-        else:
-            delta = None
-        if delta is None:
-            return
-        groups = view.groups
-        part = view.result_partition() if view.result_partition else (
-            F.pmod(F.xxhash64(*[F.col(g) for g in groups]), F.lit(buckets)).cast("int")
-        )
-        delta = delta.withColumn(RESULT_PART, part).persist()
-        try:
-            touched_parts = [r[0] for r in delta.select(RESULT_PART).distinct().collect()]
-            combined = delta.select(RESULT_PART, *groups, *MEASURES)
-            previous = _latest_parts(spark, results_path, below=batch_id, parts=touched_parts)
-            if previous is not None:
-                combined = combined.unionByName(previous.select(RESULT_PART, *groups, *MEASURES))
-            result = (
-                combined.groupBy(RESULT_PART, *groups)
-                .agg(*[F.sum(m).alias(m) for m in MEASURES])
-                .where(F.col("present") > 0)
-                .withColumn("version", F.lit(batch_id).cast("long"))
-            )
-            result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                RESULT_PART, "version"
-            ).parquet(results_path)
-        finally:
-            delta.unpersist()
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read three times (orders, lines, touched ids): keep it for the batch only.
-        batch.persist()
-        try:
-            apply_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    q = (
-        arriving.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    latest = _latest_parts(spark, results_path)
-    if latest is None:
-        empty = spark.createDataFrame([], _empty_result_schema(spark, fixed, view))
-        return empty.withColumn(RESULT_PART, F.lit(None).cast("int"))
-    return latest
 
-
-def _empty_result_schema(spark: SparkSession, fixed: Tables, view: OrderLineView) -> StructType:
-    orders = spark.createDataFrame([], CLEAN_SCHEMAS["store_orders"])
-    lines = spark.createDataFrame([], CLEAN_SCHEMAS["order_items"])
-    return contributions(view, orders, lines, fixed).drop("order_id").schema
+def category_sums(spark: SparkSession, root: str, fixed: Tables, target: str, checkpoint: str) -> DataFrame:
+    """Revenue, units and distinct orders per category name."""
+    categories = relabel(fixed.categories.select("category_id", "category_name"), "category_name")
+    named = fixed.products.select("product_id", "category_id").join(categories, "category_id")
+    rows = arriving_order_lines(spark, root).join(named, "product_id")
+    groups = ["category_name"]
+    return total(keep_sums(rows, groups, {"orders": "order_id"}, target, checkpoint), groups)
 
 
-def _part_key(part: Column, version: Column) -> Column:
-    return F.concat(F.coalesce(part.cast("string"), F.lit("null")), F.lit(":"), version.cast("string"))
+def state_sums(spark: SparkSession, root: str, fixed: Tables, target: str, checkpoint: str) -> DataFrame:
+    """Revenue, units, distinct buyers and distinct orders per customer state."""
+    states = relabel(fixed.customers.select("customer_id", "state"), "state")
+    rows = arriving_order_lines(spark, root).join(states, "customer_id")
+    groups = ["state"]
+    counts = {"customers": "customer_id", "orders": "order_id"}
+    return total(keep_sums(rows, groups, counts, target, checkpoint), groups)
 
 
-def _latest_parts(
-    spark: SparkSession, results_path: str, below: int | None = None, parts: list | None = None
-) -> DataFrame | None:
-    """Each result partition at its latest version (before ``below``), optionally only ``parts``.
+def product_demand(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:
+    """Units and revenue per order time and product, one row per batch that brought some.
 
-    The version index is read from the partition folders; the chosen
-    (partition, version) pairs are then selected by a filter on partition
-    columns only, which prunes the scan to those folders.
+    Filter on ``order_date`` before adding them up: only files of that time are read.
     """
-    try:
-        stored = spark.read.parquet(results_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    index = stored.select(RESULT_PART, "version").distinct()
-    if below is not None:
-        index = index.where(F.col("version") < below)
-    if parts is not None:
-        if not parts:
-            return None
-        index = index.where(F.col(RESULT_PART).isin([p for p in parts if p is not None]) | (
-            F.col(RESULT_PART).isNull() if None in parts else F.lit(False)
-        ))
-    latest = index.groupBy(RESULT_PART).agg(F.max("version").alias("v")).collect()
-    if not latest:
-        return None
-    keys = [f"{'null' if r[RESULT_PART] is None else r[RESULT_PART]}:{r['v']}" for r in latest]
-    return stored.where(_part_key(F.col(RESULT_PART), F.col("version")).isin(keys)).drop("version")
-
-
-def _latest(spark: SparkSession, results_path: str, below: int | None = None) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(results_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    versions = stored.select("version").distinct()
-    if below is not None:
-        versions = versions.where(F.col("version") < below)
-    latest = versions.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return stored.where(F.col("version") == latest).drop("version")
-
-
-def _category_of_line(lines: DataFrame, fixed: Tables) -> DataFrame:
-    categories = relabel(fixed.categories.select("category_id", "category_name"), "category_name")
-    dims = fixed.products.select("product_id", "category_id").join(categories, "category_id")
-    return lines.join(dims, "product_id")
+    return keep_sums(arriving_order_lines(spark, root), ["order_date", "product_id"], {}, target, checkpoint)
 
 
-def _state_and_customer(orders: DataFrame, fixed: Tables) -> DataFrame:
-    states = relabel(fixed.customers.select("customer_id", "state"), "state")
-    orders = orders.select("order_id", F.col("order_id").alias("order_key"), "customer_id")
-    return orders.join(states, "customer_id")
-
-
-MONTHLY = OrderLineView(
-    order_groups=lambda o, _: o.select("order_id", month_start("order_date").alias("month_start")),
-    order_group_names=("month_start",),
-)
-DAILY_STORE = OrderLineView(
-    order_groups=lambda o, _: o.select("order_id", "store_id", F.to_date("order_date").alias("order_day")),
-    order_group_names=("store_id", "order_day"),
-)
-CATEGORY = OrderLineView(
-    order_groups=lambda o, _: o.select("order_id"),
-    line_groups=_category_of_line,
-    line_group_names=("category_name",),
-)
-# Per (state, customer, order), so that a state's buyers and orders can both be counted once.
-STATE_ORDER = OrderLineView(order_groups=_state_and_customer, order_group_names=("state", "customer_id", "order_key"))
-DAYS_PER_DEMAND_PART = 7
-
-
-def demand_part_of_day(day_number: Column | int):
-    """Result partition (a week number) of a day counted from 1970-01-01."""
-    if isinstance(day_number, int):
-        return day_number // DAYS_PER_DEMAND_PART
-    return F.floor(day_number / DAYS_PER_DEMAND_PART).cast("int")
-
-
-# Units per order time and product, stored by order week so a trailing window reads only its weeks.
-PRODUCT_DEMAND = OrderLineView(
-    order_groups=lambda o, _: o.select("order_id", "order_date"),
-    order_group_names=("order_date",),
-    line_group_names=("product_id",),
-    result_partition=lambda: demand_part_of_day(F.datediff(F.col("order_date"), F.lit("1970-01-01").cast("date"))),
-)
-
-
-def maintain_retention(spark: SparkSession, root: str, work: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Keep the repeat-purchase summary current as order rows arrive.
-
-    Order rows are stored by customer bucket and batch; a batch recounts the
-    distinct orders of the customers it touches, before and after the
-    batch, and adds the change in one-time and repeat customers to the
-    previous summary.  A repeated order row never makes a repeat customer.
+def repeat_customers(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:
+    """One row: all ordering customers (``total``), those with one order, and those with more.
+
+    Spark keeps each customer's smallest and largest order id; they differ
+    once the customer has two orders, however often order rows repeat.  A
+    batch stores the standing of the customers it brings, which only rises.
     """
-    state_path, results_path = f"{work}/orders_by_customer", f"{work}/results"
-    schema = StructType(
-        [StructField("customer_id", LongType()), StructField("order_id", LongType()),
-         StructField(BUCKET, IntegerType()), StructField("batch_id", LongType())]
+    orders = table_stream(spark, root, "store_orders").groupBy("customer_id").agg(
+        F.min("order_id").alias("low"), F.max("order_id").alias("high")
     )
-    orders = clean_store_orders(table_stream(spark, root, "store_orders"))
-    measures = ("total", "one_time", "repeat")
-
-    def classes(rows: DataFrame) -> DataFrame:
-        per = rows.groupBy("customer_id").agg(F.count_distinct("order_id").alias("n"))
-        return per.select(
-            F.lit(1).cast("long").alias("total"),
-            (F.col("n") == 1).cast("long").alias("one_time"),
-            (F.col("n") > 1).cast("long").alias("repeat"),
-        )
+    standing = orders.select(
+        "customer_id", F.when(F.col("low").isNull(), 0).when(F.col("low") == F.col("high"), 1).otherwise(2).alias("orders")
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("customer_id", "order_id").withColumn(BUCKET, _bucket("customer_id", buckets))
-        _store(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), state_path)
-        touched = rows.select("customer_id", BUCKET).distinct()
-        touched_buckets = sorted(r[BUCKET] for r in touched.select(BUCKET).distinct().collect())
-        parts = []
-        previous = _latest(spark, results_path, below=batch_id)
-        if previous is not None:
-            parts.append(previous.select(*measures))
-        if touched_buckets:
-            ids = touched.select(F.col("customer_id").alias("__c"))
-            stored = spark.read.schema(schema).parquet(state_path).where(F.col(BUCKET).isin(touched_buckets))
-            stored = stored.join(ids, stored["customer_id"].eqNullSafe(ids["__c"]), "leftsemi")
-            parts.append(classes(stored))
-            before = classes(stored.where(F.col("batch_id") < batch_id))
-            parts.append(before.select(*[(-F.col(m)).alias(m) for m in measures]))
-        if not parts:
-            return
-        combined = parts[0]
-        for p in parts[1:]:
-            combined = combined.unionByName(p)
-        summary = combined.agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in measures])
-        summary.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("version").parquet(results_path)
-
-    q = orders.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    latest = _latest(spark, results_path)
-    if latest is None:
-        return spark.createDataFrame([(0, 0, 0)], "total long, one_time long, repeat long")
-    return latest
+    run_available(standing.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    latest = stored_batches(spark, target, standing.schema).groupBy("customer_id").agg(F.max("orders").alias("orders"))
+    return latest.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("orders") == 1).alias("one_time"),
+        F.count_if(F.col("orders") == 2).alias("repeat"),
+    )

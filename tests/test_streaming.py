@@ -1,5 +1,7 @@
 """Streaming jobs resume from their checkpoint and end equal to the batch analyses."""
 
+import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from spokewise import jobs
 from spokewise.operators.cleaning import clean_tables
 from spokewise.plans import customers, operations, sales
 from spokewise.sources.tables import load_raw
+from spokewise.streaming.sources import run_available, table_stream
+from tests.conftest import make_tables
 
 STATIC = ["brands", "categories", "stores", "staffs", "products", "stocks", "customers"]
 
@@ -50,3 +54,27 @@ def test_streams_resume_without_loss_or_repeats(spark, sf001, tmp_path):
         assert _rows(jobs.incremental_order_ingest(spark, root)) == _rows(full.store_orders)
         status = {r["order_status"]: r["order_count"] for r in jobs.streaming_order_status_counts(spark, root).collect()}
         assert sum(status.values()) == orders.count()
+
+
+def test_order_held_by_two_customers_of_a_state_counts_once(spark, tmp_path):
+    root = str(tmp_path / "shared-order")
+    day = datetime.datetime(2024, 5, 1)
+    tables = make_tables(
+        spark,
+        customers=[(c, "A", "B", None, None, None, None, "NY", None) for c in (1, 2)],
+        store_orders=[(7, c, 4, day, day, "NULL", 1, 1) for c in (1, 2)],
+        order_items=[(7, 1, 5, 2, Decimal(10), Decimal(0))],
+    )
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/{name}.parquet")
+    assert [tuple(r) for r in jobs.streaming_revenue_by_state(spark, root).collect()] == [("NY", 2, 1, 40.0, 20.0)]
+
+
+def test_a_long_history_is_taken_in_several_batches(spark, tmp_path):
+    root = str(tmp_path / "history")
+    lines = make_tables(spark, order_items=[(n, 1, 5, 1, Decimal(10), Decimal(0)) for n in range(3)]).order_items
+    lines.repartition(3, "id").write.parquet(f"{root}/order_items.parquet")
+    sizes = []
+    stream = table_stream(spark, root, "order_items", bytes_per_batch=1)
+    run_available(stream.writeStream.foreachBatch(lambda df, _: sizes.append(df.count())), str(tmp_path / "checkpoint"))
+    assert len(sizes) > 1 and sum(sizes) == 3
