@@ -16,7 +16,7 @@ from spokewise.llm.jobs import table, tokenizer_json
 from spokewise.llm.language_id import UNDETERMINED, identify_languages, learn_languages
 from spokewise.llm.near_dedup import near_duplicates
 from spokewise.llm.packing import pack, token_lengths
-from spokewise.llm.storage import stored
+from spokewise.sources.intermediate import stored
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

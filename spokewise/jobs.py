@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators import cleaning, hierarchy, quality
 from spokewise.operators.merge import merge_batch, read_keyed
-from spokewise.plans import approx, catalog, customers, facts, operations, pipeline, products, sales
+from spokewise.plans import approx, catalog, customers, facts, forecasts, operations, pipeline, products, sales
 from spokewise.functions.money import rounded_ratio, round2
 from spokewise.schemas import CLEAN_SCHEMAS, Tables
 from spokewise.session import output_root
@@ -326,6 +326,32 @@ def load_legacy_dump(spark, root):
     return pipeline.store_legacy_dump(_dump_lines(spark, root), _out(spark, root))
 
 
+# --- planning and forecasts ------------------------------------------------------------------
+
+def products_bought_together(spark, root):
+    return products.products_bought_together(clean(spark, root))
+
+
+def resolve_customer_identities(spark, root):
+    return customers.resolve_customer_identities(clean(spark, root))
+
+
+def stock_transfer_plan(spark, root):
+    return operations.stock_transfer_plan(clean(spark, root))
+
+
+def discount_demand_effect(spark, root):
+    return sales.discount_demand_effect(clean(spark, root))
+
+
+def category_demand_forecast(spark, root):
+    return forecasts.category_demand_forecast(clean(spark, root))
+
+
+def repeat_purchase_forecast(spark, root):
+    return forecasts.repeat_purchase_forecast(clean(spark, root))
+
+
 # --- data quality ----------------------------------------------------------------------------
 
 def key_violations(spark, root):

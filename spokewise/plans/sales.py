@@ -43,7 +43,7 @@ def monthly_revenue_trend(t: Tables) -> DataFrame:
     )
 
 
-def _product_categories(t: Tables) -> DataFrame:
+def product_categories(t: Tables) -> DataFrame:
     """``product_id → category_name`` (category names merged by label); inner join."""
     categories = relabel(t.categories.select("category_id", "category_name"), "category_name")
     return t.products.select("product_id", "category_id").join(categories, "category_id")
@@ -54,7 +54,7 @@ def category_lines(t: Tables) -> DataFrame:
     return (
         with_line_revenue(t.order_items.select("order_id", "product_id", "quantity", "list_price", "discount"))
         .join(t.store_orders.select("order_id", "order_date"), "order_id")
-        .join(_product_categories(t), "product_id")
+        .join(product_categories(t), "product_id")
     )
 
 
@@ -117,3 +117,36 @@ def monthly_category_revenue(t: Tables) -> DataFrame:
         F.sum("quantity").cast("long").alias("units"),
         round2(F.sum(REVENUE)).alias("net_revenue"),
     )
+
+
+def discount_demand_effect(t: Tables) -> DataFrame:
+    """How many more units a line sells per 10 points more discount, per category, within products.
+
+    Each line is compared with the mean quantity and discount of its own
+    product, so a mix of cheap and dear products neither hides nor fakes an
+    effect.  ``standard_error`` is that of the slope.  Both are null where no
+    product's discount varies.
+    """
+    lines = t.order_items.select("product_id", F.col("quantity").cast("double"), F.col("discount").cast("double")).dropna()
+    within = (
+        lines.join(product_categories(t), "product_id")
+        .groupBy("category_name", "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.regr_sxx("quantity", "discount").alias("dd"),
+            F.regr_sxy("quantity", "discount").alias("dq"),
+            F.regr_syy("quantity", "discount").alias("qq"),
+        )
+    )
+    g = within.groupBy("category_name").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("products"), *[F.sum(c).alias(c) for c in ("dd", "dq", "qq")]
+    )
+    dd, dq, free = F.nullif("dd", F.lit(0.0)), F.col("dq"), F.col("lines") - F.col("products") - 1
+    unexplained = F.greatest(F.col("qq") - dq * dq / dd, F.lit(0.0))
+    return g.select(
+        "category_name",
+        "lines",
+        "products",
+        F.round(0.1 * dq / dd, 6).alias("units_per_10_points"),
+        F.when((free > 0) & dd.isNotNull(), F.round(0.1 * F.sqrt(unexplained / (F.nullif(free, F.lit(0)) * dd)), 6)).alias("standard_error"),
+    )
