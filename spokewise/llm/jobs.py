@@ -22,8 +22,8 @@ from spokewise.llm.near_dedup import near_duplicates
 from spokewise.llm.packing import pack, token_lengths
 from spokewise.llm.quality import learn_quality, score_quality
 from spokewise.llm.secret_scan import RULES, find_secrets
-from spokewise.llm.storage import new_path
 from spokewise.llm.token_grammar import read_token_documents, write_token_shards
+from spokewise.sources.intermediate import new_path
 
 END_ID = 1
 

@@ -20,8 +20,8 @@ from spokewise.llm.language_id import identify_languages, learn_languages
 from spokewise.llm.line_dedup import remove_repeated_passages
 from spokewise.llm.quality import learn_quality, score_quality
 from spokewise.llm.secret_scan import find_secrets, trigram_query
-from spokewise.llm.storage import new_path
 from spokewise.llm.token_grammar import Shard, compress, read_token_documents, write_token_shards
+from spokewise.sources.intermediate import new_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, text_sha256 string, node long"
 RANDOM = random.Random(5)
