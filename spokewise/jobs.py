@@ -22,7 +22,7 @@ from spokewise.session import output_root
 from spokewise.sources.dump import ingest_dump_table
 from spokewise.sources.sinks import replace_table as _replace_table
 from spokewise.sources.tables import load_raw, read_table, table_path
-from spokewise.streaming import incremental, views
+from spokewise.streaming import incremental, live_views, views
 from spokewise.streaming.sources import dump_schema
 
 
@@ -480,3 +480,11 @@ def streaming_stock_risk(spark, root, days: int = 90):
     recent = demand.where(F.col("order_date") >= start).groupBy("product_id")
     demand = recent.agg(F.sum("units").cast("long").alias(f"units_sold_last_{days}_days"))
     return operations.stock_risk_from_demand(clean(spark, root), demand, days)
+
+
+def live_analysis_views(spark, root):
+    """Publish the views, take in what has arrived, and report each view's rows and the sum of its measure."""
+    out = f"{_out(spark, root)}/live"
+    names = live_views.publish(spark, out)
+    live_views.take_in(spark, root, out)
+    return live_views.totals(spark, names)

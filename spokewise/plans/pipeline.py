@@ -92,6 +92,12 @@ def refresh_analytics(spark: SparkSession, root: str, out_root: str) -> DataFram
     """
     store_clean_tables(load_raw(spark, root), out_root)
     clean = read_stored(spark, out_root, "clean", CLEAN_SCHEMAS)
+    return store_analyses(clean, out_root)
+
+
+def store_analyses(clean: Tables, out_root: str) -> DataFrame:
+    """Compute and store all twelve analyses of the clean tables; returns the rows stored per analysis."""
+    spark = clean.store_orders.sparkSession
     # Lines summed per order once, stored, and shared by every analysis that
     # needs only order totals, instead of re-aggregating the lines for each.
     totals_path = table_dir(out_root, "derived", "order_totals")

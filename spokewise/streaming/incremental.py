@@ -34,13 +34,10 @@ from spokewise.sources.sinks import write_table
 from spokewise.streaming.sources import run_available, table_stream
 from spokewise.functions.money import round2
 
-CLEANERS_ON_ARRIVAL = {"store_orders": clean_store_orders}
-
-
 def ingest_table(spark: SparkSession, root: str, name: str, target: str, checkpoint: str) -> DataFrame:
     """Append every arriving row of a raw table, cleaned, to ``target`` exactly once."""
     stream = table_stream(spark, root, name)
-    stream = CLEANERS_ON_ARRIVAL.get(name, lambda d: d)(stream)
+    stream = CLEANERS.get(name, lambda d: d)(stream)
     run_available(stream.writeStream.format("parquet").option("path", target), checkpoint)
     return spark.read.schema(CLEAN_SCHEMAS[name]).parquet(target)
 

@@ -9,21 +9,21 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from spokewise.schemas import RAW_SCHEMAS
 
 
-# Stored bytes of each table that one micro-batch takes, so a long history is worked off in steps.
-BYTES_PER_BATCH = 64 << 30
+# Files of each table that one micro-batch takes, so a long history is worked off in steps.
+FILES_PER_BATCH = 256
 
 
-def table_stream(spark: SparkSession, root: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the files of ``<root>/<name>.parquet`` (a file or a folder of files).
 
     The schema is fixed, never inferred; a glob with an explicit base path
     accepts both a single file and a folder that new files land in.  A batch
-    takes files up to ``bytes_per_batch``, one at least.
+    takes ``files_per_batch`` files at most.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS.get(name) or dump_schema()).option(
         "basePath", root.rstrip("/")
     )
-    return reader.option("maxBytesPerTrigger", str(bytes_per_batch)).parquet(f"{root.rstrip('/')}/{name}.parque[t]")
+    return reader.option("maxFilesPerTrigger", str(files_per_batch)).parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

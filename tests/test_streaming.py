@@ -9,6 +9,7 @@ from spokewise import jobs
 from spokewise.operators.cleaning import clean_tables
 from spokewise.plans import customers, operations, sales
 from spokewise.sources.tables import load_raw
+from spokewise.streaming import live_views
 from spokewise.streaming.sources import run_available, table_stream
 from tests.conftest import make_tables
 
@@ -73,8 +74,26 @@ def test_order_held_by_two_customers_of_a_state_counts_once(spark, tmp_path):
 def test_a_long_history_is_taken_in_several_batches(spark, tmp_path):
     root = str(tmp_path / "history")
     lines = make_tables(spark, order_items=[(n, 1, 5, 1, Decimal(10), Decimal(0)) for n in range(3)]).order_items
-    lines.repartition(3, "id").write.parquet(f"{root}/order_items.parquet")
+    for n in range(3):
+        lines.where(F.col("order_id") == n).coalesce(1).write.mode("append").parquet(f"{root}/order_items.parquet")
     sizes = []
-    stream = table_stream(spark, root, "order_items", bytes_per_batch=1)
+    stream = table_stream(spark, root, "order_items", files_per_batch=1)
     run_available(stream.writeStream.foreachBatch(lambda df, _: sizes.append(df.count())), str(tmp_path / "checkpoint"))
-    assert len(sizes) > 1 and sum(sizes) == 3
+    assert sizes == [1] * 3
+
+
+def test_published_views_follow_the_files_that_arrive(spark, sf001, tmp_path):
+    root, out = str(tmp_path / "arriving"), str(tmp_path / "live")
+    src = load_raw(spark, sf001)
+    live_views.publish(spark, out)
+    assert spark.table("vw_revenue_by_state").count() == 0
+    arrived = []
+    for part in (0, 1):
+        for name, df in src.items():
+            df.where(F.col("id") % 2 == part).write.mode("append").parquet(f"{root}/{name}.parquet")
+        live_views.take_in(spark, root, out)
+        arrived.append(spark.newSession().table("vw_order_status_funnel").agg(F.sum("order_count")).first()[0])
+    full = clean_tables(src)
+    assert 0 < arrived[0] < arrived[1]
+    assert _rows(spark.table("vw_revenue_by_state")) == _rows(customers.revenue_by_state(full))
+    assert _rows(spark.table("vw_store_staff_performance")) == _rows(operations.store_staff_performance(full))
