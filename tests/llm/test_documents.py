@@ -154,12 +154,20 @@ def test_secrets_by_leftmost_matches(spark):
 
 def test_repeated_passages_go_and_offsets_hold(spark):
     shared = "One two three four five. Six seven eight nine ten."
-    rows = [(1, f"Start here.\n{shared}\nEnd."), (2, f"Été. {shared} Other words."), (3, "Start here.\nOwn text."), (4, None), (5, f"{shared}\n{shared}")]
+    rows = [(1, f"Start here.\n{shared}\nEnd."), (2, f"Été. {shared} Other words."), (3, "Start here. Own text."), (4, None), (5, f"{shared}\n{shared}")]
     got = by_id(remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
     assert got[1]["text"] == rows[0][1] and got[3]["text"] == rows[2][1] and got[4]["text"] == got[5]["text"] == ""
     assert got[2]["text"] == "Été. Other words." and got[2]["removed"] == [5, 5 + len(shared) + 1]
 
 
+def test_short_lines_stay_once(spark):
+    rows = [(1, "First text.\nAll rights reserved.\nAgain.\nAgain."), (2, "Second text.\nall rights reserved"), (3, "All rights reserved. Third text.\nAgain.\nLast.")]
+    got = by_id(remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["text"] for i, r in got.items()} == {
+        1: "First text.\nAll rights reserved.\nAgain.\n", 2: "Second text.\n", 3: "All rights reserved. Third text.\nLast."
+    }
+
+
 def test_best_widths_equal_all_choices():
     lengths, counts = np.array([1, 4, 5, 9, 20]), np.array([10, 3, 8, 2, 1])
     waste = lambda widths: sum(n * (min(w for w in widths if w >= x) - x) for x, n in zip(lengths, counts, strict=True))
