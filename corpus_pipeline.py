@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokewise.llm.decontamination import find_benchmark_passages
 from spokewise.llm.exact_dedup import exact_duplicates
 from spokewise.llm.jobs import table, tokenizer_json
-from spokewise.llm.language_id import UNDETERMINED, identify_languages, learn_languages
+from spokewise.llm.language_id import in_known_language, learn_languages
 from spokewise.llm.near_dedup import near_duplicates
 from spokewise.llm.packing import pack, token_lengths
 from spokewise.sources.intermediate import stored
@@ -25,9 +25,8 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose text shows a language; empty texts and texts without letters go."""
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Documents in the languages that documents declare; texts in others and texts without letters go."""
+    return in_known_language(docs, learn_languages(docs))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -26,6 +26,8 @@ TRAINING_DOCS = 2_000
 MIN_SHARE, MIN_OF_BEST = 0.01, 0.25
 HASHES, SLOTS_PER_GRAM = 3, 12
 UNDETERMINED = "und"
+#: A text with so many n-grams is in none of the learned languages if these contain a smaller share of them.
+JUDGED_GRAMS, KNOWN_SHARE = 40, 0.2
 
 LETTERS = ALPHANUMERIC.copy()
 LETTERS[ord("0") : ord("9") + 1] = False
@@ -84,10 +86,20 @@ class LanguageFilter:
     def bit(masks: np.ndarray, number: int) -> np.ndarray:
         return (masks[number // 64] >> np.uint64(number % 64)) & np.uint64(1)
 
-    def hits(self, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each text and language, the n-grams that the language contains, less those expected by chance."""
+    def masks(self, values: np.ndarray) -> np.ndarray:
+        """For each n-gram, the bits of the languages that contain it."""
         masks = np.bitwise_and.reduce([self.slots[:, p.astype(np.int64)] for p in self.places(values)])
         masks[:, values == 0] = 0
+        return masks
+
+    def foreign(self, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Which texts are long enough to judge and have hardly an n-gram of any language; none if there is no language."""
+        looked, known = (np.diff(np.append(0, np.cumsum(x))[offsets]) for x in (values != 0, self.masks(values).any(0)))
+        return (looked >= JUDGED_GRAMS) & (known < KNOWN_SHARE * looked) & bool(self.languages)
+
+    def hits(self, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each text and language, the n-grams that the language contains, less those expected by chance."""
+        masks = self.masks(values)
         looked = np.diff(np.concatenate([[0], np.cumsum(values != 0)])[offsets])
         out = np.zeros((len(offsets) - 1, len(self.languages)))
         for i, chance in enumerate(self.by_chance):
@@ -149,6 +161,25 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     return docs.mapInArrow(_predict(sent), schema)
 
 
+def _in_known_language(model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                lettered = pc.match_substring_regex(part["text"].fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
+                yield part.filter(pa.array(lettered & ~model.value.foreign(*grams(part["text"]))))
+
+    return run
+
+
+def in_known_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
+    """The documents whose ``text`` has letters and may be in a learned language.
+
+    Short texts stay, since too few n-grams speak against them. Where no language was learned, every
+    text with letters stays.
+    """
+    return docs.mapInArrow(_in_known_language(docs.sparkSession.sparkContext.broadcast(model)), docs.schema)
+
+
 def held_out(doc_id: Column, folds: int = 5) -> Column:
     """Whether a document belongs to the fold that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))

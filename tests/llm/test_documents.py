@@ -10,8 +10,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from spokewise.llm import near_dedup, packing
 from spokewise.llm.chat_repair import repair_conversations
 from spokewise.llm.decontamination import find_benchmark_passages
@@ -211,6 +213,15 @@ def test_languages_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in identify_languages(spark.createDataFrame(new, "doc_id long, text string, x string"), none).collect()} == {"und"}
 
 
+def test_pipeline_keeps_known_languages(spark):
+    greek = "το γρήγορο άλογο τρέχει μέσα στο δάσος "
+    rows = [(i, prose(30, lang), lang) for i in range(40) for lang in ("en", "fr")] + [(100, greek * 5, None), (101, "12 !?", "en"), (102, "άλογο", None), (103, None, "en")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    ids = lambda docs: {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert ids(frame) == {*range(40), 102}
+    assert ids(frame.withColumn("lang", F.lit(None).cast("string"))) == {*range(40), 100, 102}
+
+
 def test_quality_of_unseen_texts(spark):
     rows = [(i, prose(60) if i % 2 else " | ".join(prose(60).upper().split()), "en", "s", 1) for i in range(240)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
