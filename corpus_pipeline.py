@@ -7,7 +7,7 @@ reads it, so a stop costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.llm.decontamination import find_benchmark_passages
@@ -19,9 +19,32 @@ from spokewise.llm.packing import pack, token_lengths
 from spokewise.sources.intermediate import stored
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't among the dropped ones; rows without doc_id stay."""
-    return docs.join(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a unique ``row``, since doc_ids can be missing or repeated."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """Each row as a document of its own."""
+    return rows.select(F.col("row").alias("doc_id"), "text")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` but for the dropped ones (``row``)."""
+    return rows.join(dropped, "row", "left_anti").drop("row")
+
+
+def one_of_each(rows: DataFrame, found: DataFrame, group: str, stays: Column) -> DataFrame:
+    """The documents of ``rows`` that are alone in their group, and of each other group the row that ``stays`` picks.
+
+    ``found`` has each row as ``doc_id``, the row that represents its group in the column ``group``, and
+    whether it is that row as ``kept``.
+    """
+    others = stored(found.where("not kept").select(F.col("doc_id").alias("row"), F.col(group).alias("group")), "copies")
+    members = others.unionByName(others.select(F.col("group").alias("row"), "group").distinct())
+    members = members.join(rows.select("row", F.col("doc_id").cast("long").alias("doc_id")), "row")
+    staying = members.groupBy("group").agg(stays.alias("row")).select("row")
+    return without(rows, members.select("row").join(staying, "row", "left_anti"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,21 +53,22 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each text; rows that repeat a doc_id and its text count as copies too."""
-    found = exact_duplicates(docs)
-    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    single = without(docs, found.where("not kept").select("doc_id").unionByName(repeated))
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns))
+    """One document of each text, the one with the largest doc_id."""
+    rows = numbered(docs)
+    return one_of_each(rows, exact_duplicates(by_row(rows)), "keep_id", F.max(F.struct("doc_id", "row"))["row"])
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies: five-word shingles, similarity 0.8 or more."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """One document of each group of near copies, the one with the smallest doc_id: five-word shingles, similarity 0.8 or more."""
+    rows = numbered(docs)
+    return one_of_each(rows, near_duplicates(by_row(rows)), "component_id", F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that repeat no ten-word passage of the benchmark."""
-    return without(docs, find_benchmark_passages(docs, table(spark, root, "benchmark")).where("n_hit > 0"))
+    rows = numbered(docs)
+    found = find_benchmark_passages(by_row(rows), table(spark, root, "benchmark"))
+    return without(rows, found.where("n_hit > 0").select(F.col("doc_id").alias("row")))
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -222,6 +222,17 @@ def test_pipeline_keeps_known_languages(spark):
     assert ids(frame.withColumn("lang", F.lit(None).cast("string"))) == {*range(40), 100, 102}
 
 
+def test_pipeline_drops_rows_not_ids(spark, tmp_path):
+    a, b, c, d = (prose(60) for _ in range(4))
+    passage = " ".join(d.split()[10:30])
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = lambda stage, rows: sorted((r["doc_id"] or 0, r["text"]) for r in stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect())
+    near = a + " end"
+    assert left(corpus_pipeline.distinct_texts, [(5, a), (5, b), (9, a), (None, c), (None, c), (None, b), (7, d), (7, d)]) == sorted([(5, b), (9, a), (0, c), (7, d)])
+    assert left(corpus_pipeline.distinct_contents, [(5, near), (5, b), (3, a), (None, c), (None, c + " end"), (None, a)])[1:] == sorted([(3, a), (5, b)])
+    assert left(corpus_pipeline.without_benchmark, [(5, d), (5, b), (None, d), (None, c)]) == sorted([(5, b), (0, c)])
+
+
 def test_quality_of_unseen_texts(spark):
     rows = [(i, prose(60) if i % 2 else " | ".join(prose(60).upper().split()), "en", "s", 1) for i in range(240)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
