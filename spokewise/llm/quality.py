@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.arrow_words import NOT_BLANK, cut_words, mix, slices, text_buffer
+from spokewise.llm.arrow_words import NOT_BLANK, cut_words, slices, text_buffer
 
 #: About so many labelled and unlabelled documents are learned from.
 LABELLED, UNLABELLED = 10_000, 10_000
@@ -26,7 +26,7 @@ ROUNDS = 3
 #: A view names at most this share of the unlabelled documents as good and as bad, where it is so sure.
 NAMED_SHARE, SURE = 0.1, 0.95
 SIGNS = [ord(x) for x in ".,!?|*#$%&-:;/<>{}[]()=_\"'@"]
-SOURCE_SLOTS, LANG_SLOTS = 64, 16
+LANG_SLOTS = 64
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -48,34 +48,60 @@ def content_features(texts: pa.Array) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-def metadata_features(batch: pa.RecordBatch) -> np.ndarray:
-    """Source and language as hashed indicators, and the declared length."""
-    out = np.zeros((len(batch), SOURCE_SLOTS + LANG_SLOTS + 1))
-    for column, first, slots in (("source", 0, SOURCE_SLOTS), ("lang", SOURCE_SLOTS, LANG_SLOTS)):
-        for row, value in enumerate(batch[column].to_pylist()):
-            if value is not None:
-                number = np.array([int.from_bytes(value.encode()[:64], "little") % (1 << 61)], dtype=np.uint64)
-                out[row, first + int(mix(number)[0] % np.uint64(slots))] = 1
+def metadata_features(batch: pa.RecordBatch, sources: np.ndarray) -> np.ndarray:
+    """The source's place in the sorted ``sources``, from 1, or 0 for others; language as hashed indicators; the declared length."""
+    out = np.zeros((len(batch), 1 + LANG_SLOTS + 1))
+    out[:, 0] = source_numbers(batch["source"], sources)
+    lang = batch["lang"].drop_null().to_numpy(zero_copy_only=False)
+    out[np.flatnonzero(batch["lang"].is_valid()), 1 + lang % LANG_SLOTS] = 1
     out[:, -1] = np.log1p(np.maximum(0, batch["n_chars"].fill_null(0).to_numpy(zero_copy_only=False)))
     return out
 
 
+def source_numbers(found: pa.Array, sources: np.ndarray) -> np.ndarray:
+    values = found.fill_null(0).to_numpy(zero_copy_only=False)
+    place = np.searchsorted(sources, values)
+    known = np.append(sources, 0)[place] == values
+    return np.where(known & (place < len(sources)) & found.is_valid().to_numpy(zero_copy_only=False), place + 1, 0)
+
+
 class Logistic:
-    """Logistic regression with standardised inputs, fitted by Newton's method."""
+    """Logistic regression with standardised inputs, fitted by Newton's method.
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, penalty: float = 1.0):
+    With ``groups``, the first input numbers a row's group, from 1, and each group has a weight of its
+    own; 0 is no group. No two groups share a row, so their weights are eliminated from each step and
+    many groups cost little.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, penalty: float = 1.0, groups: int = 0):
+        self.own = np.zeros(groups + 1)
+        group, x = self.parts(x)
         self.mean, self.scale = x.mean(0), x.std(0) + 1e-6
         z = self.inputs(x)
         self.weights = np.zeros(z.shape[1])
         ridge = np.full(z.shape[1], penalty)
         ridge[-1] = 1e-6
         for _ in range(25):
-            p = self.probability(z @ self.weights)
-            step = np.linalg.solve((z.T * (p * (1 - p) + 1e-9)) @ z + np.diag(ridge), z.T @ (y - p) - ridge * self.weights)
+            p = self.probability(z @ self.weights + self.own[group])
+            spread = p * (1 - p) + 1e-9
+            both = np.zeros((groups + 1, z.shape[1]))
+            np.add.at(both, group, z * spread[:, None])
+            size = np.bincount(group, spread, groups + 1) + penalty
+            slope = np.bincount(group, y - p, groups + 1) - penalty * self.own
+            both[0] = slope[0] = 0
+            step = np.linalg.solve(
+                (z.T * spread) @ z + np.diag(ridge) - both.T @ (both / size[:, None]), z.T @ (y - p) - ridge * self.weights - both.T @ (slope / size)
+            )
+            own_step = (slope - both @ step) / size
             self.weights += step
-            if np.abs(step).max() < 1e-6:
+            self.own += own_step
+            if max(np.abs(step).max(), np.abs(own_step).max()) < 1e-6:
                 break
 
+    def parts(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's group and its other inputs."""
+        return (x[:, 0].astype(np.int64), x[:, 1:]) if len(self.own) > 1 else (np.zeros(len(x), np.int64), x)
+
     def inputs(self, x: np.ndarray) -> np.ndarray:
         return np.column_stack([np.clip((x - self.mean) / self.scale, -8, 8), np.ones(len(x))])
 
@@ -84,14 +110,16 @@ class Logistic:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return np.clip(self.inputs(x) @ self.weights, -30, 30)
+        group, x = self.parts(x)
+        return np.clip(self.inputs(x) @ self.weights + self.own[group], -30, 30)
 
 
 class QualityModel:
     """The two views and what combines them."""
 
-    def __init__(self, views: list[np.ndarray], labels: np.ndarray):
-        """``views``: a feature matrix each; ``labels``: 1, 0, or -1 for unlabelled rows."""
+    def __init__(self, views: list[np.ndarray], labels: np.ndarray, sources: np.ndarray):
+        """``views``: a feature matrix each; ``labels``: 1, 0, or -1 for unlabelled rows; ``sources``: sorted hashes."""
+        self.sources = sources
         known = np.flatnonzero(labels >= 0)
         aside = np.concatenate([known[labels[known] == x][::4] for x in (0, 1)])
         learned = np.setdiff1d(known, aside)
@@ -99,9 +127,9 @@ class QualityModel:
         named: list[dict[int, int]] = [{}, {}]  # what each view is taught by the other
         for turn in range(ROUNDS + 1):
             self.views = []
-            for view, taught in zip(views, named, strict=True):
+            for view, taught, groups in zip(views, named, (0, len(sources)), strict=True):
                 rows = np.append(learned, np.array(list(taught), dtype=np.int64))
-                self.views.append(Logistic(view[rows], np.append(labels[learned], list(taught.values()))))
+                self.views.append(Logistic(view[rows], np.append(labels[learned], list(taught.values())), groups=groups))
             if turn == ROUNDS or not len(unlabelled):
                 break
             for i, model in enumerate(self.views):
@@ -124,46 +152,55 @@ class QualityModel:
         return [Logistic.probability(x) for x in found]
 
 
-def _views(part: pa.RecordBatch) -> list[np.ndarray]:
-    return [content_features(part["text"]), metadata_features(part)]
+def _views(part: pa.RecordBatch, sources: np.ndarray) -> list[np.ndarray]:
+    return [content_features(part["text"]), metadata_features(part, sources)]
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            rows = [[x.astype(np.float32).tobytes() for x in view] for view in _views(part)]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], *(pa.array(x, pa.binary()) for x in rows)], ["doc_id", "label", "content", "metadata"])
+            rows = [[x.astype(np.float32).tobytes() for x in view] for view in _views(part, np.zeros(0, np.int64))]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], part["source"], *(pa.array(x, pa.binary()) for x in rows)], ["doc_id", "label", "source", "content", "metadata"])
 
 
 COLUMNS = (("doc_id", "long"), ("text", "string"), ("source", "string"), ("lang", "string"), ("n_chars", "long"))
 
 
+def _described(docs: DataFrame) -> DataFrame:
+    """The columns that scores depend on; source and language as hashes of the whole value."""
+    docs = docs.select(*[F.col(c).cast(kind) for c, kind in COLUMNS])
+    return docs.withColumns({c: F.when(F.col(c).isNotNull(), F.xxhash64(c)) for c in ("source", "lang")})
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Co-train on ``labels`` (``doc_id, quality``: 1 good, 0 bad) and unlabelled documents.
 
     Rows without a label count as unlabelled; where labels of a document differ, most decide, and good
     wins a tie. Returns None unless both classes have at least eight labelled documents.
     """
-    docs = docs.select(*[F.col(c).cast(kind) for c, kind in COLUMNS])
+    docs = _described(docs)
     labels = labels.where("quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.round(F.avg("quality")).cast("int").alias("label"))
     n_docs, n_labels = docs.count(), labels.count()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     chosen = labels.where(place < 1_000_000 * min(1.0, LABELLED / max(1, n_labels)))
     labelled = docs.join(chosen, "doc_id")
     others = docs.where(place < 1_000_000 * min(1.0, UNLABELLED / max(1, n_docs))).join(labels, "doc_id", "left_anti").withColumn("label", F.lit(-1))
-    rows = labelled.unionByName(others).mapInArrow(_features, "doc_id long, label int, content binary, metadata binary").toArrow().sort_by("doc_id")
+    rows = labelled.unionByName(others).mapInArrow(_features, "doc_id long, label int, source long, content binary, metadata binary").toArrow().sort_by("doc_id")
     found = np.array(rows["label"].to_pylist(), dtype=np.int64)
     if min((found == 0).sum(), (found == 1).sum()) < 8:
         return None
     views = [np.stack([np.frombuffer(x, np.float32) for x in rows[c].to_pylist()]).astype(np.float64) for c in ("content", "metadata")]
-    return QualityModel(views, found)
+    source = rows["source"].combine_chunks()
+    sources = np.unique(source.drop_null().to_numpy(zero_copy_only=False))
+    views[1][:, 0] = source_numbers(source, sources)
+    return QualityModel(views, found, sources)
 
 
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                scores = [pa.array(x) for x in model.value.scores(_views(part))]
+                scores = [pa.array(x) for x in model.value.scores(_views(part, model.value.sources))]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], *scores], ["doc_id", "content_score", "metadata_score", "score"])
 
     return run
@@ -177,7 +214,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float
     texts are empty, other missing values say nothing. Without a model all scores are null and every
     document is kept.
     """
-    docs = docs.select(*[F.col(c).cast(kind) for c, kind in COLUMNS])
+    docs = _described(docs)
     if model is None:
         nothing = F.lit(None).cast("double")
         return docs.select("doc_id", nothing.alias("content_score"), nothing.alias("metadata_score"), nothing.alias("score"), F.lit(True).alias("kept"))

@@ -240,3 +240,12 @@ def test_quality_of_unseen_texts(spark):
     got = by_id(score_quality(frame, learn_quality(frame, labels)))
     assert np.mean([got[i]["kept"] == bool(i % 2) for i in range(120, 240)]) > 0.95
     assert all(r["kept"] for r in score_quality(frame, learn_quality(frame, labels.limit(0))).collect())
+
+
+def test_sources_with_a_common_beginning_differ(spark):
+    sites = [RANDOM.randrange(40) for _ in range(1200)]
+    rows = [(i, "same text", "en", f"https://site{site}.example", 1) for i, site in enumerate(sites)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, sites[i] % 2) for i in range(800)], "doc_id long, quality int")
+    got = by_id(score_quality(frame, learn_quality(frame, labels)))
+    assert all((r["metadata_score"] > 0.5) == bool(sites[i] % 2) for i, r in got.items())
