@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.llm.centroids import cluster_vectors
 from spokewise.llm.chat_repair import repair_conversations
 from spokewise.llm.decontamination import find_benchmark_passages
 from spokewise.llm.exact_dedup import exact_duplicates
@@ -104,3 +105,8 @@ def language_identification(spark: SparkSession, root: str) -> DataFrame:
     model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
     found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def centroid_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Sixteen clusters of all embedding vectors, after three rounds."""
+    return cluster_vectors(table(spark, root, "embeddings"), dimensions=64, clusters=16, rounds=3)
