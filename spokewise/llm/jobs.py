@@ -17,6 +17,7 @@ from spokewise.llm.centroids import cluster_vectors
 from spokewise.llm.chat_repair import repair_conversations
 from spokewise.llm.decontamination import find_benchmark_passages
 from spokewise.llm.exact_dedup import exact_duplicates
+from spokewise.llm.filter_audit import audit_filters
 from spokewise.llm.language_id import held_out, identify_languages, learn_languages
 from spokewise.llm.line_dedup import remove_repeated_passages
 from spokewise.llm.near_dedup import near_duplicates
@@ -110,3 +111,8 @@ def language_identification(spark: SparkSession, root: str) -> DataFrame:
 def centroid_clustering(spark: SparkSession, root: str) -> DataFrame:
     """Sixteen clusters of all embedding vectors, after three rounds."""
     return cluster_vectors(table(spark, root, "embeddings"), dimensions=64, clusters=16, rounds=3)
+
+
+def filter_interaction_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source, in all 120 orders."""
+    return audit_filters(table(spark, root, "documents"), table(spark, root, "labels"))
