@@ -25,6 +25,7 @@ from spokewise.llm.packing import pack, token_lengths
 from spokewise.llm.quality import learn_quality, score_quality
 from spokewise.llm.secret_scan import RULES, find_secrets
 from spokewise.llm.token_grammar import read_token_documents, write_token_shards
+from spokewise.llm.word_lexicon import decode_documents, encode_documents
 from spokewise.sources.intermediate import new_path
 
 END_ID = 1
@@ -116,3 +117,12 @@ def centroid_clustering(spark: SparkSession, root: str) -> DataFrame:
 def filter_interaction_audit(spark: SparkSession, root: str) -> DataFrame:
     """What five quality filters remove from each source, in all 120 orders."""
     return audit_filters(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of all documents' token ids and of the texts that these decode to."""
+    found = decode_documents(encode_documents(table(spark, root, "documents"), tokenizer_json()), tokenizer_json())
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
