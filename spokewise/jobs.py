@@ -20,8 +20,8 @@ from spokewise.functions.money import rounded_ratio, round2
 from spokewise.schemas import CLEAN_SCHEMAS, Tables
 from spokewise.session import output_root
 from spokewise.sources.dump import ingest_dump_table
-from spokewise.sources.sinks import replace_table as _replace_table
-from spokewise.sources.tables import load_raw, read_table, table_path
+from spokewise.sources.tables import load_raw, load_raw_or_clean, read_table, table_path
+from spokewise.sources.versions import replace_table as _replace_table
 from spokewise.streaming import incremental, live_views, views
 from spokewise.streaming.sources import dump_schema
 
@@ -280,7 +280,7 @@ def clean_stores(spark, root):
 
 
 def clean_tables(spark, root):
-    return pipeline.store_clean_tables(raw_tables(spark, root), _out(spark, root))
+    return pipeline.store_clean_tables(load_raw_or_clean(spark, root), _out(spark, root))
 
 
 # --- loading, storing and publishing ----------------------------------------------------------
@@ -295,14 +295,14 @@ def replace_table(spark, root):
 
 
 def register_views(spark, root):
-    pipeline.refresh_analytics(spark, root, _out(spark, root))
+    pipeline.refresh_analytics(raw_tables(spark, root), _out(spark, root))
     names = catalog.register_views(spark, pipeline.layer_dir(_out(spark, root), "analytics"))
     rows = [(v, spark.table(v).count()) for v in names]
     return spark.createDataFrame(rows, "view_name string, row_count bigint")
 
 
 def refresh_analytics(spark, root):
-    return pipeline.refresh_analytics(spark, root, _out(spark, root))
+    return pipeline.refresh_analytics(raw_tables(spark, root), _out(spark, root))
 
 
 def write_monthly_line_facts(spark, root):
@@ -377,10 +377,8 @@ def add_surrogate_key(spark, root):
 def _merge_whole_table(spark, root, table: str, key: str, cleaner) -> DataFrame:
     target = f"{_out(spark, root)}/keyed/{table}_by_{key}"
     rows = cleaner(getattr(raw_tables(spark, root), table))
-    for attempt in ("first", "repeated"):  # a re-applied batch changes nothing
-        report = merge_batch(rows, target, key)
-        log.info("%s merge into %s: %d rows merged, %d skipped for a null %s",
-                 attempt, table, report["merged"], report["skipped"], key)
+    report = merge_batch(rows, target, key)
+    log.info("merge into %s: %d rows appended, %d skipped for a null %s", table, report["appended"], report["skipped"], key)
     return read_keyed(spark, target, key)
 
 

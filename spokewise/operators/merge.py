@@ -1,17 +1,18 @@
 """Upserts into a keyed table: the row with the largest ``id`` wins for each key.
 
-A batch is reduced to one row per key and appended; stored rows are never
-rewritten, so a batch costs what it holds, however large the table is, and a
-stop while writing loses nothing: files of a failed append stay invisible.
+A batch is reduced to one row per key, and rows newer than the stored ones are
+appended; stored rows are never rewritten, and of them only keys and ids are read.
+A stop while writing loses nothing: files of a failed append stay invisible.
 Readers pick the newest row of each key.  That choice doesn't depend on the
-order or the split of batches, and a batch applied again changes nothing.
+order or the split of batches, and a batch applied again appends nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.sources.versions import exists
 
 
 def latest_per_key(df: DataFrame, key: str, version: str = "id") -> DataFrame:
@@ -26,13 +27,18 @@ def latest_per_key(df: DataFrame, key: str, version: str = "id") -> DataFrame:
 
 
 def merge_batch(batch: DataFrame, target: str, key: str, version: str = "id") -> dict[str, int]:
-    """Upsert ``batch`` into the keyed table at ``target``; returns merged and skipped row counts.
+    """Upsert ``batch`` into the keyed table at ``target``; returns the counts of appended and skipped rows.
 
-    Rows with a null key are skipped (and counted).
+    Rows with a null key are skipped.
     """
-    counts = batch.agg(F.count(key).alias("merged"), F.count_if(F.col(key).isNull()).alias("skipped")).first()
-    latest_per_key(batch.where(F.col(key).isNotNull()), key, version).write.mode("append").parquet(target)
-    return counts.asDict()
+    spark = batch.sparkSession
+    fresh = latest_per_key(batch.where(F.col(key).isNotNull()), key, version)
+    if exists(spark, target):
+        stored = spark.read.schema(fresh.schema).parquet(target).groupBy(key).agg(F.max(version).alias("__stored"))
+        fresh = fresh.join(stored, key, "left").where(F.col("__stored").isNull() | (F.col(version) > F.col("__stored"))).drop("__stored")
+    seen = Observation("appended")
+    fresh.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
+    return {"appended": seen.get["rows"], "skipped": batch.where(F.col(key).isNull()).count()}
 
 
 def read_keyed(spark: SparkSession, target: str, key: str, version: str = "id") -> DataFrame:

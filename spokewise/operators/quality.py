@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.cleaning import retype_manager_id
+from spokewise.operators.cleaning import retype_manager_id, status_lookup
 from spokewise.operators.ranking import with_row_number
 from spokewise.schemas import BUSINESS_KEYS, Tables
 
@@ -53,6 +53,7 @@ RELATIONS: tuple[tuple[str, str, str, str], ...] = (
     ("stocks", "store_id", "stores", "store_id"),
     ("staffs", "store_id", "stores", "store_id"),
     ("store_orders", "staff_id", "staffs", "staff_id"),
+    ("store_orders", "order_status", "order_status_lookup", "status_id"),
     ("staffs", "manager_id", "staffs", "staff_id"),
     ("products", "brand_id", "brands", "brand_id"),
     ("products", "category_id", "categories", "category_id"),
@@ -67,6 +68,7 @@ def orphan_references(raw: Tables) -> DataFrame:
     """
     tables = dict(raw.items())
     tables["staffs"] = retype_manager_id(raw.staffs)
+    tables["order_status_lookup"] = status_lookup(raw.staffs.sparkSession)
     parts = []
     for child, column, parent, parent_column in RELATIONS:
         refs = tables[child].groupBy(F.col(column).alias("ref")).agg(F.count(F.lit(1)).alias("n"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.plans import customers, operations, products, sales
 from spokewise.schemas import Tables
 from spokewise.sources.tables import table_path
+from spokewise.sources.versions import newest_rows_sql
 
 # The twelve published analyses, in their usual reading order.
 ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
@@ -32,12 +33,12 @@ VIEW_PREFIX = "vw_"
 def register_views(spark: SparkSession, folder: str) -> list[str]:
     """Publish the analyses stored as ``<folder>/<analysis>.parquet`` as catalog views ``vw_<analysis>``; returns the names.
 
-    A view reads its folder whenever it is queried, so it shows what the latest refresh stored. With a
-    persistent catalog the views outlive the session.
+    A view finds the newest version whenever it is queried, so it shows what the latest refresh stored and
+    never has to be published again. With a persistent catalog the views outlive the session.
     """
     names = []
     for name in ANALYSES:
         view = VIEW_PREFIX + name
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{table_path(folder, name)}`")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {newest_rows_sql(spark, table_path(folder, name))}")
         names.append(view)
     return names

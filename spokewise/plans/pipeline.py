@@ -1,9 +1,9 @@
 """End-to-end jobs that store tables: raw load, cleaning, analyses, facts and the legacy dump.
 
-Every job writes whole tables with overwrite semantics, so rerunning a job
-(also after a stop part way) ends in the same stored state.  Cleaning is
-validated before anything is written: a malformed ship date or manager id
-fails the job with no table replaced.
+Every job writes new versions of whole tables, so rerunning a job (also after a
+stop part way) ends in the same stored state, and jobs that write the same tables
+can run side by side.  Cleaning is validated before anything is written: a
+malformed ship date or manager id fails the job with no table replaced.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from spokewise.plans.facts import order_line_facts
 from spokewise.plans.measures import revenue_per_order
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, Tables
 from spokewise.sources.dump import dumped_tables, ingest_dump_table
-from spokewise.sources.sinks import replace_table, stored_counts, write_table
+from spokewise.sources.sinks import overwrite_files, stored_counts
 from spokewise.sources.tables import load_raw, table_path
+from spokewise.sources.versions import newest, publish, replace_table, resolve, write_table
 
 CLEANERS = {
     "customers": cleaning.clean_customers,
@@ -45,42 +46,37 @@ def store_raw_tables(spark: SparkSession, root: str, out_root: str) -> DataFrame
     raw = load_raw(spark, root)
     paths = {}
     for name, df in raw.items():
-        paths[name] = table_dir(out_root, "raw", name)
-        write_table(df, paths[name])
+        paths[name] = write_table(df, table_dir(out_root, "raw", name))
     return stored_counts(spark, paths)
 
 
 def read_stored(spark: SparkSession, out_root: str, layer: str, schemas: dict) -> Tables:
     return Tables(
         **{
-            name: spark.read.schema(schema).parquet(table_dir(out_root, layer, name))
+            name: spark.read.schema(schema).parquet(resolve(spark, table_dir(out_root, layer, name)))
             for name, schema in schemas.items()
         }
     )
 
 
-def store_clean_tables(raw: Tables, out_root: str) -> DataFrame:
-    """Clean every table and store the ten clean tables; nothing is written if a value is malformed."""
-    spark = raw.store_orders.sparkSession
+def write_clean_tables(raw: Tables, out_root: str) -> dict[str, str]:
+    """Clean every table and store the ten clean tables; returns their folders. Nothing is written if a value is malformed."""
     cleaning.assert_cleanable(raw)
-    clean = cleaning.clean_tables(raw)
-    paths = {}
-    for name, df in clean.items():
-        paths[name] = table_dir(out_root, "clean", name)
-        write_table(df, paths[name])
-    return stored_counts(spark, paths)
+    return {name: write_table(df, table_dir(out_root, "clean", name)) for name, df in cleaning.clean_tables(raw).items()}
+
+
+def store_clean_tables(raw: Tables, out_root: str) -> DataFrame:
+    """Clean and store every table; returns the rows stored per table."""
+    return stored_counts(raw.store_orders.sparkSession, write_clean_tables(raw, out_root))
 
 
 def store_clean_table(raw: Tables, name: str, out_root: str) -> DataFrame:
     """Clean one table, store it, and return the stored rows."""
-    spark = raw.store_orders.sparkSession
     df = CLEANERS.get(name, lambda d: d)(getattr(raw, name))
-    path = table_dir(out_root, "clean", name)
-    write_table(df, path)
-    return spark.read.schema(CLEAN_SCHEMAS[name]).parquet(path)
+    return replace_table(df, table_dir(out_root, "clean", name))
 
 
-def refresh_analytics(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+def refresh_analytics(raw: Tables, out_root: str) -> DataFrame:
     """Clean and store the tables, then compute and store all twelve analyses.
 
     The raw tables are read where they are (copying them first would only
@@ -90,38 +86,64 @@ def refresh_analytics(spark: SparkSession, root: str, out_root: str) -> DataFram
     statistics and pruning, and share one stored table of per-order line
     sums.  Returns the rows stored per analysis.
     """
-    store_clean_tables(load_raw(spark, root), out_root)
-    clean = read_stored(spark, out_root, "clean", CLEAN_SCHEMAS)
+    spark = raw.store_orders.sparkSession
+    folders = write_clean_tables(raw, out_root)
+    clean = Tables(**{name: spark.read.schema(CLEAN_SCHEMAS[name]).parquet(folder) for name, folder in folders.items()})
     return store_analyses(clean, out_root)
 
 
+def publish_release(raw: Tables, out_root: str) -> str:
+    """Store the clean tables and all analyses of ``raw`` as one release; returns its folder.
+
+    The release becomes the newest at ``out_root`` once every table of it is complete. Earlier
+    releases stay as they were; :func:`release_folder` finds the newest.
+    """
+    return publish(raw.store_orders.sparkSession, out_root, lambda folder: refresh_analytics(raw, folder))
+
+
+def release_folder(spark: SparkSession, out_root: str) -> str | None:
+    """The folder of the newest release at ``out_root``, for as long as its reader wants; None if there is none."""
+    return newest(spark, out_root)
+
+
+def release_analysis(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the analyses of a release."""
+    return spark.read.parquet(resolve(spark, table_dir(folder, "analytics", name)))
+
+
 def store_analyses(clean: Tables, out_root: str) -> DataFrame:
     """Compute and store all twelve analyses of the clean tables; returns the rows stored per analysis."""
     spark = clean.store_orders.sparkSession
     # Lines summed per order once, stored, and shared by every analysis that
     # needs only order totals, instead of re-aggregating the lines for each.
-    totals_path = table_dir(out_root, "derived", "order_totals")
-    write_table(revenue_per_order(clean.order_items), totals_path)
+    totals_path = write_table(revenue_per_order(clean.order_items), table_dir(out_root, "derived", "order_totals"))
     clean = clean.with_tables(order_totals=spark.read.parquet(totals_path))
     paths = {}
     for name, analysis in ANALYSES.items():
-        paths[name] = table_dir(out_root, "analytics", name)
-        write_table(analysis(clean), paths[name])
+        paths[name] = write_table(analysis(clean), table_dir(out_root, "analytics", name))
     return stored_counts(spark, paths, "analysis_name")
 
 
-def store_monthly_line_facts(t: Tables, path: str) -> DataFrame:
-    """Store the order-line fact split by order month, replacing the whole table.
+def store_monthly_line_facts(t: Tables, path: str, months: list[str] | None = None) -> DataFrame:
+    """Store the order-line fact split by order month (``yyyy-MM-01``), all of it or only some ``months``.
 
-    Month-bounded reads then prune to their partitions.  No month keeps rows
-    of an order that has since moved to another one.  Rows are dealt by month
-    before they are written, large months to several tasks, so a month has few
-    files.  Returns the rows stored per month.
+    Month-bounded reads then prune to their partitions.  Without ``months`` the whole
+    table is replaced, so no month keeps rows of an order that has since moved to another
+    one.  With them, only these months' orders are joined and only their files are replaced
+    in the newest version.  Rows are dealt by month before they are written, large months to
+    several tasks, so a month has few files.  Returns the rows stored per month.
     """
     spark = t.store_orders.sparkSession
-    facts = order_line_facts(t).withColumn("month_start", month_start("order_date"))
-    write_table(facts.hint("rebalance", "month_start"), path, ["month_start"])
-    stored = spark.read.schema(facts.schema).parquet(path)  # keeps month_start as text
+    folder = newest(spark, path)
+    if months is None or folder is None:
+        facts = order_line_facts(t).withColumn("month_start", month_start("order_date"))
+        folder = write_table(facts.hint("rebalance", "month_start"), path, ["month_start"])
+    else:
+        orders = t.store_orders.where(month_start("order_date").isin(months))
+        facts = order_line_facts(t.with_tables(store_orders=orders)).withColumn("month_start", month_start("order_date"))
+        for month in months:
+            overwrite_files(facts.where(F.col("month_start") == month).drop("month_start"), f"{folder}/month_start={month}")
+    stored = spark.read.schema(facts.schema).parquet(folder)  # keeps month_start as text
     return stored.groupBy("month_start").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
 
 
@@ -133,8 +155,7 @@ def store_legacy_dump(lines: DataFrame, out_root: str) -> DataFrame:
         if name not in RAW_SCHEMAS:
             raise ValueError(f"the dump fills an unknown table {name!r}")
         rows = ingest_dump_table(lines, name)
-        paths[name] = table_dir(out_root, "dump", name)
-        write_table(CLEANERS.get(name, lambda d: d)(rows), paths[name])
+        paths[name] = write_table(CLEANERS.get(name, lambda d: d)(rows), table_dir(out_root, "dump", name))
     return stored_counts(spark, paths)
 
 
@@ -143,11 +164,12 @@ def store_quarantine(raw: Tables, out_root: str) -> tuple[DataFrame, dict[str, i
     spark = raw.store_orders.sparkSession
     classified = classify_order_lines(raw)
     classified = replace_table(classified, table_dir(out_root, "quality", "classified_order_items"))
-    accepted_path = table_dir(out_root, "quality", "accepted_order_items")
-    rejected_path = table_dir(out_root, "quality", "quarantined_order_items")
-    write_table(classified.where(F.col("reason").isNull()).drop("reason"), accepted_path)
-    write_table(
-        classified.where(F.col("reason").isNotNull()).select("id", "order_id", "item_id", "reason"), rejected_path
+    accepted_path = write_table(
+        classified.where(F.col("reason").isNull()).drop("reason"), table_dir(out_root, "quality", "accepted_order_items")
+    )
+    rejected_path = write_table(
+        classified.where(F.col("reason").isNotNull()).select("id", "order_id", "item_id", "reason"),
+        table_dir(out_root, "quality", "quarantined_order_items"),
     )
     counts = {
         "accepted": spark.read.parquet(accepted_path).count(),

@@ -1,33 +1,19 @@
-"""Writing tables: whole-table replacement, month-partitioned facts and stored row counts."""
+"""Files that a stream overwrites, and row counts of stored tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 
-def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
-    """Replace the table at ``path`` as a whole.
+def overwrite_files(df: DataFrame, path: str) -> None:
+    """Replace the files of a folder that only one stream writes; a retried batch replaces its own.
 
-    The new files become visible only when the write job commits; a stopped
-    or failed write is repaired by running the job again, which replaces the
-    whole table once more.
+    Tables that others read meanwhile belong to :mod:`spokewise.sources.versions`.
     """
-    writer = df.write.mode("overwrite")
-    cols = list(partition_by)
-    if cols:
-        writer = writer.partitionBy(*cols)
-    writer.parquet(path)
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` so it fully replaces the table at ``path`` and read the stored table back."""
-    write_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.mode("overwrite").parquet(path)
 
 
 def stored_counts(spark: SparkSession, paths: dict[str, str], name_column: str = "table_name") -> DataFrame:

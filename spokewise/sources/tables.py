@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, Tables
+from spokewise.sources.versions import resolve
 
 
 class SchemaMismatch(ValueError):
@@ -58,7 +59,9 @@ def read_table(
     data scan, and it is remembered per path and file version for the
     life of the process; the scan itself then uses the declared schema, which
     lets Catalyst prune columns and push filters into the Parquet reader.
+    Of a table stored in versions, the newest is read.
     """
+    path = resolve(spark, path)
     if validate:
         version = _file_version(spark, path)
         key = (path, schema.json(), version) if version is not None else None
@@ -69,19 +72,18 @@ def read_table(
     return spark.read.schema(schema).parquet(path)
 
 
-def _read_raw_or_clean(spark: SparkSession, root: str, name: str, validate: bool) -> DataFrame:
-    path = table_path(root, name)
-    try:
-        return read_table(spark, path, RAW_SCHEMAS[name], name, validate)
-    except SchemaMismatch:
-        if CLEAN_SCHEMAS[name] == RAW_SCHEMAS[name]:
-            raise
-        return read_table(spark, path, CLEAN_SCHEMAS[name], name)
+def load_raw(spark: SparkSession, root: str, validate: bool = True) -> Tables:
+    """The nine raw tables stored as ``<root>/<table>.parquet``; a missing or mistyped column is an error."""
+    return Tables(**{name: read_table(spark, table_path(root, name), RAW_SCHEMAS[name], name, validate) for name in RAW_SCHEMAS})
 
 
-def load_raw(spark: SparkSession, root: str, validate: bool = True) -> Tables:
-    """The nine tables stored as ``<root>/<table>.parquet``, raw or already cleaned.
+def load_raw_or_clean(spark: SparkSession, root: str) -> Tables:
+    """Like :func:`load_raw`, for tables that may have been cleaned before."""
 
-    Cleaned tables are only recognised when ``validate`` is set.
-    """
-    return Tables(**{name: _read_raw_or_clean(spark, root, name, validate) for name in RAW_SCHEMAS})
+    def load(name: str) -> DataFrame:
+        try:
+            return read_table(spark, table_path(root, name), RAW_SCHEMAS[name], name)
+        except SchemaMismatch:
+            return read_table(spark, table_path(root, name), CLEAN_SCHEMAS[name], name)
+
+    return Tables(**{name: load(name) for name in RAW_SCHEMAS})

@@ -30,7 +30,7 @@ from spokewise.plans.measures import REVENUE, discount_band, fulfillment_status,
 from spokewise.plans.pipeline import CLEANERS
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from spokewise.sources.dump import dumped_tables, ingest_dump_table
-from spokewise.sources.sinks import write_table
+from spokewise.sources.sinks import overwrite_files
 from spokewise.streaming.sources import run_available, table_stream
 from spokewise.functions.money import round2
 
@@ -47,7 +47,7 @@ def ingest_dump(spark: SparkSession, root: str, target: str, checkpoint: str) ->
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         for name in dumped_tables(batch):
             rows = CLEANERS.get(name, lambda d: d)(ingest_dump_table(batch, name))
-            write_table(rows, f"{target}/{name}/batch_id={batch_id}")
+            overwrite_files(rows, f"{target}/{name}/batch_id={batch_id}")
 
     run_available(table_stream(spark, root, "dump_lines").writeStream.foreachBatch(on_batch), checkpoint)
     rows = []
@@ -88,7 +88,7 @@ def running_status_counts(spark: SparkSession, root: str, target: str, checkpoin
         .groupBy("order_status", "status_name")
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
-    sink = counts.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, target))
+    sink = counts.writeStream.outputMode("complete").foreachBatch(lambda df, _: overwrite_files(df, target))
     run_available(sink, checkpoint)
     return spark.read.parquet(target)
 
@@ -101,7 +101,7 @@ def running_discount_bands(spark: SparkSession, root: str, target: str, checkpoi
         F.sum("quantity").alias("total_units_sold"),
         F.sum(REVENUE).alias(REVENUE),
     )
-    sink = sums.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, target))
+    sink = sums.writeStream.outputMode("complete").foreachBatch(lambda df, _: overwrite_files(df, target))
     run_available(sink, checkpoint)
     return spark.read.parquet(target).select(
         "discount_band", "line_items", F.col("total_units_sold").cast("long"), round2(REVENUE).alias("net_revenue")
@@ -111,5 +111,5 @@ def running_discount_bands(spark: SparkSession, root: str, target: str, checkpoi
 def latest_order_date(spark: SparkSession, root: str, target: str, checkpoint: str) -> datetime.datetime | None:
     """The latest order time seen so far, over all order rows."""
     latest = table_stream(spark, root, "store_orders").agg(F.max("order_date").alias("latest"))
-    run_available(latest.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, target)), checkpoint)
+    run_available(latest.writeStream.outputMode("complete").foreachBatch(lambda df, _: overwrite_files(df, target)), checkpoint)
     return spark.read.parquet(target).first()["latest"]  # one row

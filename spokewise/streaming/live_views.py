@@ -15,6 +15,7 @@ from spokewise.operators.cleaning import status_lookup
 from spokewise.plans.catalog import ANALYSES, register_views
 from spokewise.plans.pipeline import layer_dir, store_analyses, table_dir
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, Tables
+from spokewise.sources.versions import newest, write_table
 from spokewise.streaming.incremental import ingest_table
 
 # The column that sums up a view; all others have net_revenue.
@@ -29,14 +30,17 @@ MEASURES = {
 
 
 def publish(spark: SparkSession, out: str) -> list[str]:
-    """Publish the twelve views over the analyses under ``out``; returns their names.
+    """Publish the twelve views over the analyses under ``out``, if they aren't yet; returns their names.
 
-    Analyses not stored yet start as those of empty tables; stored ones stay as they are.
+    Analyses not stored yet start as those of empty tables; stored ones stay as they are. Views that exist
+    stay too, since each finds the newest results by itself.
     """
     empty = Tables(**{name: spark.createDataFrame([], CLEAN_SCHEMAS[name]) for name in RAW_SCHEMAS})
     empty = empty.with_tables(order_status_lookup=status_lookup(spark))
     for name, analysis in ANALYSES.items():
-        analysis(empty).write.mode("ignore").parquet(table_dir(out, "analytics", name))
+        path = table_dir(out, "analytics", name)
+        if newest(spark, path) is None:
+            write_table(analysis(empty), path)
     return register_views(spark, layer_dir(out, "analytics"))
 
 
@@ -49,16 +53,15 @@ def take_in(spark: SparkSession, root: str, out: str) -> None:
     store_analyses(Tables(**tables, order_status_lookup=status_lookup(spark)), out)
 
 
+def measured(rows: DataFrame, view: str) -> DataFrame:
+    """The number of a view's rows and the sum of its measure."""
+    return rows.agg(
+        F.lit(view).alias("view_name"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum(MEASURES.get(view, "net_revenue")).cast("double").alias("total"),
+    )
+
+
 def totals(spark: SparkSession, views: list[str]) -> DataFrame:
     """Rows of each view and the sum of its measure."""
-    return reduce(
-        DataFrame.unionByName,
-        [
-            spark.table(view).agg(
-                F.lit(view).alias("view_name"),
-                F.count(F.lit(1)).alias("row_count"),
-                F.sum(MEASURES.get(view, "net_revenue")).cast("double").alias("total"),
-            )
-            for view in views
-        ],
-    )
+    return reduce(DataFrame.unionByName, [measured(spark.table(view), view) for view in views])

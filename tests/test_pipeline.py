@@ -11,7 +11,8 @@ from spokewise.plans import facts, pipeline
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from spokewise.__main__ import main
 from spokewise.session import apply_scale_settings, scale_settings
-from spokewise.sources.tables import SchemaMismatch, load_raw
+from spokewise.sources.tables import SchemaMismatch, load_raw, load_raw_or_clean
+from spokewise.sources.versions import newest
 
 
 @pytest.fixture()
@@ -41,6 +42,16 @@ def test_load_checks_schema(spark, copied_root, tmp_path):
         load_raw(spark, root)
 
 
+def test_a_date_is_no_raw_ship_date(spark, copied_root, tmp_path):
+    root = str(tmp_path / "dated")
+    for name, df in load_raw(spark, copied_root).items():
+        if name == "store_orders":
+            df = df.withColumn("shipped_date", F.lit(None).cast("date"))
+        df.write.parquet(f"{root}/{name}.parquet")
+    with pytest.raises(SchemaMismatch, match="shipped_date is date, expected string"):
+        jobs.load_raw_tables(spark, root)
+
+
 def test_clean_tables_is_idempotent_and_keeps_every_row(spark, copied_root, tmp_path):
     out = str(tmp_path / "out")
     counts = {r["table_name"]: r["row_count"] for r in pipeline.store_clean_tables(load_raw(spark, copied_root), out).collect()}
@@ -57,7 +68,7 @@ def test_clean_tables_is_idempotent_and_keeps_every_row(spark, copied_root, tmp_
 def test_malformed_values_store_nothing(spark, copied_root, tmp_path):
     out = str(tmp_path / "out")
     pipeline.store_clean_tables(load_raw(spark, copied_root), out)
-    before = _sorted(spark.read.parquet(f"{out}/clean/store_orders.parquet"))
+    before = _sorted(spark.read.parquet(newest(spark, f"{out}/clean/store_orders.parquet")))
     bad_root = str(tmp_path / "bad")
     raw = load_raw(spark, copied_root)
     for name, df in raw.items():
@@ -66,7 +77,7 @@ def test_malformed_values_store_nothing(spark, copied_root, tmp_path):
         df.write.parquet(f"{bad_root}/{name}.parquet")
     with pytest.raises(cleaning.MalformedValue):
         pipeline.store_clean_tables(load_raw(spark, bad_root), out)
-    assert _sorted(spark.read.parquet(f"{out}/clean/store_orders.parquet")) == before
+    assert _sorted(spark.read.parquet(newest(spark, f"{out}/clean/store_orders.parquet"))) == before
 
 
 def test_reruns_end_in_the_same_state(spark, copied_root):
@@ -89,6 +100,23 @@ def test_monthly_facts_keep_no_month_that_an_order_has_left(spark, copied_root,
     assert sum(again.values()) == facts.order_line_facts(t).count()
 
 
+def test_rewriting_a_month_leaves_the_files_of_others(spark, copied_root, tmp_path):
+    t = cleaning.clean_tables(load_raw(spark, copied_root))
+    path = str(tmp_path / "facts")
+    full = {r["month_start"]: r["row_count"] for r in pipeline.store_monthly_line_facts(t, path).collect()}
+    first, second = sorted(m for m in full if m)[:2]
+
+    def files():
+        stored = spark.read.option("basePath", newest(spark, path)).parquet(newest(spark, path))
+        return {r["f"] for r in stored.where(~F.col("month_start").cast("string").isin(first, second)).select(F.input_file_name().alias("f")).distinct().collect()}
+
+    before = files()
+    fewer = t.with_tables(store_orders=t.store_orders.where(F.date_format("order_date", "yyyy-MM-01") != first))
+    again = {r["month_start"]: r["row_count"] for r in pipeline.store_monthly_line_facts(fewer, path, [first, second]).collect()}
+    assert again == {m: n for m, n in full.items() if m != first}
+    assert files() == before
+
+
 def test_legacy_dump_loads_clean_tables(spark, copied_root):
     counts = {r["table_name"]: r["row_count"] for r in jobs.load_legacy_dump(spark, copied_root).collect()}
     assert counts == {
@@ -119,10 +147,10 @@ def test_views_follow_the_latest_refresh(spark, copied_root, tmp_path):
 def test_cleaning_accepts_its_own_stored_tables(spark, copied_root, tmp_path):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     counts = _sorted(pipeline.store_clean_tables(load_raw(spark, copied_root), first))
-    assert _sorted(pipeline.store_clean_tables(load_raw(spark, f"{first}/clean"), second)) == counts
+    assert _sorted(pipeline.store_clean_tables(load_raw_or_clean(spark, f"{first}/clean"), second)) == counts
     for name in CLEAN_SCHEMAS:
-        again = spark.read.parquet(pipeline.table_dir(second, "clean", name))
-        assert _sorted(again) == _sorted(spark.read.parquet(pipeline.table_dir(first, "clean", name)))
+        again, before = (spark.read.parquet(newest(spark, pipeline.table_dir(out, "clean", name))) for out in (second, first))
+        assert _sorted(again) == _sorted(before)
 
 
 def test_results_do_not_depend_on_partitioning(spark, copied_root):
@@ -137,9 +165,9 @@ def test_results_do_not_depend_on_partitioning(spark, copied_root):
 
 def test_refresh_stores_what_the_analyses_return(spark, copied_root, tmp_path):
     out = str(tmp_path / "out")
-    pipeline.refresh_analytics(spark, copied_root, out)
+    pipeline.refresh_analytics(load_raw(spark, copied_root), out)
     for name in ("monthly_revenue_trend", "customer_rfm", "store_staff_performance", "revenue_by_state"):
-        stored = spark.read.parquet(pipeline.table_dir(out, "analytics", name))
+        stored = spark.read.parquet(newest(spark, pipeline.table_dir(out, "analytics", name)))
         assert _sorted(stored) == _sorted(getattr(jobs, name)(spark, copied_root))
 
 

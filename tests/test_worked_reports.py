@@ -96,7 +96,7 @@ def test_cohorts_follow_first_orders(shop):
 
 def test_key_reports(spark, shop):
     orphans = {tuple(r)[:2] for r in orphan_references(shop[0]).collect()}
-    assert orphans
+    assert len(orphans) == 12
     repeated = make_tables(spark, **BASE | {"products": BASE["products"] * 2})
     assert key_violations(shop[0]).count() == 0 and key_violations(repeated).count() == 1
 
