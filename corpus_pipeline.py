@@ -7,6 +7,7 @@ reads it, so a stop costs one stage at most.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +20,34 @@ from spokewise.llm.packing import pack, token_lengths
 from spokewise.sources.intermediate import stored
 
 
+#: A file holds fewer rows than this power of two.
+ROW_BITS = 40
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents, stored with a unique ``row``, since doc_ids can be missing or repeated."""
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    """The documents as ``row, document``: a unique number, since doc_ids can be missing or repeated, and all columns.
+
+    The number is the row's place in its file, so it is the same whenever the files are read and no text is
+    stored again. Documents that don't come straight from Parquet files are stored first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        rows = docs.select(place["file_path"].alias("file"), place["row_index"].alias("at"), F.struct("*").alias("document"))
+    except AnalysisException:
+        return numbered(stored(docs, "documents"))
+    files = sorted(r["file"] for r in rows.select("file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame([(x, i << ROW_BITS) for i, x in enumerate(files)], "file string, first long")
+    return rows.join(F.broadcast(numbers), "file").select((F.col("first") + F.col("at")).alias("row"), "document")
 
 
 def by_row(rows: DataFrame) -> DataFrame:
     """Each row as a document of its own."""
-    return rows.select(F.col("row").alias("doc_id"), "text")
+    return rows.select(F.col("row").alias("doc_id"), "document.text")
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents of ``rows`` but for the dropped ones (``row``)."""
-    return rows.join(dropped, "row", "left_anti").drop("row")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def one_of_each(rows: DataFrame, found: DataFrame, group: str, stays: Column) -> DataFrame:
@@ -42,7 +58,7 @@ def one_of_each(rows: DataFrame, found: DataFrame, group: str, stays: Column) ->
     """
     others = stored(found.where("not kept").select(F.col("doc_id").alias("row"), F.col(group).alias("group")), "copies")
     members = others.unionByName(others.select(F.col("group").alias("row"), "group").distinct())
-    members = members.join(rows.select("row", F.col("doc_id").cast("long").alias("doc_id")), "row")
+    members = members.join(rows.select("row", F.col("document.doc_id").cast("long").alias("doc_id")), "row")
     staying = members.groupBy("group").agg(stays.alias("row")).select("row")
     return without(rows, members.select("row").join(staying, "row", "left_anti"))
 
