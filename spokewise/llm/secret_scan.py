@@ -34,11 +34,22 @@ class Rule:
     least: int = 1
 
 
-RULES = (
+#: Values assigned to secret names, access key ids, and long hexadecimal numbers.
+BASE_RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", "AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", "[0-9a-f]{24,}", 0, 24),
 )
+#: Base rules first, then key files, passwords in addresses and tokens with a provider's own prefix.
+RULES = (
+    *BASE_RULES,
+    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\\s]+"),
+    Rule("url_password", "[a-z][a-z0-9+.-]{0,20}://[^\\s:/@]+:([^\\s:/@]+)@", 1, 1),
+    Rule("code_host_token", "gh[opsur]_[A-Za-z0-9]+", 0, 40),
+    Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]+", 0, 20),
+    Rule("payment_key", "[rs]k_live_[A-Za-z0-9]+", 0, 24),
+    Rule("signed_token", "eyJ[A-Za-z0-9_-]+\\.eyJ[A-Za-z0-9_-]+\\.[A-Za-z0-9_-]+", 0, 40),
+)
 
 
 def _strings(parsed) -> tuple[set[str] | None, list]:
