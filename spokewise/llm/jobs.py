@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.llm.centroids import cluster_vectors
@@ -23,10 +23,10 @@ from spokewise.llm.line_dedup import remove_repeated_passages
 from spokewise.llm.near_dedup import near_duplicates
 from spokewise.llm.packing import pack, token_lengths
 from spokewise.llm.quality import learn_quality, score_quality
-from spokewise.llm.secret_scan import RULES, find_secrets
+from spokewise.llm.secret_scan import BASE_RULES, find_secrets
 from spokewise.llm.token_grammar import read_token_documents, write_token_shards
 from spokewise.llm.word_lexicon import decode_documents, encode_documents
-from spokewise.sources.intermediate import new_path
+from spokewise.sources.intermediate import new_path, stored
 
 END_ID = 1
 
@@ -84,10 +84,13 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of each document by kind, with a digest of their places."""
     found = find_secrets(table(spark, root, "documents"))
     kinds = F.transform("spans", lambda x: x["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long") for rule in RULES]
-    places = F.array_join(F.transform("spans", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
-    found = found.select("doc_id", *[n.alias(f"n_{rule.kind}") for n, rule in zip(counts, RULES, strict=True)], places.alias("spans"))
-    return found.withColumn("base_sha256", F.sha2("spans", 256))
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES]
+
+    def places(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    base = F.filter("spans", lambda x: x["kind"].isin([rule.kind for rule in BASE_RULES]))
+    return found.select("doc_id", *counts, places("spans").alias("spans"), F.sha2(places(base), 256).alias("base_sha256"))
 
 
 def length_packing(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +124,8 @@ def filter_interaction_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of all documents' token ids and of the texts that these decode to."""
-    found = decode_documents(encode_documents(table(spark, root, "documents"), tokenizer_json()), tokenizer_json())
+    encoded = stored(encode_documents(table(spark, root, "documents"), tokenizer_json()), "token-ids")
+    found = decode_documents(encoded, tokenizer_json())
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")

@@ -4,13 +4,13 @@ The most frequent words of a corpus are tokenised once and compiled into an auto
 beginnings and equal endings (a minimal acyclic transducer). Every edge adds a number, and the sum along a
 word's path is the word's place in the table of ids. The automaton is one file that Spark hands to every
 executor, whose workers map it into memory and share the pages. Words that it lacks are merged by the
-tokenizer itself, so the ids are always the tokenizer's own.
+tokenizer itself, once in each worker, so the ids are always the tokenizer's own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from os.path import commonprefix
 
 import numpy as np
@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.arrow_words import NOT_BLANK, Words, cut_words, slices
 from spokewise.llm.tokens import TextEncoder, encoder, spread
-from spokewise.sources.intermediate import new_path
+from spokewise.sources.intermediate import new_path, stored
 
 #: The lexicon holds at most so many words, the most frequent ones of at most so many bytes.
-LEXICON_WORDS, WORD_BYTES = 60_000, 40
-#: Tokens decoded at once.
-DECODED_IDS = 500_000
+LEXICON_WORDS, WORD_BYTES = 100_000, 40
+#: Other words that a worker remembers before it starts afresh.
+REMEMBERED = 300_000
+#: Bytes of text encoded and tokens decoded at once. Two of an executor's workers take under a gigabyte with these.
+ENCODED_BYTES, DECODED_IDS = 500_000, 200_000
 PARTS = ("edges", "targets", "skips", "final", "starts", "ids")
 
 
@@ -107,7 +109,7 @@ def lexicon_bytes(words: list[str], encode: TextEncoder) -> bytes:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, size=ENCODED_BYTES):
             words = cut_words(part["text"], NOT_BLANK, lower=False)
             _, first, counts = np.unique(words.hash, return_index=True, return_counts=True)
             short = words.end[first] - words.start[first] <= WORD_BYTES
@@ -116,10 +118,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def build_lexicon(docs: DataFrame, tokenizer_json: str, size: int = LEXICON_WORDS) -> str:
-    """Compile the ``size`` most frequent words of all texts in ``docs`` and hand them to the executors; returns the file's name."""
+    """Compile the most frequent words of all texts in ``docs``, at most ``size``, and hand them to the executors.
+
+    Words whose counts differ by less than a tenth may get in together or not at all. Returns the
+    file's name.
+    """
     spark = docs.sparkSession
     counts = docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    counts = stored(counts.where("n > 1").withColumn("level", F.floor(8 * F.log2("n")).cast("int")), "word-counts")
+    least, held = 0, 0
+    for r in counts.groupBy("level").count().orderBy(F.desc("level")).collect():  # at most 504 levels
+        held += r["count"]
+        if held > size:
+            least = r["level"] + 1
+            break
+    words = [r["word"] for r in counts.where(F.col("level") >= least).select("word").collect()]
     path = new_path(spark, "lexicon")
     _write_file(spark, path, lexicon_bytes(words, encoder(tokenizer_json)))
     spark.sparkContext.addFile(path)
@@ -143,13 +156,17 @@ def _lexicon(name: str) -> Lexicon:
 
 def encode_words(words: Words, lexicon: Lexicon, encode: TextEncoder) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words in a row, and the number of each document's ids."""
-    _, first, number = np.unique(words.hash, return_index=True, return_inverse=True)
+    distinct, first, number = np.unique(words.hash, return_index=True, return_inverse=True)
     places = lexicon.places(words.data, words.start[first], words.end[first])
     new = np.flatnonzero(places < 0)
-    merged, sizes = encode.encode_words([words.text(i).decode() for i in first[new]])
+    if len(encode.known) > REMEMBERED:
+        encode.forget()
+    unknown = new[~np.isin(distinct[new], encode.known, assume_unique=True)]
+    encode.learn([words.text(i).decode() for i in first[unknown]], distinct[unknown])
+    merged = np.searchsorted(encode.known, distinct[new])
     at, count = lexicon.starts[places].astype(np.int64), np.diff(lexicon.starts, append=0)[places].astype(np.int64)
-    at[new], count[new] = len(lexicon.ids) + np.cumsum(sizes) - sizes, sizes
-    store = np.append(lexicon.ids, merged.astype(np.int32))
+    at[new], count[new] = len(lexicon.ids) + encode.at[merged], encode.size[merged]
+    store = np.append(lexicon.ids, encode.store.astype(np.int32))
     return store[spread(at[number], count[number])], np.diff(np.append(0, np.cumsum(count[number]))[words.first])
 
 
@@ -157,7 +174,7 @@ def _encode(tokenizer, name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer.value)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=ENCODED_BYTES):
                 if encode.by_word:
                     ids, counts = encode_words(cut_words(part["text"], NOT_BLANK, lower=False), _lexicon(name), encode)
                 else:
@@ -178,16 +195,25 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_encode(sent, name), "doc_id long, ids array<int>")
 
 
+def decoder(tokenizer_json: str) -> Callable[[list[int]], str]:
+    """What turns ids into text. Tokenizers without a decoder join their tokens by blanks."""
+    tokenizer = encoder(tokenizer_json).tokenizer
+    if tokenizer.decoder is not None:
+        return partial(tokenizer.decode, skip_special_tokens=False)
+    tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+    return lambda ids: " ".join([tokens[i] for i in ids])
+
+
 def _decode(tokenizer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = encoder(tokenizer.value).tokenizer.decode_batch
+        decode = decoder(tokenizer.value)
         for batch in batches:
             ends = np.cumsum(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
             at = 0
             while at < len(batch):
                 to = max(at + 1, int(np.searchsorted(ends, DECODED_IDS + (ends[at - 1] if at else 0), side="right")))
                 part = batch.slice(at, to - at)
-                texts = decode([ids or [] for ids in part["ids"].to_pylist()], skip_special_tokens=False)
+                texts = [decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in part["ids"]]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
                 at = to
 
