@@ -2,8 +2,8 @@
 
 Documents are tokenised in ascending doc_id order and cut into shards. In each shard, frequent pairs
 of neighbouring ids are replaced by new symbols again and again, as in Re-Pair: a rule says which two
-symbols a new one stands for. A round replaces several thousand of the most frequent pairs at once;
-where two of them overlap, the more frequent one wins. No symbol spans two documents.
+symbols a new one stands for. A round replaces all frequent pairs at once; where two of them overlap,
+the more frequent one wins. Rounds go on until no pair is frequent. No symbol spans two documents.
 
 A shard is one Parquet row. Its ``payload`` holds, as little-endian 32-bit integers: magic number,
 first new symbol, numbers of rules, symbols and documents; the rules (two symbols each); the number of
@@ -27,23 +27,21 @@ from spokewise.llm.tokens import encoder
 
 MAGIC = 0x52505231
 SHARD_IDS = 1_000_000
-ROUNDS, PAIRS_PER_ROUND, LEAST_COUNT = 8, 4096, 6
+#: A pair is frequent from so many occurrences on, and gets a rule where a round can replace so many of them.
+LEAST_COUNT, LEAST_REPLACED = 6, 3
 COUNTER_BITS = 20
 SHARD_COLUMNS = "part int, shard int, n_ids long, doc_ids array<long>, payload binary"
 
 
 def ranked_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent values, most frequent first; where they occur; and which of them is there.
+    """The frequent values, most frequent first; where they occur; and which of them is there.
 
     Hashed counters leave out most rare values, and the rest is counted exactly.
     """
     slot = (mix(pairs) >> np.uint64(64 - COUNTER_BITS)).astype(np.int32)
-    counts = np.bincount(slot, minlength=1 << COUNTER_BITS)
-    filled = counts[counts >= LEAST_COUNT]
-    least = np.partition(filled, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND] if len(filled) > PAIRS_PER_ROUND else LEAST_COUNT
-    often = np.flatnonzero((counts >= least)[slot])
+    often = np.flatnonzero((np.bincount(slot, minlength=1 << COUNTER_BITS) >= LEAST_COUNT)[slot])
     values, number, exact = np.unique(pairs[often], return_inverse=True, return_counts=True)
-    order = np.argsort(-exact, kind="stable")[:PAIRS_PER_ROUND]
+    order = np.argsort(-exact, kind="stable")
     order = order[exact[order] >= LEAST_COUNT]
     rank = np.full(len(values), len(order))
     rank[order] = np.arange(len(order))
@@ -51,6 +49,18 @@ def ranked_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return values[order], often[chosen], rank[number][chosen]
 
 
+def replaceable(where: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which of the frequent pairs at the ascending places ``where`` are replaced: no two overlap, and lower ranks win.
+
+    A symbol that repeats itself gives a run of equal pairs, of which every other one is taken.
+    """
+    touching, number = np.diff(where) == 1, np.arange(len(where))
+    beaten = np.append(False, touching & (rank[:-1] < rank[1:])) | np.append(touching & (rank[1:] < rank[:-1]), False)
+    same = np.append(False, touching & (rank[1:] == rank[:-1]))
+    run = np.maximum.accumulate(np.where(same, 0, number))
+    return ~beaten & ((number - run) % 2 == 0)
+
+
 def compress(ids: np.ndarray, sizes: np.ndarray) -> bytes:
     """Grammar-compress documents of the given sizes, whose ids follow each other."""
     first_new = symbol = int(ids.max(initial=0)) + 1
@@ -58,21 +68,25 @@ def compress(ids: np.ndarray, sizes: np.ndarray) -> bytes:
     last = np.zeros(len(ids), dtype=bool)  # whether a symbol ends a document
     last[np.cumsum(sizes)[sizes > 0] - 1] = True
     rules, lengths = np.zeros((0, 2), dtype=np.uint32), np.ones(first_new, dtype=np.uint32)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        inside = np.flatnonzero(~last[:-1])
-        chosen, where, which = ranked_pairs(pairs[inside])
+    # Where a frequent pair may begin: anywhere at first, then where one was left or a new symbol came in.
+    maybe = ~last
+    while True:
+        places = np.flatnonzero(maybe)
+        chosen, where, rank = ranked_pairs(symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1])
         if not len(chosen):
             break
-        rank = np.full(len(pairs) + 2, len(chosen), dtype=np.int32)
-        rank[inside[where] + 1] = which
-        at = np.flatnonzero((rank[1:-1] < rank[:-2]) & (rank[1:-1] <= rank[2:]))
-        used, number = np.unique(rank[1:-1][at], return_inverse=True)
+        where = places[where]
+        taken = replaceable(where, rank)
+        # The most frequent pair is always taken often enough, so every round replaces something.
+        taken &= (np.bincount(rank[taken], minlength=len(chosen)) >= LEAST_REPLACED)[rank]
+        at = where[taken]
+        used, number = np.unique(rank[taken], return_inverse=True)
         new = np.stack([chosen[used] >> np.uint64(32), chosen[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         symbols[at], last[at] = symbol + number, last[at + 1]
-        symbols, last = np.delete(symbols, at + 1), np.delete(last, at + 1)
+        maybe[:] = False
+        maybe[where] = maybe[at - 1] = True
+        maybe &= ~last
+        symbols, last, maybe = (np.delete(x, at + 1) for x in (symbols, last, maybe))
         rules, lengths = np.concatenate([rules, new]), np.append(lengths, lengths[new].sum(1, dtype=np.uint32))
         symbol += len(new)
     starts = np.zeros(len(sizes), dtype=np.uint32)

@@ -5,7 +5,7 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ from spokewise.llm.language_id import identify_languages, learn_languages
 from spokewise.llm.line_dedup import remove_repeated_passages
 from spokewise.llm.quality import learn_quality, score_quality
 from spokewise.llm.secret_scan import find_secrets, trigram_query
-from spokewise.llm.token_grammar import Shard, compress, read_token_documents, write_token_shards
+from spokewise.llm.token_grammar import LEAST_COUNT, Shard, compress, read_token_documents, write_token_shards
 from spokewise.sources.intermediate import new_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, text_sha256 string, node long"
@@ -143,6 +143,17 @@ def test_grammar_decodes_single_documents():
     assert all(np.array_equal(shard.document(i), x) for i, x in enumerate(parts))
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 6, 40])
+def test_grammar_leaves_no_frequent_pair(kinds):
+    parts = [np.array(RANDOM.choices(range(kinds), k=n), dtype=np.uint32) for n in (900, 1, 0, 2500, 7)]
+    shard = Shard(compress(np.concatenate(parts), np.array([len(x) for x in parts])))
+    ends = [*shard.starts[1:].tolist(), len(shard.symbols)]
+    documents = [shard.symbols[a:b].tolist() for a, b in zip(shard.starts.tolist(), ends, strict=True)]
+    pairs = Counter(pair for x in documents for pair in zip(x, x[1:]))
+    assert max(pairs.values(), default=0) < LEAST_COUNT
+    assert all(np.array_equal(shard.document(i), x) for i, x in enumerate(parts))
+
+
 def test_secrets_by_leftmost_matches(spark):
     # Made-up credentials.
     rows = [
