@@ -22,7 +22,7 @@ from spokewise.llm.language_id import held_out, identify_languages, learn_langua
 from spokewise.llm.line_dedup import remove_repeated_passages
 from spokewise.llm.near_dedup import near_duplicates
 from spokewise.llm.packing import pack, token_lengths
-from spokewise.llm.quality import learn_quality, score_quality
+from spokewise.llm.quality import learn_quality, measure_documents, score_quality
 from spokewise.llm.secret_scan import BASE_RULES, find_secrets
 from spokewise.llm.token_grammar import read_token_documents, write_token_shards
 from spokewise.llm.word_lexicon import decode_documents, encode_documents
@@ -100,8 +100,8 @@ def length_packing(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones."""
-    docs = table(spark, root, "documents")
-    return score_quality(docs, learn_quality(docs, table(spark, root, "labels")))
+    measured = stored(measure_documents(table(spark, root, "documents")), "quality-measures")
+    return score_quality(measured, learn_quality(measured, table(spark, root, "labels")))
 
 
 def language_identification(spark: SparkSession, root: str) -> DataFrame:

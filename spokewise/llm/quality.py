@@ -6,7 +6,8 @@ start from the labelled documents. In each round, each names the unlabelled docu
 of, and the other learns from them as well. Labelled documents kept aside then calibrate the two views
 and weigh them against each other, so a view that knows little has little say.
 
-Models are fitted on bounded samples, chosen by a hash of the doc_id; every document is scored.
+All unlabelled documents are scored in each round, and what a view learns from is drawn from all that
+the other is sure of, evenly over sources. Texts are measured once; rounds and scores read the measures.
 """
 
 from __future__ import annotations
@@ -15,18 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.arrow_words import NOT_BLANK, cut_words, slices, text_buffer
 
-#: About so many labelled and unlabelled documents are learned from.
-LABELLED, UNLABELLED = 10_000, 10_000
+#: About so many labelled documents are learned from.
+LABELLED = 10_000
 ROUNDS = 3
-#: A view names at most this share of the unlabelled documents as good and as bad, where it is so sure.
-NAMED_SHARE, SURE = 0.1, 0.95
+#: In a round, a view learns from about so many good and as many bad documents of which the other is so sure.
+TAUGHT, SURE = 1_000, 0.95
+#: A language has a weight of its own once so many of the documents learned from declare it.
+LANG_DOCS = 4
 SIGNS = [ord(x) for x in ".,!?|*#$%&-:;/<>{}[]()=_\"'@"]
-LANG_SLOTS = 64
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -48,21 +51,18 @@ def content_features(texts: pa.Array) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-def metadata_features(batch: pa.RecordBatch, sources: np.ndarray) -> np.ndarray:
-    """The source's place in the sorted ``sources``, from 1, or 0 for others; language as hashed indicators; the declared length."""
-    out = np.zeros((len(batch), 1 + LANG_SLOTS + 1))
-    out[:, 0] = source_numbers(batch["source"], sources)
-    lang = batch["lang"].drop_null().to_numpy(zero_copy_only=False)
-    out[np.flatnonzero(batch["lang"].is_valid()), 1 + lang % LANG_SLOTS] = 1
-    out[:, -1] = np.log1p(np.maximum(0, batch["n_chars"].fill_null(0).to_numpy(zero_copy_only=False)))
-    return out
+def numbered(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each value's place in the sorted ``known``, from 1; 0 for others."""
+    place = np.searchsorted(known, values)
+    return np.where(np.append(known, 0)[place] == values, place + 1, 0) * (place < len(known))
 
 
-def source_numbers(found: pa.Array, sources: np.ndarray) -> np.ndarray:
-    values = found.fill_null(0).to_numpy(zero_copy_only=False)
-    place = np.searchsorted(sources, values)
-    known = np.append(sources, 0)[place] == values
-    return np.where(known & (place < len(sources)) & found.is_valid().to_numpy(zero_copy_only=False), place + 1, 0)
+class Rows:
+    """Measures of some documents; a missing source or language is 0."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch):
+        self.source, self.lang, self.length = (np.asarray(rows[c]) for c in ("source", "lang", "length"))
+        self.content = np.frombuffer(b"".join(rows["content"].to_pylist()), np.float32).astype(np.float64).reshape(len(self.source), -1)
 
 
 class Logistic:
@@ -117,107 +117,117 @@ class Logistic:
 class QualityModel:
     """The two views and what combines them."""
 
-    def __init__(self, views: list[np.ndarray], labels: np.ndarray, sources: np.ndarray):
-        """``views``: a feature matrix each; ``labels``: 1, 0, or -1 for unlabelled rows; ``sources``: sorted hashes."""
-        self.sources = sources
-        known = np.flatnonzero(labels >= 0)
-        aside = np.concatenate([known[labels[known] == x][::4] for x in (0, 1)])
-        learned = np.setdiff1d(known, aside)
-        unlabelled = np.flatnonzero(labels < 0)
-        named: list[dict[int, int]] = [{}, {}]  # what each view is taught by the other
-        for turn in range(ROUNDS + 1):
-            self.views = []
-            for view, taught, groups in zip(views, named, (0, len(sources)), strict=True):
-                rows = np.append(learned, np.array(list(taught), dtype=np.int64))
-                self.views.append(Logistic(view[rows], np.append(labels[learned], list(taught.values())), groups=groups))
-            if turn == ROUNDS or not len(unlabelled):
-                break
-            for i, model in enumerate(self.views):
-                sure = Logistic.probability(Logistic(model.logit(views[i][aside])[:, None], labels[aside]).logit(model.logit(views[i][unlabelled])[:, None]))
-                most = max(1, int(NAMED_SHARE * len(unlabelled)))
-                order = np.argsort(sure, kind="stable")
-                good, bad = order[::-1][:most], order[:most]
-                named[1 - i] = {int(unlabelled[x]): 1 for x in good if sure[x] >= SURE} | {int(unlabelled[x]): 0 for x in bad if sure[x] <= 1 - SURE}
-        logits = self.logits([view[aside] for view in views])
-        self.calibrated = [Logistic(logits[:, [i]], labels[aside]) for i in range(2)]
-        self.combined = Logistic(logits, labels[aside])
-
-    def logits(self, views: list[np.ndarray]) -> np.ndarray:
-        return np.stack([model.logit(view) for model, view in zip(self.views, views, strict=True)], axis=1)
-
-    def scores(self, views: list[np.ndarray]) -> list[np.ndarray]:
+    def __init__(self, learned: list[pa.Table], aside: pa.Table):
+        """``learned``: labelled rows for the content view and for the metadata view; ``aside``: those that calibrate both."""
+        content, metadata = map(Rows, learned)
+        self.sources = np.setdiff1d(metadata.source, [0])
+        langs, documents = np.unique(metadata.lang, return_counts=True)
+        self.langs = langs[(langs != 0) & (documents >= LANG_DOCS)]
+        labels = [np.asarray(x["label"]) for x in (*learned, aside)]
+        self.views = [Logistic(content.content, labels[0]), Logistic(self.metadata(metadata), labels[1], groups=len(self.sources))]
+        logits = self.logits(Rows(aside))
+        self.calibrated = [Logistic(logits[:, [i]], labels[2]) for i in range(2)]
+        self.combined = Logistic(logits, labels[2])
+
+    def metadata(self, rows: Rows) -> np.ndarray:
+        """The source's number, an indicator for each language, and the declared length."""
+        langs = numbered(rows.lang, self.langs)[:, None] == np.arange(1, len(self.langs) + 1)
+        return np.column_stack([numbered(rows.source, self.sources), langs, rows.length])
+
+    def logits(self, rows: Rows) -> np.ndarray:
+        return np.stack([self.views[0].logit(rows.content), self.views[1].logit(self.metadata(rows))], axis=1)
+
+    def scores(self, rows: Rows) -> list[np.ndarray]:
         """Calibrated probabilities of good quality: by content, by metadata, by both."""
-        logits = self.logits(views)
+        logits = self.logits(rows)
         found = [model.logit(logits[:, [i]]) for i, model in enumerate(self.calibrated)] + [self.combined.logit(logits)]
         return [Logistic.probability(x) for x in found]
 
 
-def _views(part: pa.RecordBatch, sources: np.ndarray) -> list[np.ndarray]:
-    return [content_features(part["text"]), metadata_features(part, sources)]
+MEASURES = "source long, lang long, length double, content binary"
+MEASURED = ["source", "lang", "length", "content"]
+SCORES = ["content_score", "metadata_score", "score"]
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            rows = [[x.astype(np.float32).tobytes() for x in view] for view in _views(part, np.zeros(0, np.int64))]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], part["source"], *(pa.array(x, pa.binary()) for x in rows)], ["doc_id", "label", "source", "content", "metadata"])
-
-
-COLUMNS = (("doc_id", "long"), ("text", "string"), ("source", "string"), ("lang", "string"), ("n_chars", "long"))
-
-
-def _described(docs: DataFrame) -> DataFrame:
-    """The columns that scores depend on; source and language as hashes of the whole value."""
-    docs = docs.select(*[F.col(c).cast(kind) for c, kind in COLUMNS])
-    return docs.withColumns({c: F.when(F.col(c).isNotNull(), F.xxhash64(c)) for c in ("source", "lang")})
+            content = pa.array([x.tobytes() for x in content_features(part["text"]).astype(np.float32)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in ("doc_id", "source", "lang", "length")), content], ["doc_id", *MEASURED])
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Co-train on ``labels`` (``doc_id, quality``: 1 good, 0 bad) and unlabelled documents.
+def measure_documents(docs: DataFrame) -> DataFrame:
+    """What scores depend on, for each of ``docs`` (``doc_id, text, source, lang, n_chars``).
 
-    Rows without a label count as unlabelled; where labels of a document differ, most decide, and good
-    wins a tie. Returns None unless both classes have at least eight labelled documents.
+    Missing texts are empty, other missing values say nothing. Store the result: it is read many times.
     """
-    docs = _described(docs)
-    labels = labels.where("quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.round(F.avg("quality")).cast("int").alias("label"))
-    n_docs, n_labels = docs.count(), labels.count()
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    chosen = labels.where(place < 1_000_000 * min(1.0, LABELLED / max(1, n_labels)))
-    labelled = docs.join(chosen, "doc_id")
-    others = docs.where(place < 1_000_000 * min(1.0, UNLABELLED / max(1, n_docs))).join(labels, "doc_id", "left_anti").withColumn("label", F.lit(-1))
-    rows = labelled.unionByName(others).mapInArrow(_features, "doc_id long, label int, source long, content binary, metadata binary").toArrow().sort_by("doc_id")
-    found = np.array(rows["label"].to_pylist(), dtype=np.int64)
-    if min((found == 0).sum(), (found == 1).sum()) < 8:
-        return None
-    views = [np.stack([np.frombuffer(x, np.float32) for x in rows[c].to_pylist()]).astype(np.float64) for c in ("content", "metadata")]
-    source = rows["source"].combine_chunks()
-    sources = np.unique(source.drop_null().to_numpy(zero_copy_only=False))
-    views[1][:, 0] = source_numbers(source, sources)
-    return QualityModel(views, found, sources)
+    known = [F.coalesce(F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c).cast("string"))), F.lit(0).cast("long")).alias(c) for c in ("source", "lang")]
+    length = F.log1p(F.greatest(F.lit(0), F.coalesce(F.col("n_chars").cast("long"), F.lit(0))).cast("double")).alias("length")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *known, length).mapInArrow(_measure, f"doc_id long, {MEASURES}")
 
 
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                scores = [pa.array(x) for x in model.value.scores(_views(part, model.value.sources))]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *scores], ["doc_id", "content_score", "metadata_score", "score"])
+            if len(batch):
+                scores = [pa.array(x) for x in model.value.scores(Rows(batch))]
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", *MEASURED)), *scores], ["doc_id", *MEASURED, *SCORES])
 
     return run
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
-    """Score ``docs`` (``doc_id, text, source, lang, n_chars``), all of them.
+def _scored(measured: DataFrame, model: QualityModel) -> DataFrame:
+    sent = measured.sparkSession.sparkContext.broadcast(model)
+    return measured.select("doc_id", *MEASURED).mapInArrow(_score(sent), f"doc_id long, {MEASURES}, " + ", ".join(f"{c} double" for c in SCORES))
+
+
+def _taught(unlabelled: DataFrame, model: QualityModel) -> list[pa.Table]:
+    """Documents that one view is sure of, with its labels, for the content view and for the metadata view.
+
+    Equal documents count once, and each source gives about as many as any other, as far as it has them.
+    """
+    taught_by = ["metadata_score", "content_score"]
+    sure = [F.struct(F.lit(i).alias("view"), F.when(F.col(c) >= SURE, 1).when(F.col(c) <= 1 - SURE, 0).alias("label")) for i, c in enumerate(taught_by)]
+    named = _scored(unlabelled, model).select(*MEASURED, F.inline(F.array(*sure))).where("label is not null").distinct()
+    sizes = named.groupBy("view", "label", "source").agg(F.count(F.lit(1)).alias("documents"))
+    sources = sizes.groupBy("view", "label").agg(F.count(F.lit(1)).alias("sources"))
+    place = F.pmod(F.xxhash64(*MEASURED), F.lit(1_000_000_007)) / 1_000_000_007
+    drawn = named.join(sizes.join(sources, ["view", "label"]), ["view", "label", "source"]).where(place * F.col("sources") * F.col("documents") < TAUGHT)
+    rows = drawn.select("view", "label", *MEASURED).toArrow().sort_by([(c, "ascending") for c in ("label", *MEASURED)])
+    return [rows.filter(pc.equal(rows["view"], i)).drop_columns("view") for i in range(2)]
+
+
+def learn_quality(measured: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Co-train on documents from :func:`measure_documents` and ``labels`` (``doc_id, quality``: 1 good, 0 bad).
+
+    Rows without a label count as unlabelled; where labels of a document differ, most decide, and good
+    wins a tie. Of rows with the same labelled doc_id, one is learned from. Returns None unless both
+    classes have at least eight labelled documents.
+    """
+    labels = labels.where("quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.round(F.avg("quality")).cast("int").alias("label"))
+    share = LABELLED / max(1, labels.count())
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
+    one = measured.join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min(F.struct(*MEASURED)).alias("row"))
+    known = one.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id").drop_columns("doc_id")
+    classes = [np.flatnonzero(np.asarray(known["label"]) == x) for x in (0, 1)]
+    if min(map(len, classes)) < 8:
+        return None
+    aside = np.concatenate([x[::4] for x in classes])
+    learned, aside = known.take(np.setdiff1d(np.arange(len(known)), aside)), known.take(aside)
+    model = QualityModel([learned, learned], aside)
+    unlabelled = measured.join(labels, "doc_id", "left_anti")
+    for _ in range(ROUNDS):
+        model = QualityModel([pa.concat_tables([learned, more.cast(learned.schema)]) for more in _taught(unlabelled, model)], aside)
+    return model
+
+
+def score_quality(measured: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
+    """Score all documents from :func:`measure_documents`.
 
     Returns ``doc_id``, the calibrated ``content_score`` and ``metadata_score``, their combination
-    ``score`` (probability of good quality) and ``kept`` (score at or above the threshold). Missing
-    texts are empty, other missing values say nothing. Without a model all scores are null and every
-    document is kept.
+    ``score`` (probability of good quality) and ``kept`` (score at or above the threshold). Without a
+    model all scores are null and every document is kept.
     """
-    docs = _described(docs)
     if model is None:
-        nothing = F.lit(None).cast("double")
-        return docs.select("doc_id", nothing.alias("content_score"), nothing.alias("metadata_score"), nothing.alias("score"), F.lit(True).alias("kept"))
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    scored = docs.mapInArrow(_score(sent), "doc_id long, content_score double, metadata_score double, score double")
-    return scored.withColumn("kept", F.col("score") >= threshold)
+        return measured.select("doc_id", *[F.lit(None).cast("double").alias(c) for c in SCORES], F.lit(True).alias("kept"))
+    return _scored(measured, model).select("doc_id", *SCORES, (F.col("score") >= threshold).alias("kept"))

@@ -20,7 +20,7 @@ from spokewise.llm.decontamination import find_benchmark_passages
 from spokewise.llm.exact_dedup import exact_duplicates
 from spokewise.llm.language_id import identify_languages, learn_languages
 from spokewise.llm.line_dedup import remove_repeated_passages
-from spokewise.llm.quality import learn_quality, score_quality
+from spokewise.llm.quality import learn_quality, measure_documents, score_quality
 from spokewise.llm.secret_scan import find_secrets, trigram_query
 from spokewise.llm.token_grammar import LEAST_COUNT, Shard, compress, read_token_documents, write_token_shards
 from spokewise.sources.intermediate import new_path
@@ -247,6 +247,7 @@ def test_pipeline_drops_rows_not_ids(spark, tmp_path):
 def test_quality_of_unseen_texts(spark):
     rows = [(i, prose(60) if i % 2 else " | ".join(prose(60).upper().split()), "en", "s", 1) for i in range(240)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    frame = measure_documents(frame)
     labels = spark.createDataFrame([(i, i % 2) for i in range(120)] + [(1, None)], "doc_id long, quality int")
     got = by_id(score_quality(frame, learn_quality(frame, labels)))
     assert np.mean([got[i]["kept"] == bool(i % 2) for i in range(120, 240)]) > 0.95
@@ -257,6 +258,34 @@ def test_sources_with_a_common_beginning_differ(spark):
     sites = [RANDOM.randrange(40) for _ in range(1200)]
     rows = [(i, "same text", "en", f"https://site{site}.example", 1) for i, site in enumerate(sites)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    frame = measure_documents(frame)
     labels = spark.createDataFrame([(i, sites[i] % 2) for i in range(800)], "doc_id long, quality int")
     got = by_id(score_quality(frame, learn_quality(frame, labels)))
     assert all((r["metadata_score"] > 0.5) == bool(sites[i] % 2) for i, r in got.items())
+
+
+def test_every_language_has_a_weight_of_its_own(spark):
+    # Made-up language names, more than any small table of slots could tell apart.
+    langs = [RANDOM.randrange(150) for _ in range(3000)]
+    rows = [(i, None, f"lang{lang}", None, None) for i, lang in enumerate(langs)] + [(None, None, None, None, None)] * 3
+    frame = measure_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"))
+    labels = spark.createDataFrame([(i, langs[i] % 2) for i in range(2400)], "doc_id long, quality int")
+    found = score_quality(frame, learn_quality(frame, labels)).collect()
+    assert len(found) == len(rows)
+    right = [(r["metadata_score"] > 0.5) == bool(langs[r["doc_id"]] % 2) for r in found if r["doc_id"] is not None]
+    assert np.mean(right) > 0.99
+
+
+def test_views_teach_each_other_about_new_sources(spark):
+    # Labels cover one source only; what other sources are worth shows in their texts.
+    def page(good):
+        return prose(60) if good else " | ".join(prose(60).upper().split())
+
+    rows = [(i, page(i % 2), "en", "labelled", 1) for i in range(200)]
+    rows += [(200 + i, page(i % 4 < 2), "en", "fine" if i % 4 < 2 else "poor", 1) for i in range(400)]
+    frame = measure_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    model = learn_quality(frame, labels)
+    weights = dict(zip(model.sources.tolist(), model.views[1].own[1:], strict=True))
+    fine, poor = (weights[x] for x in spark.range(1).select(F.xxhash64(F.lit("fine")), F.xxhash64(F.lit("poor"))).first())
+    assert fine > 1 and poor < -1
