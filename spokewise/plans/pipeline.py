@@ -8,6 +8,8 @@ malformed ship date or manager id fails the job with no table replaced.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from spokewise.plans.catalog import ANALYSES
 from spokewise.plans.facts import order_line_facts
 from spokewise.plans.measures import revenue_per_order
 from spokewise.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, Tables
+from spokewise.sources.clustered import bucket_count, clustered_tables, write_clustered
 from spokewise.sources.dump import dumped_tables, ingest_dump_table
 from spokewise.sources.sinks import overwrite_files, stored_counts
 from spokewise.sources.tables import load_raw, table_path
@@ -59,10 +62,24 @@ def read_stored(spark: SparkSession, out_root: str, layer: str, schemas: dict) -
     )
 
 
-def write_clean_tables(raw: Tables, out_root: str) -> dict[str, str]:
-    """Clean every table and store the ten clean tables; returns their folders. Nothing is written if a value is malformed."""
+# Tables that the analyses join on order_id.
+BY_ORDER = ("store_orders", "order_items")
+
+
+def write_clean_tables(raw: Tables, out_root: str, order_buckets: int | None = None) -> dict[str, str]:
+    """Clean every table and store the ten clean tables; returns their folders. Nothing is written if a value is malformed.
+
+    With ``order_buckets``, orders and their lines are stored in so many buckets of order_id.
+    """
     cleaning.assert_cleanable(raw)
-    return {name: write_table(df, table_dir(out_root, "clean", name)) for name, df in cleaning.clean_tables(raw).items()}
+    folders = {}
+    for name, df in cleaning.clean_tables(raw).items():
+        path = table_dir(out_root, "clean", name)
+        if order_buckets and name in BY_ORDER:
+            folders[name] = publish(df.sparkSession, path, partial(write_clustered, df, column="order_id", buckets=order_buckets))
+        else:
+            folders[name] = write_table(df, path)
+    return folders
 
 
 def store_clean_tables(raw: Tables, out_root: str) -> DataFrame:
@@ -84,12 +101,16 @@ def refresh_analytics(raw: Tables, out_root: str) -> DataFrame:
 
     Analyses read the stored clean tables, so each starts from Parquet with
     statistics and pruning, and share one stored table of per-order line
-    sums.  Returns the rows stored per analysis.
+    sums.  Orders and lines are stored in buckets of order_id: they are
+    shuffled once, when they are written, and then joined by every analysis
+    as they lie.  Returns the rows stored per analysis.
     """
     spark = raw.store_orders.sparkSession
-    folders = write_clean_tables(raw, out_root)
+    buckets = bucket_count(raw.order_items.count())
+    folders = write_clean_tables(raw, out_root, buckets)
     clean = Tables(**{name: spark.read.schema(CLEAN_SCHEMAS[name]).parquet(folder) for name, folder in folders.items()})
-    return store_analyses(clean, out_root)
+    with clustered_tables(spark, {name: (folders[name], CLEAN_SCHEMAS[name]) for name in BY_ORDER}, "order_id", buckets) as by_order:
+        return store_analyses(clean.with_tables(**by_order), out_root)
 
 
 def publish_release(raw: Tables, out_root: str) -> str:
