@@ -344,6 +344,10 @@ def discount_demand_effect(spark, root):
     return sales.discount_demand_effect(clean(spark, root))
 
 
+def revenue_change_drivers(spark, root):
+    return sales.revenue_change_drivers(clean(spark, root))
+
+
 def category_demand_forecast(spark, root):
     return forecasts.category_demand_forecast(clean(spark, root))
 
@@ -358,6 +362,10 @@ def key_violations(spark, root):
     return quality.key_violations(raw_tables(spark, root))
 
 
+def profile_raw_columns(spark, root):
+    return quality.profile_columns(raw_tables(spark, root))
+
+
 def orphan_references(spark, root):
     return quality.orphan_references(raw_tables(spark, root))
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from spokewise.operators.cleaning import retype_manager_id, status_lookup
+from spokewise.operators.cleaning import is_sentinel, retype_manager_id, status_lookup
 from spokewise.operators.ranking import with_row_number
 from spokewise.schemas import BUSINESS_KEYS, Tables
 
@@ -187,3 +190,45 @@ def customer_profile_conflicts(customers: DataFrame) -> DataFrame:
         .where(F.size("conflicting_fields") > 0)
         .withColumn("field_count", F.size("conflicting_fields"))
     )
+
+
+def profile_columns(raw: Tables) -> DataFrame:
+    """What each column of the nine raw tables holds: rows, nulls, distinct values, and what text columns need cleaned.
+
+    Text values are counted that are the word NULL (in any case), begin or end with a space, are wholly
+    an integer of 64 bits, or wholly an existing date ``yyyy-MM-dd``; these counts are null for other types.
+
+    Every distinct value of a column is counted first, with map-side combining, and then looked at once.
+    That needs one shuffle for all columns of a table, and a value on very many rows costs one row per map task.
+    """
+    value, n = F.col("value"), F.col("rows")
+    checks = {
+        "sentinel_count": is_sentinel(value),
+        "padded_count": value.startswith(" ") | value.endswith(" "),
+        "integer_count": value.rlike(r"\A-?[0-9]+\z") & value.try_cast("long").isNotNull(),
+        "date_count": value.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & value.try_cast("date").isNotNull(),
+    }
+    profiles, listed = [], []
+    for name in BUSINESS_KEYS:
+        df = getattr(raw, name)
+        listed += [(name, f.name, isinstance(f.dataType, StringType)) for f in df.schema.fields]
+        columns = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
+        values = df.select(F.inline(F.array(*columns))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+        profiles.append(
+            values.groupBy(F.lit(name).alias("table_name"), "column_name").agg(
+                F.sum("rows").alias("row_count"),
+                F.sum(F.when(value.isNull(), n)).alias("null_count"),
+                F.count("value").alias("distinct_count"),
+                *[F.sum(F.when(found, n)).alias(count) for count, found in checks.items()],
+            )
+        )
+    spark = raw.store_orders.sparkSession
+    every_column = spark.createDataFrame(listed, "table_name string, column_name string, is_text boolean")
+    found = every_column.join(reduce(DataFrame.unionByName, profiles), ["table_name", "column_name"], "left")
+    zero = F.lit(0).cast("long")
+    return found.select(
+        "table_name",
+        "column_name",
+        *[F.coalesce(c, zero).alias(c) for c in ("row_count", "null_count", "distinct_count")],
+        *[F.when(F.col("is_text"), F.coalesce(c, zero)).alias(c) for c in checks],
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import month_start
-from spokewise.functions.money import as_double, rounded_ratio, mean_of, round2, RATIO_OPERAND
+from spokewise.functions.money import as_double, mean_of, net_line_revenue, rounded_ratio, round2, RATIO_OPERAND
 from spokewise.functions.text import relabel
 from spokewise.plans.measures import REVENUE, discount_band, order_totals, with_line_revenue
 from spokewise.schemas import Tables
@@ -150,3 +150,57 @@ def discount_demand_effect(t: Tables) -> DataFrame:
         F.round(0.1 * dq / dd, 6).alias("units_per_10_points"),
         F.when((free > 0) & dd.isNotNull(), F.round(0.1 * F.sqrt(unexplained / (F.nullif(free, F.lit(0)) * dd)), 6)).alias("standard_error"),
     )
+
+
+def revenue_change_drivers(t: Tables) -> DataFrame:
+    """Why revenue moved against the month before: products that came or went, volume, mix, prices and discounts.
+
+    ``range_effect`` is the change of products sold in only one of the two months. For all others, the
+    change splits into more or fewer units at the mean revenue per unit (``volume_effect``), other
+    catalogue prices and other discounts at each product's mean units, and what is left: a shift
+    between dear and cheap products (``mix_effect``). The five effects add up to ``revenue_change``. Months without
+    sales are skipped, and lines without a date, quantity, price or discount are left out.
+
+    Lines are summed per month and product once. Each sum then counts for its own month and as the
+    earlier side of the next one, so no month is joined with another.
+    """
+    lines = t.order_items.select("order_id", "product_id", "quantity", "list_price", "discount").dropna(subset=["quantity", "list_price", "discount"])
+    orders = t.store_orders.where("order_date is not null").select("order_id", month_start("order_date").alias("month_start"))
+    sums = lines.join(orders, "order_id").groupBy("month_start", "product_id").agg(
+        F.sum("quantity").alias("u"), F.sum(net_line_revenue(discount=F.lit(0))).alias("g"), F.sum(net_line_revenue()).alias("n")
+    )
+    months = sums.select("month_start").distinct()
+    months = months.select("month_start", F.lead("month_start").over(Window.orderBy("month_start")).alias("following"))
+    sides = [
+        F.struct(F.col(month).alias("month"), *[F.when(F.lit(side == kept), F.col(c)).alias(f"{c}{kept}") for kept in (0, 1) for c in "ugn"])
+        for side, month in ((1, "month_start"), (0, "following"))
+    ]
+    both = sums.join(months, "month_start").select("product_id", F.inline(F.array(*sides))).where("month is not null")
+    both = both.groupBy("month", "product_id").agg(*[F.coalesce(F.sum(f"{c}{side}"), F.lit(0)).alias(f"{c}{side}") for side in (0, 1) for c in "ugn"])
+    continuing = (F.col("u0") > 0) & (F.col("u1") > 0)
+    u0, g0, n0, u1, g1, n1 = (F.col(c).cast("double") for c in ("u0", "g0", "n0", "u1", "g1", "n1"))
+    mean_units = (u0 + u1) / 2
+
+    def total(value):
+        return F.coalesce(F.sum(F.when(continuing, value)), F.lit(0))
+
+    totals = both.groupBy("month").agg(
+        (F.sum("n1") - F.sum("n0")).alias("revenue_change"),
+        (total(F.col("n1")) - total(F.col("n0"))).alias("kept_change"),
+        *[total(F.col(c)).cast("double").alias(f"all_{c}") for c in ("u0", "u1", "n0", "n1")],
+        total(F.try_divide(g1, u1) * mean_units - F.try_divide(g0, u0) * mean_units).alias("price_effect"),
+        total((F.try_divide(n1 - g1, u1) - F.try_divide(n0 - g0, u0)) * mean_units).alias("discount_effect"),
+    )
+    per_unit = (F.try_divide("all_n0", "all_u0") + F.try_divide("all_n1", "all_u1")) / 2
+    totals = totals.withColumn("volume_effect", F.coalesce((F.col("all_u1") - F.col("all_u0")) * per_unit, F.lit(0.0)))
+    mix = F.col("kept_change").cast("double") - F.col("volume_effect") - F.col("price_effect") - F.col("discount_effect")
+    later = months.select(F.col("following").alias("month")).dropna()
+    return totals.join(later, "month").select(
+        F.col("month").alias("month_start"),
+        round2("revenue_change").alias("revenue_change"),
+        round2(F.col("revenue_change") - F.col("kept_change")).alias("range_effect"),
+        round2("volume_effect").alias("volume_effect"),
+        round2(mix).alias("mix_effect"),
+        round2("price_effect").alias("price_effect"),
+        round2("discount_effect").alias("discount_effect"),
+    )
