@@ -108,14 +108,25 @@ class Shard:
         self.rules, self.lengths, self.symbols, self.starts, self.sizes = (data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True))
         self.rules = self.rules.reshape(-1, 2)
 
+    def sizes_of(self, symbols: np.ndarray) -> np.ndarray:
+        """The number of token ids that each symbol stands for."""
+        new = symbols >= self.first_new
+        sizes = np.ones(len(symbols), dtype=np.int64)
+        sizes[new] = self.lengths[symbols[new] - self.first_new]
+        return sizes
+
     def expand(self, symbols: np.ndarray) -> np.ndarray:
-        """Replace new symbols by what they stand for until only token ids are left."""
-        while (new := symbols >= self.first_new).any():
-            out = np.repeat(symbols, 1 + new)
-            at = np.flatnonzero(new) + np.arange(new.sum())
-            out[at], out[at + 1] = self.rules[symbols[new] - self.first_new].T
-            symbols = out
-        return symbols
+        """The token ids that the symbols stand for; each is put in its place, which the stored lengths give."""
+        ends = np.cumsum(self.sizes_of(symbols))
+        at = np.append(0, ends)[:-1]
+        ids = np.empty(ends[-1] if len(ends) else 0, dtype=np.uint32)
+        while len(symbols):
+            new = symbols >= self.first_new
+            ids[at[~new]] = symbols[~new]
+            left, right = self.rules[symbols[new] - self.first_new].T
+            at = np.concatenate([at[new], at[new] + self.sizes_of(left)])
+            symbols = np.concatenate([left, right])
+        return ids
 
     def document(self, number: int) -> np.ndarray:
         """The ids of one document; no other is decoded."""
