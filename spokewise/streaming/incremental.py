@@ -10,9 +10,9 @@ repeats:
   native streaming aggregations; the state store holds one row per group and
   each micro-batch replaces the small result table.
 * **Sums over orders and lines** (by month, store-day, category, state, or
-  order time and product for stock risk) come from a stream-stream join
-  (:mod:`spokewise.streaming.views`): a batch stores the sums it adds, and a
-  retried batch replaces its own.
+  order time and product for stock risk) come from joining each batch with
+  itself and with the rows stored before (:mod:`spokewise.streaming.views`): a
+  batch stores the sums it adds, and a retried batch replaces its own.
 
 In every case a line counts once its order has arrived, whichever comes
 first, and nothing is dropped for lateness.

@@ -13,17 +13,19 @@ from spokewise.schemas import RAW_SCHEMAS
 FILES_PER_BATCH = 256
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream the files of ``<root>/<name>.parquet`` (a file or a folder of files).
 
     The schema is fixed, never inferred; a glob with an explicit base path
     accepts both a single file and a folder that new files land in.  A batch
-    takes ``files_per_batch`` files at most.
+    takes ``files_per_batch`` files at most, or all that have arrived if None.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS.get(name) or dump_schema()).option(
         "basePath", root.rstrip("/")
     )
-    return reader.option("maxFilesPerTrigger", str(files_per_batch)).parquet(f"{root.rstrip('/')}/{name}.parque[t]")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -1,24 +1,22 @@
 """Results over orders and lines that stay current as files arrive.
 
-Arriving order rows and lines meet in a stream-stream join, which emits each
-matching pair once, whichever side comes first.  Its state, and the state that
-finds the first appearance of an order in a group, is kept by Spark per key, so
-a micro-batch costs what it brings, not what came before.  Every batch stores
-its sums per group under its own batch id (a retried batch replaces its own
-folder), and readers add the stored sums up.
-
-The join state keeps every order and line, since a partner may arrive at any
-time.  Use the RocksDB state store where that outgrows executor memory.
+Each run takes all orders and lines that have arrived since the last one as one
+batch, stores their few columns under the batch's id, and joins them with each
+other and with the partners that came before, so each matching pair is joined
+once, whichever side comes first.  These are ordinary joins, which spill to
+disk: no row is kept in the memory of an executor to wait for its partner.
+Every batch stores its sums per group under its own id (a retried batch
+replaces its own folders), and readers add the stored sums up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spokewise.functions.dates import month_start
 from spokewise.functions.text import relabel
@@ -28,24 +26,39 @@ from spokewise.schemas import Tables
 from spokewise.streaming.sources import run_available, table_stream
 
 UNITS = "units"
+BATCH_ID = StructField("batch_id", LongType())
 
 
-def arriving_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of lines joined to their orders; repeated keys multiply."""
-    orders = clean_store_orders(table_stream(spark, root, "store_orders"))
-    lines = with_line_revenue(table_stream(spark, root, "order_items"))
+ORDER_COLUMNS = ["order_id", "customer_id", "store_id", "order_date"]
+LINE_COLUMNS = ["order_id", "product_id", UNITS, REVENUE]
+
+
+def arriving_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One stream of order rows and lines, told apart by ``is_line``; rows without an order id never join."""
+    orders = clean_store_orders(table_stream(spark, root, "store_orders", files_per_batch=None))
+    lines = with_line_revenue(table_stream(spark, root, "order_items", files_per_batch=None))
+    lines = lines.withColumnRenamed("quantity", UNITS)
     return (
-        orders.where(F.col("order_id").isNotNull())
-        .select("order_id", "customer_id", "store_id", "order_date")
-        .join(
-            lines.where(F.col("order_id").isNotNull()).select(
-                "order_id", "product_id", F.col("quantity").alias(UNITS), REVENUE
-            ),
-            "order_id",
-        )
+        orders.select(*ORDER_COLUMNS, F.lit(False).alias("is_line"))
+        .unionByName(lines.select(*LINE_COLUMNS, F.lit(True).alias("is_line")), allowMissingColumns=True)
+        .where(F.col("order_id").isNotNull())
     )
 
 
+def new_order_lines(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Lines joined to their orders where either came with this batch; repeated keys multiply.
+
+    ``rows`` are those of all batches up to this one.
+    """
+    orders = rows.where(~F.col("is_line")).select(*ORDER_COLUMNS, "batch_id")
+    lines = rows.where("is_line").select(*LINE_COLUMNS, "batch_id")
+    new = F.col("batch_id") == batch_id
+    pairs = orders.where(new).drop("batch_id").join(lines.drop("batch_id"), "order_id")
+    if batch_id == 0:
+        return pairs
+    return pairs.unionByName(orders.where(~new).drop("batch_id").join(lines.where(new).drop("batch_id"), "order_id"))
+
+
 def stored_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """What all batches stored under ``path``; empty before the first batch."""
     try:
@@ -57,29 +70,60 @@ def stored_batches(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def keep_sums(
-    rows: DataFrame, groups: Sequence[str], distinct: Mapping[str, str], target: str, checkpoint: str
+    spark: SparkSession,
+    root: str,
+    grouped: Callable[[DataFrame], DataFrame],
+    groups: Sequence[str],
+    distinct: Mapping[str, str],
+    target: str,
+    checkpoint: str,
 ) -> DataFrame:
-    """Process what has arrived in ``rows``; return revenue, units and distinct counts per group so far.
+    """Process the orders and lines that have arrived; return revenue, units and distinct counts per group so far.
 
-    ``distinct`` maps the name of a count to the column whose different values
-    it counts; a value counts in the batch that first brings it to a group.
+    ``grouped`` adds the group columns to joined lines.  ``distinct`` maps the
+    name of a count to the column whose different values it counts; a value
+    counts in the batch that first brings it to a group.
     """
-    spark = rows.sparkSession
-    parts = rows.select(*groups, REVENUE, UNITS, *[F.lit(0).cast("long").alias(name) for name in distinct])
-    for name, column in distinct.items():
-        first = rows.select(*groups, F.col(column).alias("value")).dropDuplicates().drop("value")
-        parts = parts.unionByName(first.withColumn(name, F.lit(1).cast("long")), allowMissingColumns=True)
+    arriving = arriving_rows(spark, root)
+
+    def sums(df: DataFrame, keys: Sequence[str], *counts: str) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in (REVENUE, UNITS, *counts)])
 
-    def sums(df: DataFrame) -> DataFrame:
-        return df.groupBy(*groups).agg(*[F.sum(c).alias(c) for c in (REVENUE, UNITS, *distinct)])
+    def keep(df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Store a table's part of this batch; returns the parts of all batches up to it."""
+        df.write.mode("overwrite").parquet(f"{target}/{name}/batch_id={batch_id}")
+        parts = stored_batches(spark, f"{target}/{name}", StructType([*df.schema, BATCH_ID]))
+        return parts.where(F.col("batch_id") <= batch_id)
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        pairs = grouped(new_order_lines(keep(batch, "arrived", batch_id), batch_id))
+        if distinct:
+            values = keep(sums(pairs, [*groups, *distinct.values()]), "values", batch_id)
+            new = F.col("batch_id") == batch_id
+            parts = values.where(new).select(*groups, REVENUE, UNITS)
+            for name, column in distinct.items():
+                firsts = first_values(values, [*groups, column], batch_id).select(*groups, F.lit(1).alias(name))
+                parts = parts.unionByName(firsts, allowMissingColumns=True)
+        else:
+            parts = pairs
         # Sorted, so that readers of a range of the first group column skip files.
-        sums(batch).sortWithinPartitions(*groups).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        keep(sums(parts, groups, *distinct).sortWithinPartitions(*groups), "sums", batch_id)
+
+    run_available(arriving.writeStream.outputMode("append").foreachBatch(store), checkpoint)
+    counts = [F.lit(0).cast("long").alias(name) for name in distinct]
+    empty = grouped(new_order_lines(spark.createDataFrame([], StructType([*arriving.schema, BATCH_ID])), 0))
+    return stored_batches(spark, f"{target}/sums", sums(empty.select("*", *counts), groups, *distinct).schema)
+
 
-    schema = sums(parts).schema
-    run_available(parts.writeStream.outputMode("append").foreachBatch(store), checkpoint)
-    return stored_batches(spark, target, schema)
+def first_values(values: DataFrame, columns: Sequence[str], batch_id: int) -> DataFrame:
+    """The different values of ``columns`` that no batch before this one brought; null equals null."""
+    new = F.col("batch_id") == batch_id
+    brought = values.where(new).select(*columns).distinct()
+    if batch_id == 0:
+        return brought
+    earlier = values.where(~new).select(*[F.col(c).alias(f"earlier_{c}") for c in columns])
+    same = [F.col(c).eqNullSafe(F.col(f"earlier_{c}")) for c in columns]
+    return brought.join(earlier, same, "left_anti")
 
 
 def total(stored: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -89,34 +133,46 @@ def total(stored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def monthly_sums(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:
     """Revenue, units and distinct orders per order month."""
-    rows = arriving_order_lines(spark, root).withColumn("month_start", month_start("order_date"))
     groups = ["month_start"]
-    return total(keep_sums(rows, groups, {"orders": "order_id"}, target, checkpoint), groups)
+
+    def grouped(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("month_start", month_start("order_date"))
+
+    return total(keep_sums(spark, root, grouped, groups, {"orders": "order_id"}, target, checkpoint), groups)
 
 
 def daily_store_sums(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:
     """Revenue, units and distinct orders per store and order day."""
-    rows = arriving_order_lines(spark, root).withColumn("order_day", F.to_date("order_date"))
     groups = ["store_id", "order_day"]
-    return total(keep_sums(rows, groups, {"orders": "order_id"}, target, checkpoint), groups)
+
+    def grouped(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("order_day", F.to_date("order_date"))
+
+    return total(keep_sums(spark, root, grouped, groups, {"orders": "order_id"}, target, checkpoint), groups)
 
 
 def category_sums(spark: SparkSession, root: str, fixed: Tables, target: str, checkpoint: str) -> DataFrame:
     """Revenue, units and distinct orders per category name."""
     categories = relabel(fixed.categories.select("category_id", "category_name"), "category_name")
     named = fixed.products.select("product_id", "category_id").join(categories, "category_id")
-    rows = arriving_order_lines(spark, root).join(named, "product_id")
     groups = ["category_name"]
-    return total(keep_sums(rows, groups, {"orders": "order_id"}, target, checkpoint), groups)
+
+    def grouped(lines: DataFrame) -> DataFrame:
+        return lines.join(named, "product_id")
+
+    return total(keep_sums(spark, root, grouped, groups, {"orders": "order_id"}, target, checkpoint), groups)
 
 
 def state_sums(spark: SparkSession, root: str, fixed: Tables, target: str, checkpoint: str) -> DataFrame:
     """Revenue, units, distinct buyers and distinct orders per customer state."""
     states = relabel(fixed.customers.select("customer_id", "state"), "state")
-    rows = arriving_order_lines(spark, root).join(states, "customer_id")
     groups = ["state"]
     counts = {"customers": "customer_id", "orders": "order_id"}
-    return total(keep_sums(rows, groups, counts, target, checkpoint), groups)
+
+    def grouped(lines: DataFrame) -> DataFrame:
+        return lines.join(states, "customer_id")
+
+    return total(keep_sums(spark, root, grouped, groups, counts, target, checkpoint), groups)
 
 
 def product_demand(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:
@@ -124,7 +180,7 @@ def product_demand(spark: SparkSession, root: str, target: str, checkpoint: str)
 
     Filter on ``order_date`` before adding them up: only files of that time are read.
     """
-    return keep_sums(arriving_order_lines(spark, root), ["order_date", "product_id"], {}, target, checkpoint)
+    return keep_sums(spark, root, lambda lines: lines, ["order_date", "product_id"], {}, target, checkpoint)
 
 
 def repeat_customers(spark: SparkSession, root: str, target: str, checkpoint: str) -> DataFrame:

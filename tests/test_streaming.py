@@ -9,7 +9,7 @@ from spokewise import jobs
 from spokewise.operators.cleaning import clean_tables
 from spokewise.plans import customers, operations, sales
 from spokewise.sources.tables import load_raw
-from spokewise.streaming import live_views
+from spokewise.streaming import live_views, views
 from spokewise.streaming.sources import run_available, table_stream
 from tests.conftest import make_tables
 
@@ -97,3 +97,23 @@ def test_published_views_follow_the_files_that_arrive(spark, sf001, tmp_path):
     assert 0 < arrived[0] < arrived[1]
     assert _rows(spark.table("vw_revenue_by_state")) == _rows(customers.revenue_by_state(full))
     assert _rows(spark.table("vw_store_staff_performance")) == _rows(operations.store_staff_performance(full))
+
+
+def test_orders_and_lines_wait_for_each_other_in_files_not_in_memory(spark, tmp_path):
+    root, target, checkpoint = (str(tmp_path / name) for name in ("arriving", "sums", "checkpoint"))
+    day = datetime.datetime(2024, 5, 1)
+    orders = [(n, 1, 4, day, day, "NULL", None, 1) for n in (1, 2)]
+    lines = [(n, item, 5, 2, Decimal(10), Decimal(0)) for n, item in ((1, 1), (2, 1), (1, 2))]
+    tables = make_tables(spark, store_orders=orders, order_items=lines)
+    found = []
+    # The first order has a line at once and another later; the second comes after its line.
+    for order, items in ((1, [1, 2]), (2, [3])):
+        tables.store_orders.where(F.col("id") == order).write.mode("append").parquet(f"{root}/store_orders.parquet")
+        tables.order_items.where(F.col("id").isin(items)).write.mode("append").parquet(f"{root}/order_items.parquet")
+        sums = views.daily_store_sums(spark, root, target, checkpoint)
+        found += sums.select("store_id", "order_day", "revenue", "units", "orders").collect()
+    assert [tuple(r) for r in found] == [
+        (None, day.date(), Decimal(20), 2, 1),
+        (None, day.date(), Decimal(60), 6, 2),
+    ]
+    assert not (tmp_path / "checkpoint" / "state").exists()
