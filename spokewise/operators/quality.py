@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from spokewise.operators.cleaning import is_sentinel, retype_manager_id, status_lookup
 from spokewise.operators.ranking import with_row_number
 from spokewise.schemas import BUSINESS_KEYS, Tables
+from spokewise.sources.intermediate import stored
 
 
 def key_violations(raw: Tables) -> DataFrame:
@@ -103,7 +104,9 @@ def classify_order_lines(raw: Tables) -> DataFrame:
     (another row of the same order and item has a smaller id); bad value.
     The repeat check compares each line with the smallest id of its (order,
     item) key, found by an aggregation rather than a window so that a heavily
-    repeated key is not sorted in one task.
+    repeated key is not sorted in one task.  Only keys with several ids are kept,
+    and they are stored, so that Spark knows how few they are and sends them to
+    the lines instead of dealing all lines anew.
     """
     items = raw.order_items
     orders = raw.store_orders.select(F.col("order_id").alias("__o")).where(F.col("__o").isNotNull()).distinct()
@@ -113,8 +116,10 @@ def classify_order_lines(raw: Tables) -> DataFrame:
     firsts = (
         items.where(F.col("order_id").isNotNull() & F.col("item_id").isNotNull())
         .groupBy(F.col("order_id").alias("__fo"), F.col("item_id").alias("__fi"))
-        .agg(F.min("id").alias("__first"))
+        .agg(F.min("id").alias("__first"), F.max("id").alias("__last"))
+        .where("__first < __last")
     )
+    firsts = stored(firsts, "repeated-lines")
     joined = (
         items.join(orders, items["order_id"] == orders["__o"], "left")
         .join(products, F.col("product_id") == products["__p"], "left")
