@@ -35,7 +35,7 @@ _powers: dict[int, np.ndarray] = {}
 def powers(base: int, n: int) -> np.ndarray:
     """The first n powers of an odd number modulo 2^64; kept for the next slice."""
     if base not in _powers or len(_powers[base]) < n:
-        out = np.full(max(n, 2 * len(_powers.get(base, ()))), base, dtype=np.uint64)
+        out = np.full(max(1, n, 2 * len(_powers.get(base, ()))), base, dtype=np.uint64)
         out[0] = 1
         _powers[base] = np.multiply.accumulate(out)
     return _powers[base][:n]
