@@ -25,6 +25,8 @@ TRAINING_DOCS = 2_000
 #: several times as often.
 MIN_SHARE, MIN_OF_BEST = 0.01, 0.25
 HASHES, SLOTS_PER_GRAM = 3, 12
+#: N-grams looked up together; their places in the filter take several times the memory of the texts.
+GRAMS_AT_ONCE = 1 << 17
 UNDETERMINED = "und"
 #: A text with so many n-grams is in none of the learned languages if these contain a smaller share of them.
 JUDGED_GRAMS, KNOWN_SHARE = 40, 0.2
@@ -88,8 +90,12 @@ class LanguageFilter:
 
     def masks(self, values: np.ndarray) -> np.ndarray:
         """For each n-gram, the bits of the languages that contain it."""
-        masks = np.bitwise_and.reduce([self.slots[:, p.astype(np.int64)] for p in self.places(values)])
-        masks[:, values == 0] = 0
+        masks = np.empty((len(self.slots), len(values)), dtype=np.uint64)
+        for start in range(0, len(values), GRAMS_AT_ONCE):
+            part = values[start : start + GRAMS_AT_ONCE]
+            found = np.bitwise_and.reduce([self.slots[:, p.astype(np.int64)] for p in self.places(part)])
+            found[:, part == 0] = 0
+            masks[:, start : start + GRAMS_AT_ONCE] = found
         return masks
 
     def foreign(self, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
