@@ -4,8 +4,9 @@ import re
 
 from spokewise import jobs
 from spokewise.operators.quality import classify_order_lines
-from spokewise.plans import facts
+from spokewise.plans import customers, facts
 from spokewise.sources.tables import load_raw
+from tests.conftest import make_tables
 
 
 def test_lines_are_not_dealt_anew_to_find_repeated_ones(spark, sf001, capsys):
@@ -24,3 +25,13 @@ def test_more_lines_are_dealt_to_more_tasks(spark, sf001, monkeypatch):
     tasks = -(-load_raw(spark, sf001).order_items.count() // 1_000)
     assert tasks > jobs.MIN_ORDER_TASKS
     assert [df.rdd.getNumPartitions() for df in (t.store_orders, t.order_items)] == [tasks, tasks]
+
+
+def test_equal_contacts_are_found_without_sorting_all(spark, capsys):
+    # Made-up addresses: equal but for case, accents or outer spaces.
+    emails = ["ann@shop.test", " ANN@shop.test", "änn@shop.test", "bo@shop.test", "NULL", "null", "", None, "Ölaf@shop.test", "ölaf@shop.test"]
+    rows = [(n, "A", "B", None, email, None, None, "NY", None) for n, email in enumerate(emails, 1)]
+    links = customers.shared_contacts(make_tables(spark, customers=rows).customers)
+    assert {tuple(r) for r in links.where("a <> b").collect()} == {(2, 1), (3, 1), (10, 9)}
+    links.explain()
+    assert "HashAggregate(keys=[kind" in capsys.readouterr().out
