@@ -48,6 +48,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of runs that begin at ``starts``, one run after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+def numbered_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with first places and inverse, but only the distinct values are sorted."""
+    found = pa.array(values).dictionary_encode()
+    distinct, number = found.dictionary.to_numpy(), found.indices.to_numpy()
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(number), prepend=-1))
+    order = np.argsort(distinct)
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.arange(len(order))
+    return distinct[order], first[order], rank[number]
+
+
 @dataclass
 class Words:
     """Words of consecutive documents: bytes, byte ranges, 64-bit hashes, and where each document's words begin."""
@@ -61,6 +78,13 @@ class Words:
     def text(self, i: int) -> bytes:
         return self.data[self.start[i] : self.end[i]].tobytes()
 
+    def texts(self, chosen: np.ndarray) -> list[str]:
+        """The chosen words, of a class without line feeds."""
+        sizes = self.end[chosen] - self.start[chosen] + 1
+        lines = np.append(self.data, np.uint8(0x0A))[spread(self.start[chosen], sizes)]
+        lines[np.cumsum(sizes) - 1] = 0x0A
+        return lines.tobytes().decode().split("\n")[:-1]
+
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text array and the offset of each text in them; a null is an empty text."""

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.arrow_words import mix, slices
+from spokewise.llm.arrow_words import slices
 from spokewise.llm.tokens import encoder
 
 MAGIC = 0x52505231
@@ -30,6 +30,8 @@ SHARD_IDS = 1_000_000
 #: A pair is frequent from so many occurrences on, and gets a rule where a round can replace so many of them.
 LEAST_COUNT, LEAST_REPLACED = 6, 3
 COUNTER_BITS = 20
+#: An odd factor whose products have well mixed leading bits.
+SPREADING = np.uint64(0x9E3779B97F4A7C15)
 SHARD_COLUMNS = "part int, shard int, n_ids long, doc_ids array<long>, payload binary"
 
 
@@ -38,15 +40,19 @@ def ranked_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
     Hashed counters leave out most rare values, and the rest is counted exactly.
     """
-    slot = (mix(pairs) >> np.uint64(64 - COUNTER_BITS)).astype(np.int32)
+    slot = (pairs * SPREADING >> np.uint64(64 - COUNTER_BITS)).astype(np.int32)
     often = np.flatnonzero((np.bincount(slot, minlength=1 << COUNTER_BITS) >= LEAST_COUNT)[slot])
-    values, number, exact = np.unique(pairs[often], return_inverse=True, return_counts=True)
-    order = np.argsort(-exact, kind="stable")
-    order = order[exact[order] >= LEAST_COUNT]
+    found = pa.array(pairs[often]).dictionary_encode()
+    values, number = found.dictionary.to_numpy(), found.indices.to_numpy()
+    exact = np.bincount(number, minlength=len(values))
+    order = np.flatnonzero(exact >= LEAST_COUNT)
+    # Equally frequent pairs come in mixed order: in that of the text, each would beat its neighbour, and few were replaced.
+    order = order[np.lexsort((values[order] * SPREADING, -exact[order]))]
     rank = np.full(len(values), len(order))
     rank[order] = np.arange(len(order))
-    chosen = rank[number] < len(order)
-    return values[order], often[chosen], rank[number][chosen]
+    rank = rank[number]
+    chosen = np.flatnonzero(rank < len(order))
+    return values[order], often[chosen], rank[chosen]
 
 
 def replaceable(where: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -86,7 +92,9 @@ def compress(ids: np.ndarray, sizes: np.ndarray) -> bytes:
         maybe[:] = False
         maybe[where] = maybe[at - 1] = True
         maybe &= ~last
-        symbols, last, maybe = (np.delete(x, at + 1) for x in (symbols, last, maybe))
+        stays = np.ones(len(symbols), dtype=bool)
+        stays[at + 1] = False
+        symbols, last, maybe = symbols[stays], last[stays], maybe[stays]
         rules, lengths = np.concatenate([rules, new]), np.append(lengths, lengths[new].sum(1, dtype=np.uint32))
         symbol += len(new)
     starts = np.zeros(len(sizes), dtype=np.uint32)

@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from spokewise.llm.arrow_words import NOT_BLANK, cut_words
+from spokewise.llm.arrow_words import NOT_BLANK, cut_words, numbered_values, spread
 
 #: Words whose ids an encoder remembers before it starts afresh; about 40 bytes each.
 REMEMBERED = 1_500_000
 _encoders: dict[int, TextEncoder] = {}
 
 
-def word_ends(word: str) -> int:
-    """Vocabulary words that a word of Latin letters consists of: one, or two with a comma or full stop; else 0."""
-    if max(word) > "ÿ":
-        return 0
-    return 1 if word.isalpha() else 2 if word[-1] in ",." and word[:-1].isalpha() else 0
+LATIN_LETTERS = "".join(x for x in map(chr, range(0x100)) if x.isalpha() and x not in "ªµº")
 
 
-def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions of runs that begin at ``starts``, one run after another."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+def word_ends(words: list[str]) -> np.ndarray:
+    """Vocabulary words that each word of Latin letters consists of: one, or two with a comma or full stop; else 0."""
+    column = pa.array(words, pa.string())
+    latin, signed = (pc.match_substring_regex(column, x).to_numpy(zero_copy_only=False) for x in (f"^[{LATIN_LETTERS}]+[,.]?$", "[,.]$"))
+    return latin * (1 + signed.astype(np.int64))
 
 
 class TextEncoder:
@@ -44,8 +45,24 @@ class TextEncoder:
         self.word_end = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         if suffix and self.by_word:
             self.word_end[[i for x, i in self.tokenizer.get_vocab().items() if x.endswith(suffix)]] = True
+        self.latin, self.latin_case = self.latin_tokenizer()
         self.forget()
 
+    def latin_tokenizer(self) -> tuple[Tokenizer, Callable[[str], str]]:
+        """A tokenizer for blank-separated Latin words and signs, and the case it wants them in.
+
+        Such words need none of the patterns that cut and normalise other texts, which take a third of
+        the time. It has the same model, and is used only if it gives the same ids for all Latin letters.
+        """
+        sample = " ".join([LATIN_LETTERS, ",", *LATIN_LETTERS, "."])
+        plain = Tokenizer(self.tokenizer.model)
+        for cut in (Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)]), WhitespaceSplit()):
+            plain.pre_tokenizer = cut
+            for case in (str.lower, str):
+                if plain.encode(case(sample), add_special_tokens=False).ids == self.ids(sample) == self.ids(sample.replace(" ,", ",").replace(" .", ".")):
+                    return plain, case
+        return self.tokenizer, str
+
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -54,10 +71,10 @@ class TextEncoder:
         self.at = self.size = np.zeros(0, dtype=np.int64)
         self.store = np.zeros(0, dtype=np.uint32)
 
-    def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_texts(self, texts: list[str], tokenizer: Tokenizer | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of each text's ids."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(x) for x in found], dtype=np.int64)
+        found = [x.ids for x in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), dtype=np.uint32), np.array([len(x) for x in found], dtype=np.int64)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Like ``encode_texts``, for words without blanks, which are joined to longer texts and cut apart again.
@@ -65,9 +82,13 @@ class TextEncoder:
         Words of Latin letters, perhaps with a comma or full stop, are joined by blanks where the
         vocabulary marks word ends: one of the letters, one of the sign. Others are joined by a special token.
         """
-        ends = np.array([word_ends(x) for x in words] if self.word_end.any() else [0] * len(words), dtype=np.int64)
+        ends = word_ends(words) if self.word_end.any() else np.zeros(len(words), dtype=np.int64)
         plain, rest = np.flatnonzero(ends), np.flatnonzero(ends == 0)
-        ids, _ = self.encode_texts([" ".join(words[i] for i in plain[j : j + 100]) for j in range(0, len(plain), 100)])
+        latin = [words[i] for i in plain]
+        runs = [" ".join(latin[i : i + 100]) for i in range(0, len(latin), 100)]
+        if self.latin is not self.tokenizer:
+            runs = [self.latin_case(x).replace(",", " ,").replace(".", " .") for x in runs]
+        ids, _ = self.encode_texts(runs, self.latin)
         closed = np.flatnonzero(self.word_end[ids])
         if len(closed) != ends.sum():
             return self.encode_marked(words)
@@ -99,15 +120,15 @@ class TextEncoder:
         if not self.by_word:
             return self.encode_texts(texts.fill_null("").to_pylist())
         words = cut_words(texts, NOT_BLANK, lower=False)
-        distinct, first, number = np.unique(words.hash, return_index=True, return_inverse=True)
+        distinct, first, number = numbered_values(words.hash)
         if len(self.known) > REMEMBERED:
             self.forget()
         new = ~np.isin(distinct, self.known, assume_unique=True)
         if new.any():
-            self.learn([words.text(i).decode() for i in first[new]], distinct[new])
-        place = np.searchsorted(self.known, distinct)[number]
-        counts = self.size[place]
-        return self.store[spread(self.at[place], counts)], np.diff(np.append(0, np.cumsum(counts))[words.first])
+            self.learn(words.texts(first[new]), distinct[new])
+        place = np.searchsorted(self.known, distinct)
+        at, counts = self.at[place][number], self.size[place][number]
+        return self.store[spread(at, counts)], np.diff(np.append(0, np.cumsum(counts))[words.first])
 
 
 def encoder(tokenizer_json: str) -> TextEncoder:

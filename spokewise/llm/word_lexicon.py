@@ -20,8 +20,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.arrow_words import NOT_BLANK, Words, cut_words, slices
-from spokewise.llm.tokens import TextEncoder, encoder, spread
+from spokewise.llm.arrow_words import NOT_BLANK, Words, cut_words, slices, spread
+from spokewise.llm.tokens import TextEncoder, encoder
 from spokewise.sources.intermediate import new_path, stored
 
 #: The lexicon holds at most so many words, the most frequent ones of at most so many bytes.
