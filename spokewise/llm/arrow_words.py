@@ -109,7 +109,10 @@ def cut_words(texts: pa.Array, kind: np.ndarray, lower: bool = True) -> Words:
     stops = ~inside[1:] | np.append(begins[1:], True)
     end = np.flatnonzero(inside[:-1] & stops) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
+    sums[1:] = data  # and on in place: each copy would take eight times the memory of the texts
+    sums[1:] += np.uint64(1)
+    sums[1:] *= powers(_BASE, len(data))
+    np.cumsum(sums, out=sums)
     hashes = mix((sums[end] - sums[start]) * powers(_INVERSE, len(data) + 1)[start])
     return Words(data, start, end, hashes, np.searchsorted(start, offsets))
 

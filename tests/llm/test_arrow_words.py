@@ -1,7 +1,22 @@
+import tracemalloc
+
+import pyarrow as pa
+
 from spokewise.llm import arrow_words
+from spokewise.llm.arrow_words import NOT_BLANK, cut_words
 
 
 def test_powers_of_no_words(monkeypatch):
     monkeypatch.setattr(arrow_words, "_powers", {})
     assert len(arrow_words.powers(3, 0)) == 0
     assert arrow_words.powers(3, 3).tolist() == [1, 3, 9]
+
+
+def test_cutting_words_takes_little_more_memory_than_their_hashes():
+    texts = pa.array(["some words of a text " * 1000] * 50)
+    cut_words(texts, NOT_BLANK)  # fills what is kept for the next slice
+    tracemalloc.start()
+    cut_words(texts, NOT_BLANK)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 22 * 50 * len(texts[0].as_py())
