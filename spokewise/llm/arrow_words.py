@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: Text bytes handled at once; the working arrays take about 60 times as much.
-SLICE_BYTES = 2_000_000
+#: Text bytes handled at once; the working arrays take about 60 times as much, in each of an executor's workers.
+SLICE_BYTES = 500_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32

@@ -27,6 +27,8 @@ from spokewise.llm.tokens import encoder
 
 MAGIC = 0x52505231
 SHARD_IDS = 1_000_000
+#: Bytes of text encoded at once for a shard. A word is looked up once in each slice, so larger slices take less time.
+WRITTEN_BYTES = 2_000_000
 #: A pair is frequent from so many occurrences on, and gets a rule where a round can replace so many of them.
 LEAST_COUNT, LEAST_REPLACED = 6, 3
 COUNTER_BITS = 20
@@ -156,7 +158,7 @@ def _write(tokenizer, end_id: int):
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], SHARD_COLUMNS.replace(",", "").split()[::2])
 
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, size=WRITTEN_BYTES):
                 found, counts = encode(rows["text"])
                 ids.append(np.insert(found, np.cumsum(counts), end_id))
                 sizes.append(counts + 1)
