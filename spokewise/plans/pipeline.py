@@ -8,8 +8,10 @@ malformed ship date or manager id fails the job with no table replaced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,10 @@ CLEANERS = {
 }
 
 
+# Analyses computed side by side.
+ANALYSES_AT_ONCE = 4
+
+
 def layer_dir(out_root: str, layer: str) -> str:
     return f"{out_root.rstrip('/')}/{layer}"
 
@@ -101,16 +107,20 @@ def refresh_analytics(raw: Tables, out_root: str) -> DataFrame:
 
     Analyses read the stored clean tables, so each starts from Parquet with
     statistics and pruning, and share one stored table of per-order line
-    sums.  Orders and lines are stored in buckets of order_id: they are
-    shuffled once, when they are written, and then joined by every analysis
-    as they lie.  Returns the rows stored per analysis.
+    sums.  Orders, lines and these sums are stored in buckets of order_id:
+    they are shuffled once, when they are written, and then joined by every
+    analysis as they lie.  Returns the rows stored per analysis.
     """
     spark = raw.store_orders.sparkSession
     buckets = bucket_count(raw.order_items.count())
     folders = write_clean_tables(raw, out_root, buckets)
     clean = Tables(**{name: spark.read.schema(CLEAN_SCHEMAS[name]).parquet(folder) for name, folder in folders.items()})
     with clustered_tables(spark, {name: (folders[name], CLEAN_SCHEMAS[name]) for name in BY_ORDER}, "order_id", buckets) as by_order:
-        return store_analyses(clean.with_tables(**by_order), out_root)
+        clean = clean.with_tables(**by_order)
+        totals = revenue_per_order(clean.order_items)
+        folder = publish(spark, table_dir(out_root, "derived", "order_totals"), partial(write_clustered, totals, column="order_id", buckets=buckets))
+        with clustered_tables(spark, {"order_totals": (folder, totals.schema)}, "order_id", buckets) as sums:
+            return store_analyses(clean.with_tables(**sums), out_root)
 
 
 def publish_release(raw: Tables, out_root: str) -> str:
@@ -133,16 +143,23 @@ def release_analysis(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def store_analyses(clean: Tables, out_root: str) -> DataFrame:
-    """Compute and store all twelve analyses of the clean tables; returns the rows stored per analysis."""
+    """Compute and store all twelve analyses of the clean tables; returns the rows stored per analysis.
+
+    Several are computed side by side: most have steps with fewer tasks than a cluster has cores.
+    """
     spark = clean.store_orders.sparkSession
-    # Lines summed per order once, stored, and shared by every analysis that
-    # needs only order totals, instead of re-aggregating the lines for each.
-    totals_path = write_table(revenue_per_order(clean.order_items), table_dir(out_root, "derived", "order_totals"))
-    clean = clean.with_tables(order_totals=spark.read.parquet(totals_path))
-    paths = {}
-    for name, analysis in ANALYSES.items():
-        paths[name] = write_table(analysis(clean), table_dir(out_root, "analytics", name))
-    return stored_counts(spark, paths, "analysis_name")
+    if clean.order_totals is None:
+        # Lines summed per order once, stored, and shared by every analysis that
+        # needs only order totals, instead of re-aggregating the lines for each.
+        totals_path = write_table(revenue_per_order(clean.order_items), table_dir(out_root, "derived", "order_totals"))
+        clean = clean.with_tables(order_totals=spark.read.parquet(totals_path))
+
+    def store(name: str) -> str:
+        return write_table(ANALYSES[name](clean), table_dir(out_root, "analytics", name))
+
+    with ThreadPoolExecutor(ANALYSES_AT_ONCE) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(store), name) for name in ANALYSES}
+    return stored_counts(spark, {name: run.result() for name, run in running.items()}, "analysis_name")
 
 
 def store_monthly_line_facts(t: Tables, path: str, months: list[str] | None = None) -> DataFrame:

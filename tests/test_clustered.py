@@ -1,6 +1,7 @@
 """Orders and lines stored in buckets of order_id join without a shuffle and lose no row."""
 
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,3 +52,20 @@ def test_orders_join_their_lines_without_a_shuffle(spark, data_dir, tmp_path, la
         assert sorted(map(tuple, sales.category_performance(t).collect())) == sorted(map(tuple, sales.category_performance(plain).collect()))
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("clustered_")]
     assert spark.read.parquet(folders["order_items"]).agg(F.count("*")).first()[0] == plain.order_items.count()
+
+
+def test_analyses_run_side_by_side_and_join_order_sums_without_a_shuffle(spark, data_dir, tmp_path, large_joins, monkeypatch):
+    both_begun, plans = Barrier(2, timeout=60), []
+
+    def analysis(t):
+        both_begun.wait()
+        joined = t.store_orders.join(t.order_totals, "order_id")
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        return joined.select("order_id", "revenue")
+
+    monkeypatch.setattr(pipeline, "ANALYSES", {"first": analysis, "second": analysis})
+    raw = load_raw(spark, os.path.join(data_dir, "sf0.001"))
+    counts = {r["analysis_name"]: r["row_count"] for r in pipeline.refresh_analytics(raw, str(tmp_path)).collect()}
+    expected = raw.store_orders.join(revenue_per_order(raw.order_items), "order_id").count()
+    assert counts == {"first": expected, "second": expected}
+    assert len(plans) == 2 and not any("Exchange hashpartitioning" in plan for plan in plans)
